@@ -32,8 +32,15 @@ def order_rank() -> Column:
 def with_order_location(orders: DataFrame, dept: str = "depart_code", room: str = "inpward_room",
                         bed: str = "inpward_bedno") -> DataFrame:
     """Orders with their ``location_id``; orders with a null location part are dropped."""
-    return (orders.withColumn("location_id", location_id(dept, room, bed))
-            .filter(F.col("location_id").isNotNull()))
+    return (orders.filter(F.col(dept).isNotNull() & F.col(room).isNotNull() & F.col(bed).isNotNull())
+            .withColumn("location_id", _present_location_id(dept, room, bed)))
+
+
+def _present_location_id(dept: str, room: str, bed: str):
+    # The parts are known to be present, so the id is never null.  Saying so lets the
+    # optimizer skip the null test it would otherwise add for the join key, which would
+    # compute the hash a second time.
+    return F.coalesce(location_id(dept, room, bed), F.lit(-1).cast("bigint"))
 
 
 def with_fact_location(facts: DataFrame, dept: str = "dept_name", room: str = "room_no",
@@ -42,6 +49,13 @@ def with_fact_location(facts: DataFrame, dept: str = "dept_name", room: str = "r
     return facts.withColumn("location_id", location_id(dept, room, bed))
 
 
+def located_facts(facts: DataFrame, dept: str = "dept_name", room: str = "room_no",
+                  bed: str = "bed_no") -> DataFrame:
+    """Device rows whose three location parts are present, with their ``location_id``."""
+    return (facts.filter(F.col(dept).isNotNull() & F.col(room).isNotNull() & F.col(bed).isNotNull())
+            .withColumn("location_id", _present_location_id(dept, room, bed)))
+
+
 def patient_dimension(orders: DataFrame, dept: str = "depart_code") -> DataFrame:
     """Current patient per bed: the order with the greatest (ts, advice_num) per ``location_id``."""
     located = with_order_location(orders, dept=dept)

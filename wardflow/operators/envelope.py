@@ -47,7 +47,11 @@ def parse_envelopes(messages: DataFrame, value_col: str = "value") -> DataFrame:
     parsed once; only documents that fail the typed read are parsed again.
     """
     keep = messages.columns
-    first = messages.select(*keep, F.from_json(F.col(value_col), _TYPED, _OPTS).alias("_j"))
+    # The parse sits inside a one-element explode: filters on parsed fields then stay above
+    # it instead of being pushed below with the parse copied into them, so each message is
+    # parsed once.
+    first = messages.select(*keep, F.explode(F.array(
+        F.from_json(F.col(value_col), _TYPED, _OPTS))).alias("_j"))
     ok = F.col("_j").isNotNull() & F.col(f"_j.{_CORRUPT}").isNull()
     second = first.select(*keep, "_j", ok.alias("_ok"),
                           F.when(~ok & F.col("_j").isNotNull(),

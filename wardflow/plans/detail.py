@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.location import location_id, trim_control
 from wardflow.functions.time import DEFAULT_ZONE, processing_time
-from wardflow.operators.enrich import (PATIENT_COLUMNS, as_of_join, lookup_join, order_rank,
+from wardflow.operators.enrich import (PATIENT_COLUMNS, as_of_join, located_facts, lookup_join,
                                        patient_dimension, with_fact_location, with_order_location)
 from wardflow.operators.merge import latest_row
 from wardflow.operators.monitor import VITALS_COLUMNS, assemble_vitals
@@ -42,9 +42,9 @@ def dim_patient_by_bed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _enriched_pump(spark: SparkSession, tables_dir: str, zone: str, proc_time: str | None) -> DataFrame:
-    detail = with_fact_location(pump_detail(spark, tables_dir, zone))
+    detail = located_facts(pump_detail(spark, tables_dir, zone))
     dim = patient_dimension(orders(spark, tables_dir))
-    joined = lookup_join(detail.filter(F.col("location_id").isNotNull()), dim)
+    joined = lookup_join(detail, dim)
     return joined.select("location_id", *DETAIL_OUT, processing_time(proc_time).alias("proc_time"),
                          *PATIENT_COLUMNS)
 
@@ -63,9 +63,9 @@ def dwd_vitals_assembly(spark: SparkSession, tables_dir: str, zone: str = DEFAUL
 def dws_vitals_with_patient(spark: SparkSession, tables_dir: str, zone: str = DEFAULT_ZONE,
                             proc_time: str | None = None) -> DataFrame:
     """Assembled vitals rows with the patient now in their bed (inner join)."""
-    vitals = with_fact_location(dwd_vitals_assembly(spark, tables_dir, zone))
+    vitals = located_facts(dwd_vitals_assembly(spark, tables_dir, zone))
     dim = patient_dimension(orders(spark, tables_dir))
-    joined = lookup_join(vitals.filter(F.col("location_id").isNotNull()), dim)
+    joined = lookup_join(vitals, dim)
     return joined.select("location_id", *VITALS_COLUMNS,
                          processing_time(proc_time).alias("proc_time"), *PATIENT_COLUMNS)
 
