@@ -77,27 +77,29 @@ def as_of_join(facts: DataFrame, orders: DataFrame, fact_order: list[str],
     before facts at equal time, orders by order number), and the last order
     seen is carried forward.  The scan is split into ``bucket_ms`` time
     buckets, so a busy bed never lands in one task and no pairs of facts and
-    orders are ever formed.  Facts without a located order keep nulls.
+    orders are ever formed.  Facts without a location scan under a key no
+    order has, so they keep null patient columns.
     """
     patient = F.struct(*[F.col(c) for c in PATIENT_COLUMNS])
     fact_cols = facts.columns
-    f = facts.select(*[F.col(c) for c in fact_cols], F.lit(1).alias("_kind"),
-                     F.lit(None).cast("string").alias("_adv"),
+    f = facts.select(*[F.col(c) for c in fact_cols],
+                     F.coalesce(F.col("location_id"), F.lit(_NO_LOCATION)).alias("_loc"),
+                     F.lit(1).alias("_kind"), F.lit(None).cast("string").alias("_adv"),
                      F.lit(None).cast(patient_type(orders)).alias("_pat"))
     o = orders.select(*[F.lit(None).cast(t).alias(c) if c not in ("location_id", "ts")
                         else F.col(c) for c, t in facts.dtypes],
+                      F.col("location_id").alias("_loc"),
                       F.lit(0).alias("_kind"), F.col("advice_num").alias("_adv"), patient.alias("_pat"))
-    # Orders sort before facts at equal time; among orders, by order number then content.
     both = f.unionByName(o)
-    located = both.filter(F.col("location_id").isNotNull())
-    order = ["ts", "_kind", "_adv", "_pat"] + [c for c in fact_order if c not in ("ts",)]
-    filled = fill_forward(located, ["location_id"], order, time_bucket(F.col("ts"), bucket_ms),
+    order = ["ts", "_kind", "_adv", "_pat"] + [c for c in fact_order if c != "ts"]
+    filled = fill_forward(both, ["_loc"], order, time_bucket(F.col("ts"), bucket_ms),
                           F.col("_pat"), "_fill")
-    matched = filled.filter(F.col("_kind") == 1).select(
+    return filled.filter(F.col("_kind") == 1).select(
         *fact_cols, *[F.col("_fill")[c].alias(c) for c in PATIENT_COLUMNS])
-    unlocated = facts.filter(F.col("location_id").isNull()).select(
-        *fact_cols, *[F.lit(None).cast("string").alias(c) for c in PATIENT_COLUMNS])
-    return matched.unionByName(unlocated)
+
+
+# Scan key of facts without a location: hashed ids are never negative.
+_NO_LOCATION = -2
 
 
 def patient_type(orders: DataFrame) -> str:

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardflow.operators.scan import arrival_bucket
+from wardflow.operators.scan import arrival_bucket, materialize
 from wardflow.sources.topics import ARRIVAL_COLUMNS
 
 DEFAULT_GAP_MS = 60_000
@@ -32,7 +32,7 @@ def stamp_runs(rows: DataFrame, key: str = "factory_num", ts: str = "ts",
     """
     order = list(order)
     arr = F.struct(*[F.col(c) for c in order])
-    d = rows.withColumn("_b", arrival_bucket(bucket_ms, order[0]))
+    d = materialize(rows.withColumn("_b", arrival_bucket(bucket_ms, order[0])))
     w = Window.partitionBy(key, "_b").orderBy(*order)
     d = d.withColumn("_lp", F.lag(ts).over(w))
     d = d.withColumn("_inner", F.col("_lp").isNotNull() & ((F.col(ts) - F.col("_lp")) > gap_ms))

@@ -9,6 +9,11 @@ carry-in from the earlier buckets of the same key that is computed from one
 summary row per bucket.  The result equals the unsplit window.
 
 Key columns must not be null; filter or route null keys before scanning.
+
+The row scan and the per-bucket summary both read the input, so the input is
+first materialised once (``DataFrame.checkpoint`` into the session's shared
+checkpoint folder) whenever one is configured; otherwise it is recomputed.
+Callers narrow the input to the columns they need before scanning.
 """
 
 from __future__ import annotations
@@ -21,8 +26,16 @@ from pyspark.sql import functions as F
 _B = "_bucket"
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it from there, if one is set."""
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df
+
+
 def _prep(df: DataFrame, bucket: Column) -> DataFrame:
-    return df.withColumn(_B, bucket)
+    return materialize(df.withColumn(_B, bucket))
 
 
 def _order_struct(order: list[str]) -> Column:

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.functions.time import DEFAULT_ZONE, commit_of, local_day
-from wardflow.operators.alarms import decode_alarm_bits, unpivot_alarms
+from wardflow.functions.text import not_blank
+from wardflow.operators.alarms import decode_alarm_bits
 from wardflow.operators.envelope import (filter_effective, normalize_effective, parse_envelopes,
                                          project_effective_detail)
 from wardflow.operators.merge import latest_row
@@ -59,11 +60,32 @@ def alarm_records(spark: SparkSession, tables_dir: str, distinct: bool = False)
 
 
 def alarm_flags(spark: SparkSession, tables_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
-    """Keyed alarm-flag rows: last arrival per (dt, hh, factory_num, alarm_type, ts)."""
-    words = unpivot_alarms(alarm_records(spark, tables_dir), keep=ARRIVAL)
-    flags = decode_alarm_bits(words, zone, keep=ARRIVAL)
-    cols = [c for c in flags.columns if c not in ARRIVAL]
-    return latest_row(flags, ALARM_KEY, arrival_order(), cols)
+    """Keyed alarm-flag rows: last arrival per (dt, hh, factory_num, alarm_type, ts).
+
+    dt and hh follow from ts, so the key is (factory_num, ts, alarm_type).  The
+    merge runs before the words are split: one aggregate row per (factory_num,
+    ts) keeps, for each alarm word, the last-arriving message whose word is not
+    blank, and only the winners are decoded into flags.
+    """
+    rec = alarm_records(spark, tables_dir)
+    data = F.col("data")
+    arr = arrival_order()
+    winners = rec.groupBy(data.getItem("factoryNum").alias("factoryNum"), "ts").agg(*[
+        F.max_by(F.struct(data.getItem(f"alarm{i}").alias("alarmValue"),
+                          data.getItem("injectMode").alias("injectMode"),
+                          data.getItem("deptName").alias("deptName"),
+                          data.getItem("roomNo").alias("roomNo"),
+                          data.getItem("bedNo").alias("bedNo")),
+                 F.when(not_blank(data.getItem(f"alarm{i}")), arr)).alias(f"_w{i}")
+        for i in range(1, 5)])
+    words = winners.select("factoryNum", "ts", F.explode(F.array(*[
+        F.struct(F.lit(i).alias("alarmType"), F.col(f"_w{i}").alias("w")) for i in range(1, 5)
+    ])).alias("_e")).filter(F.col("_e.w").isNotNull()).select(
+        "factoryNum", F.col("_e.w.injectMode").alias("injectMode"),
+        F.col("_e.alarmType").alias("alarmType"), F.col("_e.w.alarmValue").alias("alarmValue"),
+        F.col("ts").alias("alarmTs"), F.col("_e.w.deptName").alias("deptName"),
+        F.col("_e.w.roomNo").alias("roomNo"), F.col("_e.w.bedNo").alias("bedNo"))
+    return decode_alarm_bits(words, zone)
 
 
 def frame_rows(spark: SparkSession, tables_dir: str, distinct: bool = False,

@@ -22,16 +22,21 @@ def effective_reading_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_stamped_messages(spark: SparkSession, tables_dir: str, gap_ms: int = 60_000,
-                         bucket_ms: int = 3_600_000) -> DataFrame:
-    """Usable pump messages (non-blank, data object, factory number) stamped with their run start."""
+                         bucket_ms: int = 3_600_000, with_data: bool = False) -> DataFrame:
+    """Usable pump messages (non-blank, data object, factory number) stamped with their run start.
+
+    Only arrival columns, pump number and time are carried through the scan,
+    plus the data map when ``with_data``.
+    """
     rec = alarm_records(spark, tables_dir, distinct=True).filter(not_blank("value"))
-    rec = rec.withColumn("factory_num", F.col("data").getItem("factoryNum"))
+    rec = rec.select(*ARRIVAL, F.col("data").getItem("factoryNum").alias("factory_num"), "ts",
+                     *(["data"] if with_data else []))
     return stamp_runs(rec, key="factory_num", ts="ts", gap_ms=gap_ms, bucket_ms=bucket_ms)
 
 
 def alarm_word_stream(spark: SparkSession, tables_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Alarm words of each message, one record per word, stamped with the start of the pump's run."""
-    stamped = run_stamped_messages(spark, tables_dir).withColumn(
+    stamped = run_stamped_messages(spark, tables_dir, with_data=True).withColumn(
         "startDateTime", time_label("run_start", "yyyyMMddHHmmss", zone))
     return unpivot_alarms(stamped, keep=["startDateTime"]).select(*ALARM_RECORD_FIELDS)
 

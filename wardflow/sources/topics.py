@@ -37,15 +37,32 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Scan a stored table (a topic landing, a dimension or a layer's output)."""
-    return spark.read.format(fmt).load(table_path(tables_dir, name) if fmt == "parquet"
-                                       else f"{tables_dir.rstrip('/')}/{name}")
+def read_table(spark: SparkSession, tables_dir: str, name: str, fmt: str = "parquet",
+               min_partitions: int | None = None) -> DataFrame:
+    """Scan a stored table (a topic landing, a dimension or a layer's output).
+
+    A table that yields fewer input splits than ``min_partitions`` (default:
+    the session's default parallelism) is spread round-robin, so that parsing
+    does not run in a handful of tasks.  Large tables have far more splits
+    than cores and are read as they are.
+    """
+    path = table_path(tables_dir, name) if fmt == "parquet" else f"{tables_dir.rstrip('/')}/{name}"
+    df = spark.read.format(fmt).load(path)
+    want = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        df = df.repartition(want)
+    return df
 
 
 def distinct_messages(df: DataFrame) -> DataFrame:
-    """One row per message: replays share partition and offset and are identical."""
-    return df.dropDuplicates(list(MESSAGE_KEY))
+    """One row per message.
+
+    A replay repeats partition, offset and every other column of the landed
+    row, so removing whole-row duplicates removes replays.  This is a hash
+    aggregate with map-side combining; it must be applied to rows that still
+    carry ``partition_id`` and ``msg_offset``.
+    """
+    return df.distinct()
 
 
 def read_topic_stream(spark: SparkSession, path: str, schema: T.StructType = RAW_TOPIC_SCHEMA,
