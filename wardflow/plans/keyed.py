@@ -148,10 +148,13 @@ def read_as_consumer(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_until_watermark(spark: SparkSession, tables_dir: str, bound_ms: int | None = None) -> DataFrame:
-    """Frames read before the watermark passes ``bound_ms`` (default: the middle frame time)."""
+    """Frames read before the watermark passes ``bound_ms`` (default: the watermark after the middle commit)."""
     rows = frame_rows(spark, tables_dir, distinct=True)
     if bound_ms is None:
-        bound_ms = int(rows.agg(F.percentile_approx("ts", 0.5)).first()[0])
+        middle = _commit_at(rows, 0.5)
+        marks = watermark_per_commit(rows, "ts", 1000)
+        found = marks.filter(F.col("commit_id") == F.lit(middle)).select("watermark").first()
+        bound_ms = int(found[0]) if found and found[0] is not None else 0
     return rows_until_watermark(rows, bound_ms).select(*STATE_COLUMNS)
 
 
