@@ -77,13 +77,13 @@ def as_of_join(facts: DataFrame, orders: DataFrame, fact_order: list[str],
     before facts at equal time, orders by order number), and the last order
     seen is carried forward.  The scan is split into ``bucket_ms`` time
     buckets, so a busy bed never lands in one task and no pairs of facts and
-    orders are ever formed.  Facts without a location scan under a key no
-    order has, so they keep null patient columns.
+    orders are ever formed.  Facts without a location scan under salted keys
+    no order has, so they keep null patient columns.
     """
     patient = F.struct(*[F.col(c) for c in PATIENT_COLUMNS])
     fact_cols = facts.columns
     f = facts.select(*[F.col(c) for c in fact_cols],
-                     F.coalesce(F.col("location_id"), F.lit(_NO_LOCATION)).alias("_loc"),
+                     F.coalesce(F.col("location_id"), _no_location_key(fact_cols)).alias("_loc"),
                      F.lit(1).alias("_kind"), F.lit(None).cast("string").alias("_adv"),
                      F.lit(None).cast(patient_type(orders)).alias("_pat"))
     o = orders.select(*[F.lit(None).cast(t).alias(c) if c not in ("location_id", "ts")
@@ -98,8 +98,13 @@ def as_of_join(facts: DataFrame, orders: DataFrame, fact_order: list[str],
         *fact_cols, *[F.col("_fill")[c].alias(c) for c in PATIENT_COLUMNS])
 
 
-# Scan key of facts without a location: hashed ids are never negative.
-_NO_LOCATION = -2
+# Facts without a location scan under negative keys, which no order has (hashed ids are
+# never negative).  They are salted over several keys so that they do not form one hot group.
+_NO_LOCATION_SALT = 64
+
+
+def _no_location_key(cols: list[str]):
+    return F.lit(-2) - F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(_NO_LOCATION_SALT))
 
 
 def patient_type(orders: DataFrame) -> str:
