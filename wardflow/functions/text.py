@@ -23,10 +23,10 @@ def not_blank(c) -> Column:
     return _col(c).isNotNull() & ~is_blank(c)
 
 
-def digit_at(s, i: int) -> Column:
+def digit_at(s, i) -> Column:
     """The ``i``-th character (1-based, from the left) as TINYINT 0..9; null if absent or not a digit."""
-    ch = F.substring(_col(s), i, 1)
-    return F.when(ch.rlike("^[0-9]$"), ch.cast("tinyint"))
+    code = F.ascii(F.substring(_col(s), i, 1) if isinstance(i, int) else F.substr(_col(s), i, F.lit(1)))
+    return F.when((code >= 48) & (code <= 57), (code - 48).cast("tinyint"))
 
 
 def series_name(device_id) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.text import is_blank
 from wardflow.functions.time import DEFAULT_ZONE, local_day, local_hour
-from wardflow.operators.alarms import raised_flags
+from wardflow.operators.alarms import FLAG_COLUMNS, raised_flags
 from wardflow.operators.enrich import with_fact_location, with_order_location
 from wardflow.operators.merge import latest_row
 from wardflow.operators.monitor import VITALS_COLUMNS, VITAL_SIGNS, assemble_vitals, is_numeric_text
@@ -94,8 +94,8 @@ def alarm_episodes(spark: SparkSession, tables_dir: str, zone: str = DEFAULT_ZON
     minus its position among the rows with that flag raised, is constant
     within an episode.  Both positions are bucketed running counts.
     """
-    rows = alarm_flags(spark, tables_dir, zone)
     key = ["factory_num", "alarm_type"]
+    rows = alarm_flags(spark, tables_dir, zone).select(*key, "ts", *FLAG_COLUMNS)
     bucket = time_bucket(F.col("ts"), bucket_ms)
     pos = running_position(rows, key, ["ts"], bucket, "_p")
     raised = raised_flags(pos, key + ["ts", "_p"])
