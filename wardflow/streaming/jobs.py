@@ -153,3 +153,236 @@ def word_counts(spark, base_path: str) -> DataFrame:
 __all__ = ["ods_pump_upsert_stream", "ods_pump_writer", "daily_state_stream", "daily_state_writer",
            "follow_feed", "raw_archive_stream", "effective_records_stream", "alarm_records_stream",
            "publish_stream", "word_count_stream", "word_counts", "frame_state_rows", "ODS_COLUMNS"]
+
+
+# --- Detail, dimension and enriched layers as streams -------------------------------------
+
+def envelope_stream(messages: DataFrame, delay: str = "0 seconds") -> DataFrame:
+    """Typed envelope rows of a message stream with an event-time watermark (``'1 second'`` delayed)."""
+    from wardflow.operators.envelope import envelope_rows
+    rows = envelope_rows(parse_envelopes(messages))
+    return rows.withWatermark("event_time", delay)
+
+
+def ods_pump_append_stream(messages: DataFrame, path: str, checkpoint: str, buckets: int = 6,
+                           zone: str = DEFAULT_ZONE, trigger_seconds: int = 60,
+                           available_now: bool = False) -> StreamingQuery:
+    """Append every envelope with data to the day-partitioned table, bucketed on (factory_num, start_window).
+
+    Each micro-batch is written once under its own batch folder name, so a
+    replayed batch overwrites its own files instead of appending twice.
+    """
+    from wardflow.operators.envelope import flatten_envelope_windowed
+    from wardflow.sinks.outputs import sink_bucketed
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        p = parse_envelopes(batch)
+        rows = flatten_envelope_windowed(p.filter(F.col("is_object") & F.col("data").isNotNull()), zone)
+        (sink_bucketed(rows.withColumn("batch", F.lit(batch_id)), buckets, ["factory_num", "start_window"])
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch", "dt").parquet(path))
+
+    w = messages.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
+    return _trigger(w, trigger_seconds, available_now).start()
+
+
+def effective_topic_rows(records: DataFrame) -> DataFrame:
+    """Parse published effective-reading JSON (column ``value``) back into typed records."""
+    from pyspark.sql import types as T
+    schema = T.StructType([T.StructField(n, T.StringType()) for n in EFFECTIVE_FIELDS])
+    from wardflow.operators.pump import FIELD_TYPES
+    types = dict(FIELD_TYPES, tableName="string", host="string", port="int", ts="bigint")
+    j = records.select(*[c for c in records.columns if c != "value"],
+                       F.from_json("value", schema).alias("_r"))
+    return j.select(*[c for c in j.columns if c != "_r"],
+                    *[(F.col(f"_r.{n}") if types.get(n, "string") == "string"
+                       else F.col(f"_r.{n}").try_cast(types[n])).alias(n) for n in EFFECTIVE_FIELDS])
+
+
+DETAIL_KEY = ["dt", "hh", "factory_num", "ts"]
+
+
+def pump_detail_writer(base_path: str) -> KeyedTableWriter:
+    """Keyed effective-reading detail: key (dt, hh, factory_num, ts), last arrival wins."""
+    from wardflow.operators.pump import DETAIL_COLUMNS
+    cols = DETAIL_COLUMNS + ["dt", "hh"]
+    return KeyedTableWriter(base_path, DETAIL_KEY, cols,
+                            lambda ch: latest_row(ch, DETAIL_KEY, arrival_order(), cols), ["dt", "hh"])
+
+
+def pump_detail_stream(effective_topic: DataFrame, base_path: str, checkpoint: str,
+                       zone: str = DEFAULT_ZONE, trigger_seconds: int = 60,
+                       available_now: bool = False) -> StreamingQuery:
+    """Store effective readings read from their topic in the keyed detail table."""
+    from wardflow.operators.envelope import project_effective_detail
+
+    def transform(batch: DataFrame) -> DataFrame:
+        rec = effective_topic_rows(batch)
+        det = project_effective_detail(rec, zone, keep=ARRIVAL)
+        return det.filter(F.col("factory_num").isNotNull() & F.col("ts").isNotNull())
+
+    return keyed_upsert_stream(effective_topic, transform, pump_detail_writer(base_path), checkpoint,
+                               trigger_seconds, available_now)
+
+
+ALARM_KEY = ["dt", "hh", "factory_num", "alarm_type", "ts"]
+
+
+def alarm_flags_writer(base_path: str) -> KeyedTableWriter:
+    """Keyed alarm flags: key (dt, hh, factory_num, alarm_type, ts), last arrival wins."""
+    from wardflow.operators.alarms import FLAG_COLUMNS
+    cols = ["factory_num", "inject_mode", "alarm_type", *FLAG_COLUMNS, "dept_name", "room_no",
+            "bed_no", "ts", "dt", "hh"]
+    return KeyedTableWriter(base_path, ALARM_KEY, cols,
+                            lambda ch: latest_row(ch, ALARM_KEY, arrival_order(), cols), ["dt", "hh"])
+
+
+def alarm_flags_stream(alarm_topic: DataFrame, base_path: str, checkpoint: str,
+                       zone: str = DEFAULT_ZONE, trigger_seconds: int = 60,
+                       available_now: bool = False) -> StreamingQuery:
+    """Store alarm words read from their topic as 32 flags in the keyed alarm table."""
+    from pyspark.sql import types as T
+    from wardflow.operators.alarms import decode_alarm_bits
+    schema = T.StructType([T.StructField(n, T.StringType()) for n in ALARM_RECORD_FIELDS])
+
+    def transform(batch: DataFrame) -> DataFrame:
+        j = batch.select(*ARRIVAL, F.from_json("value", schema).alias("_r")).select(*ARRIVAL, "_r.*")
+        j = (j.withColumn("alarmType", F.col("alarmType").try_cast("int"))
+              .withColumn("alarmTs", F.col("alarmTs").try_cast("bigint")))
+        return decode_alarm_bits(j, zone, keep=ARRIVAL)
+
+    return keyed_upsert_stream(alarm_topic, transform, alarm_flags_writer(base_path), checkpoint,
+                               trigger_seconds, available_now)
+
+
+def orders_writer(base_path: str) -> KeyedTableWriter:
+    """Keyed orders: key (dt, inpati_id, ts), greatest order number wins; partitioned by dt."""
+    from wardflow.operators.enrich import ORDER_COLUMNS
+    key = ["dt", "inpati_id", "ts"]
+    order = F.struct(F.col("advice_num").alias("_a"), F.struct(*ORDER_COLUMNS).alias("_r"))
+    return KeyedTableWriter(base_path, key, ORDER_COLUMNS,
+                            lambda ch: latest_row(ch, key, order, ORDER_COLUMNS), ["dt"])
+
+
+def orders_stream(orders: DataFrame, base_path: str, checkpoint: str, trigger_seconds: int = 60,
+                  available_now: bool = False) -> StreamingQuery:
+    """Load inpatient orders into the keyed orders table; the bed dimension is its fold by bed."""
+    from wardflow.operators.enrich import ORDER_COLUMNS
+    return keyed_upsert_stream(orders, lambda b: b.select(*ORDER_COLUMNS), orders_writer(base_path),
+                               checkpoint, trigger_seconds, available_now)
+
+
+def current_dimension(spark, orders_base: str) -> DataFrame:
+    """The bed dimension as it stands now, read from the keyed orders table."""
+    from wardflow.operators.enrich import patient_dimension
+    return patient_dimension(orders_writer(orders_base).state(spark))
+
+
+def pump_with_patient_writer(base_path: str) -> KeyedTableWriter:
+    """Enriched pump readings keyed like the detail table; a later write of a key replaces it."""
+    from wardflow.operators.enrich import PATIENT_COLUMNS
+    from wardflow.operators.pump import DETAIL_COLUMNS
+    cols = ["location_id", *DETAIL_COLUMNS, "dt", "hh", "proc_time", *PATIENT_COLUMNS]
+    return KeyedTableWriter(base_path, DETAIL_KEY, cols,
+                            lambda ch: latest_row(ch, DETAIL_KEY, F.col("commit_id"), cols), ["dt", "hh"])
+
+
+def pump_with_patient_stream(detail_rows: DataFrame, orders_base: str, base_path: str,
+                             checkpoint: str, trigger_seconds: int = 60,
+                             available_now: bool = False) -> StreamingQuery:
+    """Enrich each micro-batch of detail rows with the bed dimension as it stands when the batch runs.
+
+    The dimension is read again inside every batch, so new orders are seen by
+    later batches while rows already written are not revised.
+    """
+    from wardflow.functions.time import processing_time
+    from wardflow.operators.enrich import located_facts, lookup_join
+    writer = pump_with_patient_writer(base_path)
+    cols = writer.columns
+
+    def transform(batch: DataFrame) -> DataFrame:
+        dim = current_dimension(batch.sparkSession, orders_base)
+        joined = lookup_join(located_facts(batch), dim)
+        return joined.select(*[c for c in cols if c != "proc_time"],
+                             processing_time().alias("proc_time")).select(*cols)
+
+    return keyed_upsert_stream(detail_rows, transform, writer, checkpoint, trigger_seconds,
+                               available_now)
+
+
+def vitals_writer(base_path: str) -> KeyedTableWriter:
+    """Partial-update vitals table keyed (dt, equ_id, ts) with its change feed; deletes ignored."""
+    from wardflow.operators.merge import merge_ignore_delete, merge_partial_update
+    from wardflow.operators.monitor import VITALS_COLUMNS, VITALS_KEY
+
+    def fold(ch: DataFrame) -> DataFrame:
+        if "row_kind" in ch.columns:
+            ch = merge_ignore_delete(ch, True)
+        return merge_partial_update(ch, VITALS_KEY, arrival_order(), VITALS_COLUMNS)
+
+    return KeyedTableWriter(base_path, VITALS_KEY, VITALS_COLUMNS, fold, ["dt"], with_feed=True)
+
+
+def vitals_stream(fragments: DataFrame, base_path: str, checkpoint: str, zone: str = DEFAULT_ZONE,
+                  interval_seconds: int = 120, available_now: bool = False) -> StreamingQuery:
+    """Assemble monitor fragments per commit; the feed surfaces once per ``interval_seconds``."""
+    from wardflow.operators.monitor import vitals_rows
+    return keyed_upsert_stream(fragments, lambda b: vitals_rows(b, zone), vitals_writer(base_path),
+                               checkpoint, interval_seconds, available_now)
+
+
+def vitals_with_patient_writer(base_path: str) -> KeyedTableWriter:
+    """Enriched vitals keyed (dt, equ_id, ts); each revision replaces the last, a delete removes it."""
+    from wardflow.operators.enrich import PATIENT_COLUMNS
+    from wardflow.operators.merge import merge_latest_by_arrival
+    from wardflow.operators.monitor import VITALS_COLUMNS, VITALS_KEY
+    cols = ["location_id", *VITALS_COLUMNS, "proc_time", *PATIENT_COLUMNS]
+    order = F.struct(F.col("commit_id"), F.col("_feed_commit"))
+    return KeyedTableWriter(
+        base_path, VITALS_KEY, cols,
+        lambda ch: merge_latest_by_arrival(ch, VITALS_KEY, order, cols, kind_col="row_kind"), ["dt"])
+
+
+def vitals_with_patient_stream(spark, vitals_feed_path: str, orders_base: str, base_path: str,
+                               checkpoint: str, available_now: bool = False) -> StreamingQuery:
+    """Enrich each +I and +U revision of the vitals feed; a revision replaces the last one written.
+
+    A revision that finds no patient (its bed changed, or the bed is empty)
+    retracts the row written for an earlier revision, as the retraction of
+    the old revision would in a changelog join.
+    """
+    from wardflow.functions.time import processing_time
+    from wardflow.operators.enrich import with_fact_location
+    from wardflow.operators.monitor import VITALS_COLUMNS, VITALS_KEY
+    writer = vitals_with_patient_writer(base_path)
+    cols = writer.columns
+    feed = spark.readStream.schema(spark.read.parquet(vitals_feed_path).schema).parquet(vitals_feed_path)
+
+    def transform(batch: DataFrame) -> DataFrame:
+        dim = current_dimension(batch.sparkSession, orders_base).withColumn("_hit", F.lit(True))
+        revs = batch.filter(F.col("row_kind").isin("+I", "+U"))
+        latest = latest_row(revs, VITALS_KEY, F.col("commit_id"), VITALS_COLUMNS + ["commit_id"])
+        joined = with_fact_location(latest).join(dim, "location_id", "left")
+        hit = F.coalesce(F.col("_hit"), F.lit(False))
+        return joined.select(
+            *[c for c in cols if c != "proc_time"], processing_time().alias("proc_time"),
+            F.when(hit, "+U").otherwise("-D").alias("row_kind"),
+            F.col("commit_id").alias("_feed_commit")).select(*cols, "row_kind", "_feed_commit")
+
+    return keyed_upsert_stream(feed, transform, writer, checkpoint, None, available_now)
+
+
+def series_export_stream(messages: DataFrame, url: str, checkpoint: str, properties: dict,
+                         table: str = "pump_points", exclude=("tableName",), batch_size: int = 3,
+                         trigger_seconds: int = 1, available_now: bool = False) -> StreamingQuery:
+    """Export effective readings as series points over JDBC, batched, at least once."""
+    from wardflow.sinks.outputs import sink_jdbc
+    rec = normalize_effective(filter_effective(parse_envelopes(messages)))
+    points = rec.filter(F.col("factoryNum").isNotNull() & F.col("ts").isNotNull()).select(
+        *EFFECTIVE_FIELDS[:18])
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        sink_jdbc(batch, url, table, exclude=exclude, batch_size=batch_size, properties=properties)
+
+    w = points.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
+    return _trigger(w, trigger_seconds, available_now).start()
