@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from pyspark.sql import types as T
 
 UTC = dt.timezone.utc
 BASE = dt.datetime(2026, 3, 2, 0, 0, tzinfo=UTC)
@@ -71,5 +70,3 @@ def write_tables(spark, folder: str, **tables) -> str:
             f"{folder}/{name}.parquet")
     return folder
 
-
-__all__ = ["T"]

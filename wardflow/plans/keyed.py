@@ -21,7 +21,7 @@ from wardflow.operators.history import (commit_numbers, compaction_groups, order
                                         watermark_per_commit)
 from wardflow.operators.merge import merge_aggregate, merge_ignore_delete
 from wardflow.operators.monitor import VITALS_COLUMNS, VITALS_KEY, vitals_rows
-from wardflow.operators.pump import PAYLOAD_COLUMNS, STATE_COLUMNS
+from wardflow.operators.pump import STATE_COLUMNS
 from wardflow.operators.scan import arrival_bucket
 from wardflow.plans.common import (ARRIVAL, DAILY_KEY, META, daily_state, frame_rows, state_order,
                                    state_rows, table)
@@ -191,4 +191,4 @@ __all__ = ["daily_pump_state", "snapshot_diff_feed", "input_feed", "changes_per_
            "changes_stream", "state_ignoring_deletes", "daily_pump_aggregate_merge",
            "read_latest_full", "read_compacted_full", "read_latest_changes", "read_at_commit",
            "read_at_time", "read_as_consumer", "read_until_watermark", "read_audit_log",
-           "commit_stats", "read_partition_ordered", "external_log_events", "PAYLOAD_COLUMNS"]
+           "commit_stats", "read_partition_ordered", "external_log_events"]

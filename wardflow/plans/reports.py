@@ -176,3 +176,30 @@ def vitals_latest_by_monitor(spark: SparkSession, tables_dir: str, zone: str = D
     """Each monitor's assembled vitals row with the greatest reading time."""
     v = assemble_vitals(table(spark, tables_dir, "monitor_fragments"), zone)
     return latest_row(v, ["equ_id"], F.col("ts"), VITALS_COLUMNS)
+
+
+def _numeric(c: str):
+    """Vital as an integer when its text, trimmed of white space, is ASCII digits; else null."""
+    return F.when(is_numeric_text(c), F.regexp_replace(F.col(c), r"\p{IsWhite_Space}", "")
+                  .try_cast("int"))
+
+
+def vitals_hourly_stats(spark: SparkSession, tables_dir: str, zone: str = DEFAULT_ZONE,
+                        low_spo2: int = 90) -> DataFrame:
+    """Per monitor and local hour of the assembled readings: count, mean heart rate, lowest SpO2,
+    and readings whose SpO2 is under ``low_spo2``.  Only numeric vitals enter the statistics."""
+    v = assemble_vitals(table(spark, tables_dir, "monitor_fragments"), zone)
+    hr, spo2 = _numeric("hr"), _numeric("spo2")
+    return v.groupBy("equ_id", "dt", local_hour("ts", zone).alias("hh")).agg(
+        F.count(F.lit(1)).alias("readings"), F.avg(hr.cast("double")).alias("avg_hr"),
+        F.min(spo2).alias("min_spo2"), F.count_if(spo2 < low_spo2).alias("low_spo2_readings"))
+
+
+def ward_infusion_daily(spark: SparkSession, tables_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Per local day and department of the effective-reading detail: readings, distinct pumps,
+    distinct drugs and mean rate."""
+    d = pump_detail(spark, tables_dir, zone)
+    return d.groupBy("dt", "dept_name").agg(
+        F.count(F.lit(1)).alias("readings"), F.count_distinct("factory_num").alias("pumps"),
+        F.count_distinct("drug_name").alias("drugs"),
+        F.avg(F.col("speed").cast("double")).alias("avg_speed"))
