@@ -56,7 +56,8 @@ def _latest_with_kind(changes, key, order, columns, kind_col):
     if kind_col is None:
         return latest_row(changes, key, order, columns)
     merged = latest_row(changes, key, order, columns + [kind_col])
-    return merged.filter(~F.col(kind_col).isin(*RETRACTIONS)).select(*columns)
+    kind = F.coalesce(F.col(kind_col), F.lit("+I"))
+    return merged.filter(~kind.isin(*RETRACTIONS)).select(*columns)
 
 
 def merge_partial_update(changes: DataFrame, key: Iterable[str], order: Column,
@@ -68,6 +69,25 @@ def merge_partial_update(changes: DataFrame, key: Iterable[str], order: Column,
     return changes.groupBy(*key).agg(*aggs).select(*[c for c in columns])
 
 
+def merge_partial_update_carry(rows: DataFrame, key: Iterable[str], order: Column,
+                               columns: Iterable[str]) -> DataFrame:
+    """Partial update whose result keeps, per column, the order of the write that set it.
+
+    The order of column ``c`` is kept in ``_o_<c>``.  Rows that already carry
+    ``_o_<c>`` (a stored state) are folded with new rows by those orders, so
+    folding a state with later writes equals folding all writes at once.
+    """
+    key = _names(key)
+    aggs = []
+    for c in columns:
+        if c in key:
+            continue
+        own = F.col(f"_o_{c}") if f"_o_{c}" in rows.columns else F.lit(None)
+        o = F.when(F.col(c).isNotNull(), F.coalesce(own, order))
+        aggs += [F.max_by(F.col(c), o).alias(c), F.max(o).alias(f"_o_{c}")]
+    return rows.groupBy(*key).agg(*aggs)
+
+
 def merge_ignore_delete(changes: DataFrame, ignore_delete: bool = True,
                         kind_col: str = "row_kind") -> DataFrame:
     """Discard delete and retract rows before a merge; without the option a delete is an error."""

@@ -38,7 +38,7 @@ def _trigger(w, trigger_seconds, available_now):
 def ods_pump_writer(base_path: str, zone: str = DEFAULT_ZONE) -> KeyedTableWriter:
     """Keyed ODS pump table: key (dt, hh, factory_num, ts), last arrival wins, partitioned by dt, hh."""
     def fold(changes: DataFrame) -> DataFrame:
-        return latest_row(changes, ODS_KEY, arrival_order(), ODS_COLUMNS)
+        return latest_row(changes, ODS_KEY, arrival_order(), ODS_COLUMNS + ARRIVAL)
 
     return KeyedTableWriter(base_path, ODS_KEY, ODS_COLUMNS, fold, ["dt", "hh"])
 
@@ -56,7 +56,7 @@ def daily_state_writer(base_path: str, with_feed: bool = True) -> KeyedTableWrit
     """Daily pump state: key (dt, factory_num), greatest ts wins (ties to later arrival), with feed."""
     order = F.struct(F.col("ts").alias("_ts"), arrival_order().alias("_arr"))
     return KeyedTableWriter(base_path, ["dt", "factory_num"], STATE_COLUMNS,
-                            lambda ch: latest_row(ch, ["dt", "factory_num"], order, STATE_COLUMNS),
+                            lambda ch: latest_row(ch, ["dt", "factory_num"], order, STATE_COLUMNS + ARRIVAL),
                             ["dt"], with_feed=with_feed)
 
 
@@ -207,7 +207,8 @@ def pump_detail_writer(base_path: str) -> KeyedTableWriter:
     from wardflow.operators.pump import DETAIL_COLUMNS
     cols = DETAIL_COLUMNS + ["dt", "hh"]
     return KeyedTableWriter(base_path, DETAIL_KEY, cols,
-                            lambda ch: latest_row(ch, DETAIL_KEY, arrival_order(), cols), ["dt", "hh"])
+                            lambda ch: latest_row(ch, DETAIL_KEY, arrival_order(), cols + ARRIVAL),
+                            ["dt", "hh"])
 
 
 def pump_detail_stream(effective_topic: DataFrame, base_path: str, checkpoint: str,
@@ -234,7 +235,8 @@ def alarm_flags_writer(base_path: str) -> KeyedTableWriter:
     cols = ["factory_num", "inject_mode", "alarm_type", *FLAG_COLUMNS, "dept_name", "room_no",
             "bed_no", "ts", "dt", "hh"]
     return KeyedTableWriter(base_path, ALARM_KEY, cols,
-                            lambda ch: latest_row(ch, ALARM_KEY, arrival_order(), cols), ["dt", "hh"])
+                            lambda ch: latest_row(ch, ALARM_KEY, arrival_order(), cols + ARRIVAL),
+                            ["dt", "hh"])
 
 
 def alarm_flags_stream(alarm_topic: DataFrame, base_path: str, checkpoint: str,
@@ -284,7 +286,8 @@ def pump_with_patient_writer(base_path: str) -> KeyedTableWriter:
     from wardflow.operators.pump import DETAIL_COLUMNS
     cols = ["location_id", *DETAIL_COLUMNS, "dt", "hh", "proc_time", *PATIENT_COLUMNS]
     return KeyedTableWriter(base_path, DETAIL_KEY, cols,
-                            lambda ch: latest_row(ch, DETAIL_KEY, F.col("commit_id"), cols), ["dt", "hh"])
+                            lambda ch: latest_row(ch, DETAIL_KEY, F.col("commit_id"), cols + ["commit_id"]),
+                            ["dt", "hh"])
 
 
 def pump_with_patient_stream(detail_rows: DataFrame, orders_base: str, base_path: str,
@@ -312,13 +315,13 @@ def pump_with_patient_stream(detail_rows: DataFrame, orders_base: str, base_path
 
 def vitals_writer(base_path: str) -> KeyedTableWriter:
     """Partial-update vitals table keyed (dt, equ_id, ts) with its change feed; deletes ignored."""
-    from wardflow.operators.merge import merge_ignore_delete, merge_partial_update
+    from wardflow.operators.merge import merge_ignore_delete, merge_partial_update_carry
     from wardflow.operators.monitor import VITALS_COLUMNS, VITALS_KEY
 
     def fold(ch: DataFrame) -> DataFrame:
         if "row_kind" in ch.columns:
             ch = merge_ignore_delete(ch, True)
-        return merge_partial_update(ch, VITALS_KEY, arrival_order(), VITALS_COLUMNS)
+        return merge_partial_update_carry(ch, VITALS_KEY, arrival_order(), VITALS_COLUMNS)
 
     return KeyedTableWriter(base_path, VITALS_KEY, VITALS_COLUMNS, fold, ["dt"], with_feed=True)
 
@@ -340,7 +343,8 @@ def vitals_with_patient_writer(base_path: str) -> KeyedTableWriter:
     order = F.struct(F.col("commit_id"), F.col("_feed_commit"))
     return KeyedTableWriter(
         base_path, VITALS_KEY, cols,
-        lambda ch: merge_latest_by_arrival(ch, VITALS_KEY, order, cols, kind_col="row_kind"), ["dt"])
+        lambda ch: merge_latest_by_arrival(ch, VITALS_KEY, order, cols + ["commit_id", "_feed_commit"],
+                                           kind_col="row_kind"), ["dt"])
 
 
 def vitals_with_patient_stream(spark, vitals_feed_path: str, orders_base: str, base_path: str,

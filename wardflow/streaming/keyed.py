@@ -1,11 +1,20 @@
 """Streaming writes into keyed tables, with the change feed of each commit.
 
-Each micro-batch is one commit (``commit_id = batch_id + 1``).  The batch's
-rows are stored in the change table (replacing an earlier attempt of the same
-commit), the partitions it touched are folded again into the state, and the
-net change of the touched keys is appended to the feed folder, partitioned by
-commit.  Progress is kept in the checkpoint folder, so a restarted query
-resumes after its last completed commit and a replayed commit changes nothing.
+Each micro-batch is one commit (``commit_id = batch_id + 1``).  A commit
+
+1. stores the batch's rows in the change table (replacing any earlier attempt
+   of the same commit), which keeps the full history for reads of past
+   versions and rebuilt feeds;
+2. folds the *stored state of the partitions it touches* together with the
+   batch's rows (the state keeps each row's ordering values, so the fold
+   continues where the last one stopped and its cost is bounded by the touched
+   partitions, not by their history);
+3. writes the net change of the touched keys (old state against new state)
+   to the feed, partitioned by commit, then the new state of the touched
+   partitions (dynamic partition overwrite), then a marker for the commit.
+
+A commit whose marker exists is skipped, so a replayed micro-batch changes
+nothing.  Progress is kept by Structured Streaming in the query's checkpoint.
 """
 
 from __future__ import annotations
@@ -15,8 +24,10 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 from wardflow.operators.changes import explode_changes
+from wardflow.operators.scan import materialize
 from wardflow.sinks.keyed import read_changes, write_commit
 
 
@@ -25,7 +36,7 @@ def _partition_filter(parts: list[str], touched: list[dict]) -> Column:
     for t in touched:
         c = None
         for p in parts:
-            e = F.col(p).eqNullSafe(F.lit(t[p]))
+            e = F.col(p).cast("string").eqNullSafe(F.lit(t[p]))
             c = e if c is None else (c & e)
         cond = c if cond is None else (cond | c)
     return cond
@@ -36,7 +47,14 @@ def _as_text(df: DataFrame, parts: list[str]) -> DataFrame:
 
 
 class KeyedTableWriter:
-    """Commit micro-batches into a keyed table stored as a change table and a folded state."""
+    """Commit micro-batches into a keyed table stored as a change table and a folded state.
+
+    ``fold`` maps rows (stored state rows and new change rows, with a
+    ``commit_id`` column) to one state row per key.  Its output must keep the
+    columns its ordering needs (arrival columns, ``commit_id`` or per-column
+    orders), so that folding the stored state with new rows continues the
+    fold exactly.
+    """
 
     def __init__(self, base_path: str, key: Iterable[str], columns: list[str],
                  fold: Callable[[DataFrame], DataFrame], partition_by: Iterable[str],
@@ -60,36 +78,55 @@ class KeyedTableWriter:
     def feed_path(self) -> str:
         return f"{self.base}/feed"
 
+    @property
+    def marks_path(self) -> str:
+        return f"{self.base}/commits"
+
+    def _stored_state(self, spark) -> DataFrame | None:
+        try:
+            return _as_text(spark.read.parquet(self.state_path), self.parts)
+        except AnalysisException:
+            return None
+
+    def _done(self, spark, commit_id: int) -> bool:
+        try:
+            marks = spark.read.parquet(self.marks_path)
+        except AnalysisException:
+            return False
+        return marks.filter(F.col("commit_id") == commit_id).limit(1).count() > 0
+
     def commit(self, rows: DataFrame, commit_id: int) -> None:
         """Store ``rows`` as commit ``commit_id`` and bring the state and feed up to date."""
         spark = rows.sparkSession
-        rows = rows.persist()
-        try:
-            write_commit(rows, self.changes_path, commit_id, self.parts)
-            touched = [{k: (None if v is None else str(v)) for k, v in r.asDict().items()}
-                       for r in rows.select(*self.parts).distinct().collect()]
-            if not touched:
-                return
-            cond = _partition_filter(self.parts, touched)
-            changes = _as_text(read_changes(spark, self.changes_path), self.parts)
-            changes = changes.withColumn("commit_id", F.col("commit_id").cast("bigint")).filter(cond)
-            after = self.fold(changes.filter(F.col("commit_id") <= commit_id))
+        if self._done(spark, commit_id):
+            return
+        rows = materialize(rows.withColumn("commit_id", F.lit(commit_id).cast("bigint")))
+        write_commit(rows.drop("commit_id"), self.changes_path, commit_id, self.parts)
+        touched = [{k: (None if v is None else str(v)) for k, v in r.asDict().items()}
+                   for r in rows.select(*self.parts).distinct().collect()]
+        if touched:
+            new_rows = _as_text(rows, self.parts)
+            old = self._stored_state(spark)
+            old = old.filter(_partition_filter(self.parts, touched)) if old is not None else None
+            merged = new_rows if old is None else old.unionByName(new_rows, allowMissingColumns=True)
+            state = materialize(self.fold(merged))
             if self.with_feed:
-                before = self.fold(changes.filter(F.col("commit_id") < commit_id))
-                keys = rows.select(*[F.col(k).cast("string").alias(k) if k in self.parts else F.col(k)
-                                     for k in self.key]).distinct()
-                pair = (before.select(*self.key, F.struct(*self.columns).alias("_b"))
-                        .join(keys, self.key, "right")
-                        .join(after.select(*self.key, F.struct(*self.columns).alias("_a")),
-                              self.key, "left"))
+                keys = new_rows.select(*self.key).distinct()
+                after = state.select(*self.key, F.struct(*self.columns).alias("_a"))
+                pair = keys.join(after, self.key, "left")
+                if old is not None:
+                    pair = pair.join(old.select(*self.key, F.struct(*self.columns).alias("_b")),
+                                     self.key, "left")
+                else:
+                    pair = pair.withColumn("_b", F.lit(None).cast(after.schema["_a"].dataType))
                 feed = explode_changes(pair, "_b", "_a", [], self.columns)
                 (feed.withColumn("commit_id", F.lit(commit_id).cast("bigint"))
                  .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                  .partitionBy("commit_id").parquet(self.feed_path))
-            (after.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            (state.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy(*self.parts).parquet(self.state_path))
-        finally:
-            rows.unpersist()
+        (spark.range(1).select(F.lit(commit_id).cast("bigint").alias("commit_id"))
+         .write.mode("append").parquet(self.marks_path))
 
     def state(self, spark) -> DataFrame:
         return _as_text(spark.read.parquet(self.state_path), self.parts).select(*self.columns)
