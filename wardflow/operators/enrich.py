@@ -3,10 +3,9 @@
 Orders name a bed by department code, room and bed; pump and monitor rows by
 department name, room and bed.  Both sides are reduced to the hashed
 ``location_id``.  The dimension holds one row per bed (the latest order), so
-its size is bounded by the number of beds; the join leaves the choice of a
-broadcast to adaptive execution, which broadcasts only when the materialised
-dimension is under the threshold and otherwise sort-merges with skew
-splitting of hot beds.
+its size is bounded by the number of beds.  It is counted before the join and
+broadcast only within a row bound; beyond it the join sort-merges, and
+adaptive execution splits the partitions of hot beds.
 """
 
 from __future__ import annotations
@@ -63,9 +62,26 @@ def patient_dimension(orders: DataFrame, dept: str = "depart_code") -> DataFrame
     return latest_row(located, ["location_id"], tiebreak, ["location_id"] + PATIENT_COLUMNS)
 
 
-def lookup_join(facts: DataFrame, dim: DataFrame, key: str = "location_id") -> DataFrame:
+# Largest dimension, in rows, that is broadcast to every task; beyond it the join sort-merges.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def sized_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """The dimension marked for broadcast when its row count is within ``max_rows``.
+
+    The dimension is materialised once (so counting it does not repeat its
+    fold) and counted; above the bound it is returned unmarked and the join
+    falls back to a sort-merge join, whose hot keys adaptive execution splits.
+    """
+    from wardflow.operators.scan import materialize
+    dim = materialize(dim)
+    return F.broadcast(dim) if dim.count() <= max_rows else dim
+
+
+def lookup_join(facts: DataFrame, dim: DataFrame, key: str = "location_id",
+                max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Inner equi-join of facts to the dimension as it stands now; unmatched facts are dropped."""
-    return facts.join(dim, key, "inner")
+    return facts.join(sized_broadcast(dim, max_broadcast_rows), key, "inner")
 
 
 def as_of_join(facts: DataFrame, orders: DataFrame, fact_order: list[str],

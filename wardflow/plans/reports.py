@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardflow.functions.text import is_blank
 from wardflow.functions.time import DEFAULT_ZONE, local_day, local_hour
 from wardflow.operators.alarms import FLAG_COLUMNS, raised_flags
-from wardflow.operators.enrich import with_fact_location, with_order_location
+from wardflow.operators.enrich import sized_broadcast, with_fact_location, with_order_location
 from wardflow.operators.merge import latest_row
 from wardflow.operators.monitor import VITALS_COLUMNS, VITAL_SIGNS, assemble_vitals, is_numeric_text
 from wardflow.operators.pump import FIELD_TYPES, WIRE_NAMES
@@ -118,7 +118,7 @@ def patient_infusion_daily(spark: SparkSession, tables_dir: str, zone: str = DEF
 def unmatched_pump_readings(spark: SparkSession, tables_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Effective readings lost by the inner patient join, per local day and department."""
     detail = with_fact_location(pump_detail(spark, tables_dir, zone))
-    beds = with_order_location(orders(spark, tables_dir)).select("location_id").distinct()
+    beds = sized_broadcast(with_order_location(orders(spark, tables_dir)).select("location_id").distinct())
     lost = detail.join(beds, "location_id", "left_anti")
     return lost.groupBy("dt", "dept_name").agg(F.count(F.lit(1)).alias("unmatched"))
 
