@@ -89,3 +89,39 @@ def test_series_export_over_jdbc(spark, sf001, scratch):
     assert got.count() == want.count()
     g = {(r.factoryNum if "factoryNum" in r else r.FACTORYNUM) for r in got.collect()}
     assert g == {r.factory_num for r in want.select("factory_num").collect()}
+
+
+def test_archive_and_append_landing(spark, sf001, scratch):
+    msgs = spark.read.parquet(f"{sf001}/pump_messages.parquet")
+    msgs.coalesce(1).write.parquet(f"{scratch}/topic")
+    jobs.raw_archive_stream(read_topic_stream(spark, f"{scratch}/topic", RAW_TOPIC_SCHEMA),
+                            f"{scratch}/archive", f"{scratch}/ck_a", available_now=True).awaitTermination()
+    arch = spark.read.option("lineSep", "\n").text(f"{scratch}/archive")
+    want = streams_archive(spark, sf001)
+    got = arch.select(F.col("day").cast("string"), F.lpad(F.col("hour").cast("string"), 2, "0"), "value")
+    assert not diff(got.collect(), want)
+    jobs.ods_pump_append_stream(read_topic_stream(spark, f"{scratch}/topic", RAW_TOPIC_SCHEMA),
+                                f"{scratch}/append", f"{scratch}/ck_b", available_now=True).awaitTermination()
+    from wardflow.operators.envelope import flatten_envelope_windowed, parse_envelopes
+    raw = parse_envelopes(msgs)
+    want = flatten_envelope_windowed(raw.filter(F.col("is_object") & F.col("data").isNotNull()))
+    appended = spark.read.schema(want.schema).parquet(f"{scratch}/append").select(*want.columns)
+    assert not diff(appended.collect(), want.collect())
+
+
+def streams_archive(spark, tables):
+    from wardflow.plans.landing import archive_lines
+    return archive_lines(spark.read.parquet(f"{tables}/pump_messages.parquet")).collect()
+
+
+def test_envelope_stream_declares_watermark(spark, sf001, scratch):
+    msgs = spark.read.parquet(f"{sf001}/pump_messages.parquet")
+    msgs.coalesce(1).write.parquet(f"{scratch}/topic")
+    env = jobs.envelope_stream(read_topic_stream(spark, f"{scratch}/topic", RAW_TOPIC_SCHEMA), "1 second")
+    q = (env.writeStream.format("parquet").option("path", f"{scratch}/env")
+         .option("checkpointLocation", f"{scratch}/ck").trigger(availableNow=True).start())
+    q.awaitTermination()
+    progress = [p for p in q.recentProgress if p.get("numInputRows", 0) > 0]
+    assert progress and "watermark" in progress[-1].get("eventTime", {})
+    from wardflow.operators.envelope import parse_envelopes
+    assert spark.read.parquet(f"{scratch}/env").count() == parse_envelopes(msgs).filter("is_object").count()
