@@ -27,7 +27,8 @@ def write_commit(rows: DataFrame, changes_path: str, commit_id: int,
                  partition_by: Iterable[str]) -> None:
     """Store one commit's rows in the change table, replacing any earlier attempt of that commit."""
     parts = list(partition_by) + ["commit_id"]
-    (rows.withColumn("commit_id", F.lit(commit_id).cast("bigint"))
+    # Rows of one partition are written by one task: one file per partition per commit.
+    (rows.withColumn("commit_id", F.lit(commit_id).cast("bigint")).repartition(*parts)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*parts).parquet(changes_path))
 

@@ -100,7 +100,17 @@ class KeyedTableWriter:
         spark = rows.sparkSession
         if self._done(spark, commit_id):
             return
-        rows = materialize(rows.withColumn("commit_id", F.lit(commit_id).cast("bigint")))
+        # The batch is read three times below; it can be recomputed from the source's
+        # offsets if an executor is lost, so caching it is enough.
+        rows = rows.withColumn("commit_id", F.lit(commit_id).cast("bigint")).persist()
+        try:
+            self._apply(spark, rows, commit_id)
+        finally:
+            rows.unpersist()
+        (spark.range(1).select(F.lit(commit_id).cast("bigint").alias("commit_id"))
+         .write.mode("append").parquet(self.marks_path))
+
+    def _apply(self, spark, rows: DataFrame, commit_id: int) -> None:
         write_commit(rows.drop("commit_id"), self.changes_path, commit_id, self.parts)
         touched = [{k: (None if v is None else str(v)) for k, v in r.asDict().items()}
                    for r in rows.select(*self.parts).distinct().collect()]
@@ -120,13 +130,12 @@ class KeyedTableWriter:
                 else:
                     pair = pair.withColumn("_b", F.lit(None).cast(after.schema["_a"].dataType))
                 feed = explode_changes(pair, "_b", "_a", [], self.columns)
-                (feed.withColumn("commit_id", F.lit(commit_id).cast("bigint"))
+                (feed.withColumn("commit_id", F.lit(commit_id).cast("bigint")).coalesce(1)
                  .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                  .partitionBy("commit_id").parquet(self.feed_path))
-            (state.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            (state.repartition(*self.parts).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic")
              .partitionBy(*self.parts).parquet(self.state_path))
-        (spark.range(1).select(F.lit(commit_id).cast("bigint").alias("commit_id"))
-         .write.mode("append").parquet(self.marks_path))
 
     def state(self, spark) -> DataFrame:
         return _as_text(spark.read.parquet(self.state_path), self.parts).select(*self.columns)
