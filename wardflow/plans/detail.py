@@ -11,7 +11,7 @@ from wardflow.operators.enrich import (PATIENT_COLUMNS, as_of_join, located_fact
                                        patient_dimension, with_fact_location, with_order_location)
 from wardflow.operators.merge import latest_row
 from wardflow.operators.monitor import VITALS_COLUMNS, assemble_vitals
-from wardflow.operators.scan import previous_row, time_bucket
+from wardflow.operators.scan import fill_forward, previous_row, time_bucket
 from wardflow.plans.common import (ARRIVAL, DETAIL_OUT, alarm_flags, effective_records,
                                    pump_detail, table)
 from wardflow.sources.topics import arrival_order
@@ -145,7 +145,6 @@ def bed_occupancy_intervals(spark: SparkSession, tables_dir: str,
     starts = d.withColumn("_start", F.when(
         F.col("_prev").isNull() | (F.col("_prev.inpati_id") != F.col("inpati_id")),
         F.struct(*[F.col(c) for c in _order_scan_order()])))
-    from wardflow.operators.scan import fill_forward
     filled = fill_forward(starts, ["location_id"], _order_scan_order(),
                           time_bucket(F.col("ts"), bucket_ms), F.col("_start"), "_occ")
     occ = filled.groupBy("location_id", "_occ", "inpati_id").agg(

@@ -10,18 +10,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from wardflow.functions.text import not_blank
-from wardflow.functions.time import DEFAULT_ZONE, time_label
-from wardflow.operators.alarms import ALARM_RECORD_FIELDS, unpivot_alarms
-from wardflow.operators.envelope import EFFECTIVE_FIELDS, filter_effective, normalize_effective, parse_envelopes
-from wardflow.operators.merge import latest_row
-from wardflow.operators.pump import PAYLOAD_COLUMNS, STATE_COLUMNS, payload_from_frame
+from wardflow.functions.time import DEFAULT_ZONE, local_day, processing_time, time_label
+from wardflow.operators.alarms import (ALARM_RECORD_FIELDS, decode_alarm_bits, FLAG_COLUMNS,
+                                       unpivot_alarms)
+from wardflow.operators.enrich import (located_facts, lookup_join, ORDER_COLUMNS, PATIENT_COLUMNS,
+                                       patient_dimension, with_fact_location)
+from wardflow.operators.envelope import (EFFECTIVE_FIELDS, envelope_rows, filter_effective,
+                                         flatten_envelope_windowed, normalize_effective,
+                                         parse_envelopes, project_effective_detail)
+from wardflow.operators.merge import (latest_row, merge_ignore_delete, merge_latest_by_arrival,
+                                      merge_partial_update_carry)
+from wardflow.operators.monitor import VITALS_COLUMNS, VITALS_KEY, vitals_rows
+from wardflow.operators.pump import (DETAIL_COLUMNS, FIELD_TYPES, PAYLOAD_COLUMNS,
+                                     payload_from_frame, STATE_COLUMNS)
 from wardflow.plans.landing import archive_lines, ods_pump_rows
-from wardflow.functions.time import local_day
+from wardflow.sinks.outputs import sink_bucketed, sink_jdbc
 from wardflow.sources.topics import ARRIVAL_COLUMNS, arrival_order
-from wardflow.streaming.keyed import KeyedTableWriter, keyed_upsert_stream
+from wardflow.streaming.keyed import keyed_upsert_stream, KeyedTableWriter
 from wardflow.streaming.runs import stamp_runs_stream
 
 ARRIVAL = list(ARRIVAL_COLUMNS)
@@ -159,7 +168,6 @@ __all__ = ["ods_pump_upsert_stream", "ods_pump_writer", "daily_state_stream", "d
 
 def envelope_stream(messages: DataFrame, delay: str = "0 seconds") -> DataFrame:
     """Typed envelope rows of a message stream with an event-time watermark (``'1 second'`` delayed)."""
-    from wardflow.operators.envelope import envelope_rows
     rows = envelope_rows(parse_envelopes(messages))
     return rows.withWatermark("event_time", delay)
 
@@ -172,8 +180,6 @@ def ods_pump_append_stream(messages: DataFrame, path: str, checkpoint: str, buck
     Each micro-batch is written once under its own batch folder name, so a
     replayed batch overwrites its own files instead of appending twice.
     """
-    from wardflow.operators.envelope import flatten_envelope_windowed
-    from wardflow.sinks.outputs import sink_bucketed
 
     def run(batch: DataFrame, batch_id: int) -> None:
         p = parse_envelopes(batch)
@@ -188,9 +194,7 @@ def ods_pump_append_stream(messages: DataFrame, path: str, checkpoint: str, buck
 
 def effective_topic_rows(records: DataFrame) -> DataFrame:
     """Parse published effective-reading JSON (column ``value``) back into typed records."""
-    from pyspark.sql import types as T
     schema = T.StructType([T.StructField(n, T.StringType()) for n in EFFECTIVE_FIELDS])
-    from wardflow.operators.pump import FIELD_TYPES
     types = dict(FIELD_TYPES, tableName="string", host="string", port="int", ts="bigint")
     j = records.select(*[c for c in records.columns if c != "value"],
                        F.from_json("value", schema).alias("_r"))
@@ -204,7 +208,6 @@ DETAIL_KEY = ["dt", "hh", "factory_num", "ts"]
 
 def pump_detail_writer(base_path: str) -> KeyedTableWriter:
     """Keyed effective-reading detail: key (dt, hh, factory_num, ts), last arrival wins."""
-    from wardflow.operators.pump import DETAIL_COLUMNS
     cols = DETAIL_COLUMNS + ["dt", "hh"]
     return KeyedTableWriter(base_path, DETAIL_KEY, cols,
                             lambda ch: latest_row(ch, DETAIL_KEY, arrival_order(), cols + ARRIVAL),
@@ -215,7 +218,6 @@ def pump_detail_stream(effective_topic: DataFrame, base_path: str, checkpoint: s
                        zone: str = DEFAULT_ZONE, trigger_seconds: int = 60,
                        available_now: bool = False) -> StreamingQuery:
     """Store effective readings read from their topic in the keyed detail table."""
-    from wardflow.operators.envelope import project_effective_detail
 
     def transform(batch: DataFrame) -> DataFrame:
         rec = effective_topic_rows(batch)
@@ -231,7 +233,6 @@ ALARM_KEY = ["dt", "hh", "factory_num", "alarm_type", "ts"]
 
 def alarm_flags_writer(base_path: str) -> KeyedTableWriter:
     """Keyed alarm flags: key (dt, hh, factory_num, alarm_type, ts), last arrival wins."""
-    from wardflow.operators.alarms import FLAG_COLUMNS
     cols = ["factory_num", "inject_mode", "alarm_type", *FLAG_COLUMNS, "dept_name", "room_no",
             "bed_no", "ts", "dt", "hh"]
     return KeyedTableWriter(base_path, ALARM_KEY, cols,
@@ -243,8 +244,6 @@ def alarm_flags_stream(alarm_topic: DataFrame, base_path: str, checkpoint: str,
                        zone: str = DEFAULT_ZONE, trigger_seconds: int = 60,
                        available_now: bool = False) -> StreamingQuery:
     """Store alarm words read from their topic as 32 flags in the keyed alarm table."""
-    from pyspark.sql import types as T
-    from wardflow.operators.alarms import decode_alarm_bits
     schema = T.StructType([T.StructField(n, T.StringType()) for n in ALARM_RECORD_FIELDS])
 
     def transform(batch: DataFrame) -> DataFrame:
@@ -259,7 +258,6 @@ def alarm_flags_stream(alarm_topic: DataFrame, base_path: str, checkpoint: str,
 
 def orders_writer(base_path: str) -> KeyedTableWriter:
     """Keyed orders: key (dt, inpati_id, ts), greatest order number wins; partitioned by dt."""
-    from wardflow.operators.enrich import ORDER_COLUMNS
     key = ["dt", "inpati_id", "ts"]
     order = F.struct(F.col("advice_num").alias("_a"), F.struct(*ORDER_COLUMNS).alias("_r"))
     return KeyedTableWriter(base_path, key, ORDER_COLUMNS,
@@ -269,21 +267,17 @@ def orders_writer(base_path: str) -> KeyedTableWriter:
 def orders_stream(orders: DataFrame, base_path: str, checkpoint: str, trigger_seconds: int = 60,
                   available_now: bool = False) -> StreamingQuery:
     """Load inpatient orders into the keyed orders table; the bed dimension is its fold by bed."""
-    from wardflow.operators.enrich import ORDER_COLUMNS
     return keyed_upsert_stream(orders, lambda b: b.select(*ORDER_COLUMNS), orders_writer(base_path),
                                checkpoint, trigger_seconds, available_now)
 
 
 def current_dimension(spark, orders_base: str) -> DataFrame:
     """The bed dimension as it stands now, read from the keyed orders table."""
-    from wardflow.operators.enrich import patient_dimension
     return patient_dimension(orders_writer(orders_base).state(spark))
 
 
 def pump_with_patient_writer(base_path: str) -> KeyedTableWriter:
     """Enriched pump readings keyed like the detail table; a later write of a key replaces it."""
-    from wardflow.operators.enrich import PATIENT_COLUMNS
-    from wardflow.operators.pump import DETAIL_COLUMNS
     cols = ["location_id", *DETAIL_COLUMNS, "dt", "hh", "proc_time", *PATIENT_COLUMNS]
     return KeyedTableWriter(base_path, DETAIL_KEY, cols,
                             lambda ch: latest_row(ch, DETAIL_KEY, F.col("commit_id"), cols + ["commit_id"]),
@@ -298,8 +292,6 @@ def pump_with_patient_stream(detail_rows: DataFrame, orders_base: str, base_path
     The dimension is read again inside every batch, so new orders are seen by
     later batches while rows already written are not revised.
     """
-    from wardflow.functions.time import processing_time
-    from wardflow.operators.enrich import located_facts, lookup_join
     writer = pump_with_patient_writer(base_path)
     cols = writer.columns
 
@@ -315,8 +307,6 @@ def pump_with_patient_stream(detail_rows: DataFrame, orders_base: str, base_path
 
 def vitals_writer(base_path: str) -> KeyedTableWriter:
     """Partial-update vitals table keyed (dt, equ_id, ts) with its change feed; deletes ignored."""
-    from wardflow.operators.merge import merge_ignore_delete, merge_partial_update_carry
-    from wardflow.operators.monitor import VITALS_COLUMNS, VITALS_KEY
 
     def fold(ch: DataFrame) -> DataFrame:
         if "row_kind" in ch.columns:
@@ -329,16 +319,12 @@ def vitals_writer(base_path: str) -> KeyedTableWriter:
 def vitals_stream(fragments: DataFrame, base_path: str, checkpoint: str, zone: str = DEFAULT_ZONE,
                   interval_seconds: int = 120, available_now: bool = False) -> StreamingQuery:
     """Assemble monitor fragments per commit; the feed surfaces once per ``interval_seconds``."""
-    from wardflow.operators.monitor import vitals_rows
     return keyed_upsert_stream(fragments, lambda b: vitals_rows(b, zone), vitals_writer(base_path),
                                checkpoint, interval_seconds, available_now)
 
 
 def vitals_with_patient_writer(base_path: str) -> KeyedTableWriter:
     """Enriched vitals keyed (dt, equ_id, ts); each revision replaces the last, a delete removes it."""
-    from wardflow.operators.enrich import PATIENT_COLUMNS
-    from wardflow.operators.merge import merge_latest_by_arrival
-    from wardflow.operators.monitor import VITALS_COLUMNS, VITALS_KEY
     cols = ["location_id", *VITALS_COLUMNS, "proc_time", *PATIENT_COLUMNS]
     order = F.struct(F.col("commit_id"), F.col("_feed_commit"))
     return KeyedTableWriter(
@@ -355,9 +341,6 @@ def vitals_with_patient_stream(spark, vitals_feed_path: str, orders_base: str, b
     retracts the row written for an earlier revision, as the retraction of
     the old revision would in a changelog join.
     """
-    from wardflow.functions.time import processing_time
-    from wardflow.operators.enrich import with_fact_location
-    from wardflow.operators.monitor import VITALS_COLUMNS, VITALS_KEY
     writer = vitals_with_patient_writer(base_path)
     cols = writer.columns
     feed = spark.readStream.schema(spark.read.parquet(vitals_feed_path).schema).parquet(vitals_feed_path)
@@ -380,7 +363,6 @@ def series_export_stream(messages: DataFrame, url: str, checkpoint: str, propert
                          table: str = "pump_points", exclude=("tableName",), batch_size: int = 3,
                          trigger_seconds: int = 1, available_now: bool = False) -> StreamingQuery:
     """Export effective readings as series points over JDBC, batched, at least once."""
-    from wardflow.sinks.outputs import sink_jdbc
     rec = normalize_effective(filter_effective(parse_envelopes(messages)))
     points = rec.filter(F.col("factoryNum").isNotNull() & F.col("ts").isNotNull()).select(
         *EFFECTIVE_FIELDS[:18])
