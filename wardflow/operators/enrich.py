@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.location import location_id
 from wardflow.operators.merge import latest_row
-from wardflow.operators.scan import fill_forward, materialize, time_bucket
+from wardflow.operators.scan import fill_forward, time_bucket
 
 PATIENT_COLUMNS = ["inpati_id", "p_name", "sex_name", "birthday", "advice_num", "reviewer_name",
                    "depart_code", "depart_name", "inpward_room", "inpward_bedno", "create_time",
@@ -69,11 +69,10 @@ MAX_BROADCAST_ROWS = 2_000_000
 def sized_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """The dimension marked for broadcast when its row count is within ``max_rows``.
 
-    The dimension is materialised once (so counting it does not repeat its
-    fold) and counted; above the bound it is returned unmarked and the join
-    falls back to a sort-merge join, whose hot keys adaptive execution splits.
+    Counting costs one extra pass over the orders behind the dimension; above
+    the bound the dimension is returned unmarked and the join falls back to a
+    sort-merge join, whose hot keys adaptive execution splits.
     """
-    dim = materialize(dim)
     return F.broadcast(dim) if dim.count() <= max_rows else dim
 
 
