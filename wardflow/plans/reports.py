@@ -36,7 +36,9 @@ def pump_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
         present = F.array_contains(F.map_keys("data"), w)
         val = F.col("data").getItem(w)
         fields.append((w, present, val, FIELD_TYPES[w]))
-    env_present = F.array_contains(F.json_object_keys("value"), "ts")
+    # A null ts text is either an absent key or a JSON null; only those rows need the key list.
+    env_present = F.when(F.col("ts_text").isNotNull(), F.lit(True)).otherwise(
+        F.array_contains(F.json_object_keys("value"), "ts"))
     fields.append(("ts", env_present, F.col("ts_text"), "bigint"))
     aggs = []
     for i, (w, present, val, t) in enumerate(fields):
