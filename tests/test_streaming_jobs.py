@@ -125,3 +125,61 @@ def test_envelope_stream_declares_watermark(spark, sf001, scratch):
     assert progress and "watermark" in progress[-1].get("eventTime", {})
     from wardflow.operators.envelope import parse_envelopes
     assert spark.read.parquet(f"{scratch}/env").count() == parse_envelopes(msgs).filter("is_object").count()
+
+
+def test_frames_quarantine_events_dimension_and_tags(spark, sf001, scratch):
+    from wardflow.operators.envelope import parse_envelopes, quarantine_reason
+    from wardflow.plans.landing import flat_frames_append
+    frames = spark.read.parquet(f"{sf001}/pump_frames.parquet").distinct()
+    frames.coalesce(1).write.parquet(f"{scratch}/frames")
+    fsrc = spark.readStream.schema(frames.schema).parquet(f"{scratch}/frames")
+    jobs.flat_frames_append_stream(fsrc, f"{scratch}/flat", f"{scratch}/ck_f",
+                                   available_now=True).awaitTermination()
+    want = flat_frames_append(spark, sf001)
+    got = spark.read.schema(want.schema).parquet(f"{scratch}/flat").select(*want.columns)
+    assert not diff(got.collect(), want.collect())
+
+    fsrc = spark.readStream.schema(frames.schema).parquet(f"{scratch}/frames")
+    jobs.external_log_stream(fsrc, f"{scratch}/ck_e", path=f"{scratch}/events",
+                             available_now=True).awaitTermination()
+    events = spark.read.json(f"{scratch}/events")
+    assert events.count() == frames.filter("factoryNum IS NOT NULL AND ts IS NOT NULL").count()
+    assert events.filter("op = 'c'").count() == events.count()
+
+    msgs = spark.read.parquet(f"{sf001}/pump_messages.parquet").distinct()
+    msgs.coalesce(1).write.parquet(f"{scratch}/topic")
+    jobs.quarantine_stream(read_topic_stream(spark, f"{scratch}/topic", RAW_TOPIC_SCHEMA),
+                           f"{scratch}/quarantine", f"{scratch}/ck_q", available_now=True).awaitTermination()
+    got = {r.reason: r.messages for r in jobs.quarantine_counts(spark, f"{scratch}/quarantine").collect()}
+    want = {r.reason: r["count"] for r in parse_envelopes(msgs).withColumn("reason", quarantine_reason())
+            .filter("reason IS NOT NULL").groupBy("reason").count().collect()}
+    assert got == want
+
+    orders = spark.read.parquet(f"{sf001}/inpatient_orders.parquet")
+    for i in range(2):
+        orders.filter(F.pmod(F.col("ts"), F.lit(2)) == i).coalesce(1).write.mode("append").parquet(
+            f"{scratch}/orders_src")
+    osrc = spark.readStream.schema(orders.schema).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/orders_src")
+    jobs.orders_and_dimension_stream(osrc, f"{scratch}/orders", f"{scratch}/dim", f"{scratch}/ck_o",
+                                     available_now=True).awaitTermination()
+    dim = jobs.dimension_writer(f"{scratch}/dim").state(spark)
+    want = detail.dim_patient_by_bed(spark, sf001)
+    got = dim.withColumn("location_id", F.col("location_id").cast("bigint")).select(*want.columns)
+    assert not diff(got.collect(), want.collect())
+
+
+def test_series_tags_created_on_first_use(spark, sf001, scratch):
+    url = "jdbc:derby:memory:wardflow_tags;create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    msgs = spark.read.parquet(f"{sf001}/pump_messages.parquet")
+    for i in range(2):
+        msgs.filter(F.pmod(F.col("msg_offset"), F.lit(2)) == i).coalesce(1).write.mode("append").parquet(
+            f"{scratch}/topic")
+    src = read_topic_stream(spark, f"{scratch}/topic", RAW_TOPIC_SCHEMA, max_files_per_trigger=1)
+    jobs.series_export_stream(src, url, f"{scratch}/ck", props, available_now=True,
+                              tags_base=f"{scratch}/tags").awaitTermination()
+    tags = jobs.series_tags_writer(f"{scratch}/tags").state(spark)
+    want = detail.pump_series_tags(spark, sf001)
+    got = tags.select(F.col("tableName").alias("series"), "host", "port", F.col("factoryNum").alias("factory_num"),
+                      F.col("equType").alias("equ_type"), F.col("equNum").alias("equ_num"))
+    assert not diff(got.collect(), want.collect())

@@ -18,8 +18,9 @@ from wardflow.functions.time import DEFAULT_ZONE, local_day, processing_time, ti
 from wardflow.operators.alarms import (ALARM_RECORD_FIELDS, decode_alarm_bits, FLAG_COLUMNS,
                                        unpivot_alarms)
 from wardflow.operators.enrich import (located_facts, lookup_join, ORDER_COLUMNS, PATIENT_COLUMNS,
-                                       patient_dimension, with_fact_location)
+                                       patient_dimension, with_fact_location, with_order_location)
 from wardflow.operators.envelope import (EFFECTIVE_FIELDS, envelope_rows, filter_effective,
+                                         quarantine_reason,
                                          flatten_envelope_windowed, normalize_effective,
                                          parse_envelopes, project_effective_detail)
 from wardflow.operators.merge import (latest_row, merge_ignore_delete, merge_latest_by_arrival,
@@ -28,7 +29,7 @@ from wardflow.operators.monitor import VITALS_COLUMNS, VITALS_KEY, vitals_rows
 from wardflow.operators.pump import (DETAIL_COLUMNS, FIELD_TYPES, PAYLOAD_COLUMNS,
                                      payload_from_frame, STATE_COLUMNS)
 from wardflow.plans.landing import archive_lines, ods_pump_rows
-from wardflow.sinks.outputs import sink_bucketed, sink_jdbc
+from wardflow.sinks.outputs import change_events, sink_bucketed, sink_jdbc
 from wardflow.sources.topics import ARRIVAL_COLUMNS, arrival_order
 from wardflow.streaming.keyed import keyed_upsert_stream, KeyedTableWriter
 from wardflow.streaming.runs import stamp_runs_stream
@@ -41,7 +42,9 @@ ODS_COLUMNS = PAYLOAD_COLUMNS + ["host", "port", "code", "header", "ts", "dt", "
 def _trigger(w, trigger_seconds, available_now):
     if available_now:
         return w.trigger(availableNow=True)
-    return w.trigger(processingTime=f"{trigger_seconds} seconds") if trigger_seconds else w
+    if not trigger_seconds:
+        return w
+    return w.trigger(processingTime=f"{int(round(trigger_seconds * 1000))} milliseconds")
 
 
 def ods_pump_writer(base_path: str, zone: str = DEFAULT_ZONE) -> KeyedTableWriter:
@@ -361,14 +364,120 @@ def vitals_with_patient_stream(spark, vitals_feed_path: str, orders_base: str, b
 
 def series_export_stream(messages: DataFrame, url: str, checkpoint: str, properties: dict,
                          table: str = "pump_points", exclude=("tableName",), batch_size: int = 3,
-                         trigger_seconds: int = 1, available_now: bool = False) -> StreamingQuery:
-    """Export effective readings as series points over JDBC, batched, at least once."""
-    rec = normalize_effective(filter_effective(parse_envelopes(messages)))
-    points = rec.filter(F.col("factoryNum").isNotNull() & F.col("ts").isNotNull()).select(
-        *EFFECTIVE_FIELDS[:18])
+                         trigger_seconds: float = 0.2, available_now: bool = False,
+                         tags_base: str | None = None) -> StreamingQuery:
+    """Export effective readings as series points over JDBC, in small batches, at least once.
+
+    With ``tags_base``, each series' tags are kept in a keyed table the first
+    time the series appears; later points do not change them.
+    """
+    rec = normalize_effective(filter_effective(parse_envelopes(messages)), keep=ARRIVAL)
+    points = rec.filter(F.col("factoryNum").isNotNull() & F.col("ts").isNotNull())
+    tags = series_tags_writer(tags_base) if tags_base else None
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        sink_jdbc(batch, url, table, exclude=exclude, batch_size=batch_size, properties=properties)
+        batch = batch.persist()
+        try:
+            if tags is not None:
+                tags.commit(batch.select("tableName", *SERIES_TAGS, *ARRIVAL), batch_id + 1)
+            sink_jdbc(batch.select(*EFFECTIVE_FIELDS[:18]), url, table, exclude=exclude,
+                      batch_size=batch_size, properties=properties)
+        finally:
+            batch.unpersist()
 
     w = points.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     return _trigger(w, trigger_seconds, available_now).start()
+
+
+# --- Append tables, quarantine, change events, dimension and series tags ------------------
+
+def flat_frames_append_stream(frames: DataFrame, path: str, checkpoint: str, buckets: int = 1,
+                              delay: str = "1 second", zone: str = DEFAULT_ZONE,
+                              trigger_seconds: int = 60, available_now: bool = False) -> StreamingQuery:
+    """Append every flat frame to the day-partitioned table, bucketed on the pump number.
+
+    The stream declares a watermark ``delay`` behind the greatest frame time;
+    nothing is dropped for being late, since the append has no window.
+    """
+    rows = frames.select(*payload_from_frame(), F.col("ts"), local_day("ts", zone).alias("dt"),
+                         F.timestamp_millis("ts").alias("event_time")).withWatermark("event_time", delay)
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        (sink_bucketed(batch.drop("event_time").withColumn("batch", F.lit(batch_id)), buckets,
+                       ["factory_num"])
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch", "dt").parquet(path))
+
+    w = rows.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
+    return _trigger(w, trigger_seconds, available_now).start()
+
+
+def quarantine_stream(messages: DataFrame, path: str, checkpoint: str, trigger_seconds: int = 60,
+                      available_now: bool = False) -> StreamingQuery:
+    """Write messages the landing jobs cannot use, with their first reason, partitioned by reason."""
+    p = parse_envelopes(messages).withColumn("reason", quarantine_reason())
+    rejected = p.filter(F.col("reason").isNotNull()).select("partition_id", "msg_offset", "broker_ts",
+                                                           "reason", "value")
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        (batch.withColumn("batch", F.lit(batch_id)).repartition("reason")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch", "reason").parquet(path))
+
+    w = rejected.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
+    return _trigger(w, trigger_seconds, available_now).start()
+
+
+def quarantine_counts(spark, path: str) -> DataFrame:
+    """Rejected messages per reason in a quarantine table (replays once)."""
+    q = spark.read.parquet(path).select("partition_id", "msg_offset", "reason").distinct()
+    return q.groupBy("reason").agg(F.count(F.lit(1)).alias("messages"))
+
+
+def external_log_stream(frames: DataFrame, checkpoint: str, topic: str | None = None,
+                        bootstrap_servers: str | None = None, path: str | None = None,
+                        zone: str = DEFAULT_ZONE, trigger_seconds: int = 60,
+                        available_now: bool = False) -> StreamingQuery:
+    """Publish a change event (op c, empty before, row as after) for every frame written, at least once."""
+    rows = frame_state_rows(frames, zone)
+    events = change_events(rows, STATE_COLUMNS, ["partition_id", "msg_offset"])
+    return publish_stream(events, checkpoint, topic, bootstrap_servers, path, trigger_seconds,
+                          available_now)
+
+
+def dimension_writer(base_path: str) -> KeyedTableWriter:
+    """Bed dimension keyed by location_id: the order with the greatest (ts, advice_num) wins."""
+    cols = ["location_id", *PATIENT_COLUMNS]
+    order = F.struct(F.col("ts"), F.col("advice_num"), F.struct(*PATIENT_COLUMNS))
+    return KeyedTableWriter(base_path, ["location_id"], cols,
+                            lambda ch: latest_row(ch, ["location_id"], order, cols + ["ts"]),
+                            ["location_id"])
+
+
+def orders_and_dimension_stream(orders: DataFrame, orders_base: str, dim_base: str,
+                                checkpoint: str, trigger_seconds: int = 60,
+                                available_now: bool = False) -> StreamingQuery:
+    """Load orders into the keyed orders table and upsert the bed dimension in the same commit."""
+    o_writer, d_writer = orders_writer(orders_base), dimension_writer(dim_base)
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(*ORDER_COLUMNS)
+        o_writer.commit(rows, batch_id + 1)
+        d_writer.commit(with_order_location(rows).select("location_id", *PATIENT_COLUMNS, "ts"),
+                        batch_id + 1)
+
+    w = orders.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
+    return _trigger(w, trigger_seconds, available_now).start()
+
+
+SERIES_TAGS = ["host", "port", "factoryNum", "equType", "equNum"]
+
+
+def series_tags_writer(base_path: str) -> KeyedTableWriter:
+    """Series tags keyed by series name; the point that created the series (first arrival) wins."""
+    cols = ["tableName", *SERIES_TAGS]
+    first = F.struct(*[(-F.unix_micros("broker_ts")).alias("_t"), (-F.col("partition_id")).alias("_p"),
+                       (-F.col("msg_offset")).alias("_o")])
+    return KeyedTableWriter(base_path, ["tableName"], cols,
+                            lambda ch: latest_row(ch, ["tableName"], first, cols + ARRIVAL),
+                            ["tableName"])
