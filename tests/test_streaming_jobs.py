@@ -183,3 +183,22 @@ def test_series_tags_created_on_first_use(spark, sf001, scratch):
     got = tags.select(F.col("tableName").alias("series"), "host", "port", F.col("factoryNum").alias("factory_num"),
                       F.col("equType").alias("equ_type"), F.col("equNum").alias("equ_num"))
     assert not diff(got.collect(), want.collect())
+
+
+def test_read_until_watermark_stream(spark, sf001, scratch):
+    from wardflow.plans import keyed
+    frames = spark.read.parquet(f"{sf001}/pump_frames.parquet").distinct()
+    # One file per 60-second commit of the first part of the week, replayed in commit order.
+    commits = frames.withColumn("c", F.floor(F.unix_seconds("broker_ts") / 60))
+    firsts = sorted(r.c for r in commits.select("c").distinct().orderBy("c").limit(40).collect())
+    for c in firsts:
+        commits.filter(F.col("c") == c).drop("c").coalesce(1).write.mode("append").parquet(f"{scratch}/frames")
+    staged = spark.read.parquet(f"{scratch}/frames")
+    bound = int(staged.agg(F.percentile_approx("ts", 0.3)).first()[0])
+    src = spark.readStream.schema(frames.schema).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/frames")
+    jobs.read_until_watermark_stream(src, bound, f"{scratch}/out", f"{scratch}/ck").awaitTermination()
+    got = spark.read.parquet(f"{scratch}/out/rows").drop("batch")
+    tables = f"{scratch}/tables"
+    staged.write.parquet(f"{tables}/pump_frames.parquet")
+    want = keyed.read_until_watermark(spark, tables, bound)
+    assert not diff(got.select(*want.columns).collect(), want.collect())

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 from wardflow.functions.text import not_blank
 from wardflow.functions.time import DEFAULT_ZONE, local_day, processing_time, time_label
@@ -481,3 +482,43 @@ def series_tags_writer(base_path: str) -> KeyedTableWriter:
     return KeyedTableWriter(base_path, ["tableName"], cols,
                             lambda ch: latest_row(ch, ["tableName"], first, cols + ARRIVAL),
                             ["tableName"])
+
+
+def read_until_watermark_stream(frames: DataFrame, bound_ms: int, path: str, checkpoint: str,
+                                delay_ms: int = 1000, zone: str = DEFAULT_ZONE) -> StreamingQuery:
+    """Read flat frames commit by commit until the watermark passes ``bound_ms``.
+
+    The watermark after a commit is the greatest frame time seen so far minus
+    ``delay_ms``.  Commits up to the last one whose watermark is within the
+    bound are read, keeping their frames with ``ts <= bound_ms``; every later
+    commit is skipped, and the query ends once the available input is read.
+    The greatest time seen is stored with each commit, so a restarted query
+    continues from it.
+    """
+    marks = f"{path.rstrip('/')}/_watermarks"
+    rows = frames.select(*payload_from_frame(), F.col("ts"), local_day("ts", zone).alias("dt"))
+
+    def seen_max(spark, batch_id: int):
+        try:
+            return (spark.read.parquet(marks).filter(F.col("batch") < batch_id)
+                    .agg(F.max("max_ts")).first()[0])
+        except AnalysisException:
+            return None
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        before = seen_max(spark, batch_id)
+        if before is not None and before - delay_ms > bound_ms:
+            return
+        known = [v for v in (before, batch.agg(F.max("ts")).first()[0]) if v is not None]
+        upto = max(known) if known else None
+        (spark.range(1).select(F.lit(batch_id).alias("batch"), F.lit(upto).cast("bigint").alias("max_ts"))
+         .write.mode("append").parquet(marks))
+        if upto is not None and upto - delay_ms > bound_ms:
+            return
+        (batch.filter(F.col("ts") <= F.lit(bound_ms)).withColumn("batch", F.lit(batch_id))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch").parquet(f"{path.rstrip('/')}/rows"))
+
+    return (rows.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start())
