@@ -9,7 +9,8 @@ from tables import FRAME_SCHEMA, MESSAGE_SCHEMA, SAMPLE_DATA, at, envelope, fram
 from wardflow.plans import keyed, streams
 from wardflow.sources.topics import RAW_TOPIC_SCHEMA, read_topic_stream
 from wardflow.streaming.jobs import (alarm_records_stream, daily_state_stream, daily_state_writer,
-                                     follow_feed, frame_state_rows, word_count_stream, word_counts)
+                                     follow_feed, frame_state_rows, read_full_then_follow,
+                                     word_count_stream, word_counts)
 from wardflow.streaming.runs import stamp_runs_stream
 
 
@@ -85,6 +86,16 @@ def test_daily_state_stream_feed_and_consumers(spark, scratch):
     follow_feed(spark, writer.feed_path, cks, sink, consumer="c1").awaitTermination()
     assert not diff(spark.read.parquet(sink).collect(), writer.feed(spark).collect())
     assert os.path.isdir(f"{cks}/c1")
+    # A reader that starts from the state emits it as +I, then only later changes (none yet).
+    full = f"{scratch}/full"
+    read_full_then_follow(spark, writer, f"{scratch}/full-ck", full).awaitTermination()
+    initial = spark.read.parquet(f"{full}/initial")
+    assert not diff(initial.drop("commit_id", "row_kind").collect(), writer.state(spark).collect())
+    assert {r.row_kind for r in initial.collect()} == {"+I"}
+    # Following after a commit delivers exactly the later part of the feed.
+    later = f"{scratch}/later"
+    follow_feed(spark, writer.feed_path, f"{scratch}/later-ck", later, after_commit=2).awaitTermination()
+    assert not diff(spark.read.parquet(later).collect(), writer.feed(spark).filter("commit_id > 2").collect())
 
 
 def test_alarm_stream_matches_batch(spark, scratch):

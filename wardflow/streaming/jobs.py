@@ -88,24 +88,61 @@ def daily_state_stream(frames: DataFrame, base_path: str, checkpoint: str, zone:
 
 
 def follow_feed(spark, feed_path: str, checkpoint: str, sink_path: str, consumer: str | None = None,
-                available_now: bool = True) -> StreamingQuery:
+                available_now: bool = True, after_commit: int | None = None) -> StreamingQuery:
     """Deliver a stored change feed to ``sink_path`` as a stream, resuming from ``checkpoint``.
 
     A named consumer keeps its own progress folder below ``checkpoint``, so two
-    consumers advance independently and a restarted one continues where it stopped.
+    consumers advance independently and a restarted one continues where it
+    stopped.  ``after_commit`` starts the feed after a commit: reads that
+    begin from a state at a commit, a time or a compaction then follow only
+    later changes.
     """
     feed = spark.readStream.schema(spark.read.parquet(feed_path).schema).parquet(feed_path)
+    if after_commit is not None:
+        feed = feed.filter(F.col("commit_id") > F.lit(after_commit))
     ck = f"{checkpoint.rstrip('/')}/{consumer}" if consumer else checkpoint
     w = feed.writeStream.format("parquet").option("checkpointLocation", ck).option("path", sink_path)
     return _trigger(w, None, available_now).start()
 
 
+def read_full_then_follow(spark, writer: KeyedTableWriter, checkpoint: str, sink_path: str,
+                          available_now: bool = True) -> StreamingQuery:
+    """Emit the table's current state as ``+I`` rows, then follow the changes of later commits.
+
+    The state is emitted only when the reader starts without saved progress;
+    a restarted reader resumes the feed from its checkpoint.
+    """
+    latest = writer.changes(spark).agg(F.max("commit_id")).first()[0] or 0
+    try:
+        spark.read.parquet(f"{checkpoint.rstrip('/')}/_start")
+        started = True
+    except AnalysisException:
+        started = False
+    if not started:
+        (writer.state(spark).select(F.lit(latest).cast("bigint").alias("commit_id"),
+                                    F.lit("+I").alias("row_kind"), *writer.columns)
+         .write.mode("append").parquet(f"{sink_path.rstrip('/')}/initial"))
+        (spark.range(1).select(F.lit(latest).cast("bigint").alias("commit_id"))
+         .write.mode("overwrite").parquet(f"{checkpoint.rstrip('/')}/_start"))
+    start = spark.read.parquet(f"{checkpoint.rstrip('/')}/_start").first()[0]
+    return follow_feed(spark, writer.feed_path, f"{checkpoint.rstrip('/')}/feed",
+                       f"{sink_path.rstrip('/')}/changes", available_now=available_now,
+                       after_commit=start)
+
+
 def raw_archive_stream(messages: DataFrame, path: str, checkpoint: str, zone: str = DEFAULT_ZONE,
-                       trigger_seconds: int = 180, available_now: bool = False) -> StreamingQuery:
-    """Archive raw lines unchanged into ``day=yyyyMMdd/hour=HH`` folders of their event time."""
+                       trigger_seconds: int = 180, available_now: bool = False,
+                       max_records_per_file: int | None = None) -> StreamingQuery:
+    """Archive raw lines unchanged into ``day=yyyyMMdd/hour=HH`` folders of their event time.
+
+    Files roll with each commit (``trigger_seconds``) and, with
+    ``max_records_per_file``, when a file reaches that many lines.
+    """
     lines = archive_lines(messages, zone).select("day", "hour", F.col("line").alias("value"))
     w = (lines.writeStream.format("text").partitionBy("day", "hour")
          .option("checkpointLocation", checkpoint).option("path", path))
+    if max_records_per_file:
+        w = w.option("maxRecordsPerFile", max_records_per_file)
     return _trigger(w, trigger_seconds, available_now).start()
 
 
