@@ -8,6 +8,7 @@ shared folder in which jobs materialise intermediate tables.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -52,14 +53,18 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs that materialise tables or keep streaming progress write below it,
-    so that the data survive the loss of any executor.  The setting must be
-    present; it is read, never invented here.
+    so that the data survive the loss of any executor.  On a cluster the
+    setting must be present.  A local-mode session without one (a single
+    machine, as in tests) gets a fresh folder of its own.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    d = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not d:
-        d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        d = tempfile.mkdtemp(prefix="wardflow-")
+        sc.setCheckpointDir(d)
+        d = sc.getCheckpointDir() or d
     return str(d).rstrip("/")
 
 
