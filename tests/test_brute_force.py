@@ -4,7 +4,6 @@ import random
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from wardflow.functions.location import location_id
 from wardflow.operators.runs import stamp_runs

@@ -37,6 +37,17 @@ def parsed_messages(spark: SparkSession, tables_dir: str, distinct: bool = False
     return parse_envelopes(table(spark, tables_dir, "pump_messages", distinct))
 
 
+def once(rows: DataFrame, cols: list) -> DataFrame:
+    """One row per message of a narrow projection of parsed messages.
+
+    Replays are identical landings, so their projections are identical too:
+    removing duplicates after projecting moves only the needed columns through
+    the shuffle instead of whole raw messages.  ``cols`` must keep
+    ``partition_id`` and ``msg_offset``.
+    """
+    return rows.select(*cols).distinct()
+
+
 def effective_records(spark: SparkSession, tables_dir: str, distinct: bool = True) -> DataFrame:
     """Effective reading records (21 fields, state exactly 0x02) with arrival columns."""
     return normalize_effective(filter_effective(parsed_messages(spark, tables_dir, distinct)),

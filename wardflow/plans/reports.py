@@ -13,17 +13,21 @@ from wardflow.operators.merge import latest_row
 from wardflow.operators.monitor import VITALS_COLUMNS, VITAL_SIGNS, assemble_vitals, is_numeric_text
 from wardflow.operators.pump import FIELD_TYPES, WIRE_NAMES
 from wardflow.operators.scan import running_position, time_bucket
-from wardflow.plans.common import alarm_flags, parsed_messages, pump_detail, table
+from wardflow.plans.common import alarm_flags, once, parsed_messages, pump_detail, table
 from wardflow.plans.detail import _enriched_pump, orders
 from wardflow.sources.topics import arrival_order
 
 
-def _usable_with_ts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Messages once, parsed, with data, non-null factory number and an integer ts."""
-    p = parsed_messages(spark, tables_dir, distinct=True)
-    return p.filter(F.col("is_object") & F.col("data").isNotNull()
-                    & F.col("data").getItem("factoryNum").isNotNull() & F.col("ts").isNotNull()
-                    ).withColumn("factory_num", F.col("data").getItem("factoryNum"))
+def _usable_with_ts(spark: SparkSession, tables_dir: str, extra: list | None = None) -> DataFrame:
+    """Messages once (narrow), parsed, with data, non-null factory number and an integer ts.
+
+    Columns: partition_id, msg_offset, broker_ts, factory_num, ts and ``extra``.
+    """
+    p = parsed_messages(spark, tables_dir)
+    usable = p.filter(F.col("is_object") & F.col("data").isNotNull()
+                      & F.col("data").getItem("factoryNum").isNotNull() & F.col("ts").isNotNull())
+    return once(usable, ["partition_id", "msg_offset", "broker_ts",
+                         F.col("data").getItem("factoryNum").alias("factory_num"), "ts", *(extra or [])])
 
 
 def pump_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -141,24 +145,23 @@ def redelivery_report(spark: SparkSession, tables_dir: str, zone: str = DEFAULT_
     Texts are compared through their SHA-256 digest, which keeps the shuffle
     narrow without merging different texts.
     """
-    u = _usable_with_ts(spark, tables_dir)
+    u = _usable_with_ts(spark, tables_dir, [F.sha2("value", 256).alias("digest")])
     g = u.groupBy("factory_num", local_day("ts", zone).alias("dt")).agg(
         F.count(F.lit(1)).alias("messages"),
-        F.count_distinct(F.sha2("value", 256)).alias("distinct_values"))
+        F.count_distinct("digest").alias("distinct_values"))
     return g.select("factory_num", "dt", "messages", "distinct_values",
                     (F.col("messages") - F.col("distinct_values")).alias("redelivered"))
 
 
 def device_last_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each pump's latest message by its own clock, with its state, bed and drug, and message count."""
-    p = parsed_messages(spark, tables_dir, distinct=True)
-    u = p.filter(F.col("is_object") & F.col("data").isNotNull()
-                 & F.col("data").getItem("factoryNum").isNotNull() & F.col("ts").isNotNull())
     d = F.col("data")
-    row = F.struct(F.col("ts"), d.getItem("state").alias("state"),
-                   d.getItem("deptName").alias("dept_name"), d.getItem("roomNo").alias("room_no"),
-                   d.getItem("bedNo").alias("bed_no"), d.getItem("drugName").alias("drug_name"))
-    g = u.groupBy(d.getItem("factoryNum").alias("factory_num")).agg(
+    u = _usable_with_ts(spark, tables_dir, [
+        d.getItem("state").alias("state"), d.getItem("deptName").alias("dept_name"),
+        d.getItem("roomNo").alias("room_no"), d.getItem("bedNo").alias("bed_no"),
+        d.getItem("drugName").alias("drug_name")])
+    row = F.struct("ts", "state", "dept_name", "room_no", "bed_no", "drug_name")
+    g = u.groupBy("factory_num").agg(
         F.max_by(row, F.struct(F.col("ts"), arrival_order())).alias("_r"),
         F.count(F.lit(1)).alias("messages"))
     return g.select("factory_num", "_r.*", "messages")

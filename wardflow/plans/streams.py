@@ -13,7 +13,7 @@ from wardflow.operators.history import watermark_per_commit
 from wardflow.operators.merge import running_count
 from wardflow.operators.runs import stamp_runs
 from wardflow.operators.scan import arrival_bucket, running_position
-from wardflow.plans.common import ARRIVAL, alarm_records, effective_records, parsed_messages, table
+from wardflow.plans.common import ARRIVAL, alarm_records, effective_records, once, parsed_messages, table
 
 
 def effective_reading_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -21,6 +21,11 @@ def effective_reading_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return effective_records(spark, tables_dir, distinct=True).select(*EFFECTIVE_FIELDS)
 
 
+# Payload fields an alarm word record carries.
+_ALARM_DATA_FIELDS = ["factoryNum", "injectMode", "deptName", "roomNo", "bedNo",
+                      "alarm1", "alarm2", "alarm3", "alarm4"]
+
+
 def run_stamped_messages(spark: SparkSession, tables_dir: str, gap_ms: int = 60_000,
                          bucket_ms: int = 3_600_000, with_data: bool = False) -> DataFrame:
     """Usable pump messages (non-blank, data object, factory number) stamped with their run start.
@@ -28,9 +33,13 @@ def run_stamped_messages(spark: SparkSession, tables_dir: str, gap_ms: int = 60_
     Only arrival columns, pump number and time are carried through the scan,
     plus the data map when ``with_data``.
     """
-    rec = alarm_records(spark, tables_dir, distinct=True).filter(not_blank("value"))
-    rec = rec.select(*ARRIVAL, F.col("data").getItem("factoryNum").alias("factory_num"), "ts",
-                     *(["data"] if with_data else []))
+    rec = alarm_records(spark, tables_dir).filter(not_blank("value"))
+    fields = _ALARM_DATA_FIELDS if with_data else []
+    rec = once(rec, [*ARRIVAL, F.col("data").getItem("factoryNum").alias("factory_num"), "ts",
+                     *[F.col("data").getItem(f).alias(f"_d_{f}") for f in fields]])
+    if with_data:
+        rec = rec.select(*ARRIVAL, "factory_num", "ts", F.create_map(
+            *[x for f in fields for x in (F.lit(f), F.col(f"_d_{f}"))]).alias("data"))
     return stamp_runs(rec, key="factory_num", ts="ts", gap_ms=gap_ms, bucket_ms=bucket_ms)
 
 
@@ -74,7 +83,7 @@ def word_count_updates(spark: SparkSession, tables_dir: str, bucket_ms: int = 3_
 def watermark_by_commit(spark: SparkSession, tables_dir: str, delay_ms: int = 1000,
                         commit_seconds: int = 60) -> DataFrame:
     """Event-time watermark of the pump topic after each commit that holds messages."""
-    p = parsed_messages(spark, tables_dir, distinct=True)
-    rows = p.select(commit_of("broker_ts", commit_seconds).alias("commit_id"),
-                    F.when(F.col("is_object"), F.col("ts")).alias("ts"))
+    p = parsed_messages(spark, tables_dir)
+    rows = once(p, ["partition_id", "msg_offset", commit_of("broker_ts", commit_seconds).alias("commit_id"),
+                    F.when(F.col("is_object"), F.col("ts")).alias("ts")])
     return watermark_per_commit(rows, "ts", delay_ms).select("commit_id", "watermark")
