@@ -49,9 +49,13 @@ def once(rows: DataFrame, cols: list) -> DataFrame:
 
 
 def effective_records(spark: SparkSession, tables_dir: str, distinct: bool = True) -> DataFrame:
-    """Effective reading records (21 fields, state exactly 0x02) with arrival columns."""
-    return normalize_effective(filter_effective(parsed_messages(spark, tables_dir, distinct)),
-                               keep=ARRIVAL)
+    """Effective reading records (21 fields, state exactly 0x02) with arrival columns.
+
+    With ``distinct``, replays are removed from the typed records, which are
+    narrower than the raw messages.
+    """
+    rec = normalize_effective(filter_effective(parsed_messages(spark, tables_dir)), keep=ARRIVAL)
+    return rec.distinct() if distinct else rec
 
 
 def pump_detail(spark: SparkSession, tables_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:

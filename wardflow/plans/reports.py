@@ -32,8 +32,7 @@ def _usable_with_ts(spark: SparkSession, tables_dir: str, extra: list | None = N
 
 def pump_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per payload field and ts: how often it is present, null, blank, or not convertible."""
-    p = parsed_messages(spark, tables_dir, distinct=True).filter(
-        F.col("is_object") & F.col("data").isNotNull())
+    p = parsed_messages(spark, tables_dir).filter(F.col("is_object") & F.col("data").isNotNull())
     # A key present with a JSON null is a map entry whose value is null.
     fields = []
     for w in WIRE_NAMES:
@@ -44,14 +43,17 @@ def pump_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     env_present = F.when(F.col("ts_text").isNotNull(), F.lit(True)).otherwise(
         F.array_contains(F.json_object_keys("value"), "ts"))
     fields.append(("ts", env_present, F.col("ts_text"), "bigint"))
-    aggs = []
+    # Per message, four indicators per field; replays are removed on these narrow rows.
+    flags = []
     for i, (w, present, val, t) in enumerate(fields):
         blank = val.isNotNull() & is_blank(val)
         bad = (val.isNotNull() & ~is_blank(val) & val.try_cast(t).isNull()) if t != "string" \
             else F.lit(False)
-        aggs += [F.count_if(present).alias(f"p{i}"), F.count_if(present & val.isNull()).alias(f"n{i}"),
-                 F.count_if(present & blank).alias(f"b{i}"), F.count_if(present & bad).alias(f"x{i}")]
-    one = p.agg(*aggs)
+        flags += [present.alias(f"p{i}"), (present & val.isNull()).alias(f"n{i}"),
+                  (present & blank).alias(f"b{i}"), (present & bad).alias(f"x{i}")]
+    per_message = once(p, ["partition_id", "msg_offset", *flags])
+    one = per_message.agg(*[F.count_if(F.col(f"{k}{i}")).alias(f"{k}{i}")
+                            for i in range(len(fields)) for k in "pnbx"])
     rows = F.array(*[F.struct(F.lit(w).alias("field"), F.col(f"p{i}").alias("present"),
                               F.col(f"n{i}").alias("nulls"), F.col(f"b{i}").alias("blanks"),
                               F.col(f"x{i}").alias("bad")) for i, (w, *_) in enumerate(fields)])
