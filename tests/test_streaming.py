@@ -80,6 +80,13 @@ def test_daily_state_stream_feed_and_consumers(spark, scratch):
     writer.commit(again, int(last))
     assert not diff(writer.state(spark).collect(), before_state)
     assert not diff(writer.feed(spark).collect(), before_feed)
+    # A commit interrupted after its state was written (no marker yet) is retried safely.
+    # The retried rows are held in memory here, as a retry recomputes them from its source.
+    again = spark.createDataFrame(again.collect(), again.schema)
+    writer._apply(spark, again.withColumn("commit_id", F.lit(int(last)).cast("bigint")), int(last))
+    writer.commit(again, int(last))
+    assert not diff(writer.state(spark).collect(), before_state)
+    assert not diff(writer.feed(spark).collect(), before_feed)
     # A named consumer reads the feed in two sessions and receives it exactly once.
     sink, cks = f"{scratch}/consumer-out", f"{scratch}/consumers"
     follow_feed(spark, writer.feed_path, cks, sink, consumer="c1").awaitTermination()

@@ -95,6 +95,13 @@ class KeyedTableWriter:
             return False
         return marks.filter(F.col("commit_id") == commit_id).limit(1).count() > 0
 
+    def _feed_written(self, spark, commit_id: int) -> bool:
+        try:
+            feed = spark.read.parquet(self.feed_path)
+        except AnalysisException:
+            return False
+        return feed.filter(F.col("commit_id") == commit_id).limit(1).count() > 0
+
     def commit(self, rows: DataFrame, commit_id: int) -> None:
         """Store ``rows`` as commit ``commit_id`` and bring the state and feed up to date."""
         spark = rows.sparkSession
@@ -120,7 +127,10 @@ class KeyedTableWriter:
             old = old.filter(_partition_filter(self.parts, touched)) if old is not None else None
             merged = new_rows if old is None else old.unionByName(new_rows, allowMissingColumns=True)
             state = materialize(self.fold(merged))
-            if self.with_feed:
+            # A retry after the state was written must not recompute the feed from the new
+            # state; a feed already written for this commit is kept.  The fold itself is
+            # idempotent: folding the same rows into the state again changes nothing.
+            if self.with_feed and not self._feed_written(spark, commit_id):
                 keys = new_rows.select(*self.key).distinct()
                 after = state.select(*self.key, F.struct(*self.columns).alias("_a"))
                 pair = keys.join(after, self.key, "left")
