@@ -117,3 +117,15 @@ def test_compaction_keeps_rows(spark, scratch):
     assert not diff(after.collect(), before)
     files = after.select(F.col("_metadata.file_path")).distinct().count()
     assert files == 3
+
+
+def test_commit_feed_rebuilds_daily_state(spark, sf001, odd):
+    from wardflow.operators.pump import STATE_COLUMNS
+    from wardflow.plans import keyed
+    for tables in (sf001, odd):
+        feed = keyed.changes_per_commit(spark, tables)
+        # The last change of each key, with retractions ordered before their replacement.
+        step = F.struct(F.col("commit_id"), F.when(F.col("row_kind").isin("-U", "-D"), 0).otherwise(1))
+        last = latest_row(feed, ["dt", "factory_num"], step, STATE_COLUMNS + ["row_kind"])
+        rebuilt = last.filter(F.col("row_kind").isin("+I", "+U")).select(*STATE_COLUMNS)
+        assert not diff(rebuilt.collect(), keyed.daily_pump_state(spark, tables).collect())
