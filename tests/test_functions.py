@@ -61,3 +61,12 @@ def test_text_helpers(spark):
     assert tuple(got[2]) == (None, None, None)
     s = spark.createDataFrame([("mkt-hp-30-1001",), (None,)], "f string")
     assert [r[0] for r in s.select(W.series_name("f")).collect()] == ["hp_mkt_hp_30_1001", None]
+
+
+def test_sql_function_matches_column_on_real_beds(spark, sf001, odd):
+    from wardflow.plans import detail
+    W.register_location_function(spark)
+    for tables in (sf001, odd):
+        beds = detail.bed_location_ids(spark, tables)
+        mismatched = beds.filter(F.expr("cal_location(dept, room, bed)") != F.col("location_id")).count()
+        assert beds.count() > 0 and mismatched == 0
