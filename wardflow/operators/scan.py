@@ -28,10 +28,12 @@ _B = "_bucket"
 
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and read it from there, if one is set."""
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df
+    try:
+        has_dir = bool(df.sparkSession.sparkContext.getCheckpointDir())
+    except NotImplementedError:
+        # Sessions without direct access to the cluster (Spark Connect): recompute instead.
+        return df
+    return df.checkpoint(eager=True) if has_dir else df
 
 
 def _prep(df: DataFrame, bucket: Column) -> DataFrame:

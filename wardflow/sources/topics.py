@@ -48,10 +48,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, fmt: str = "parq
     """
     path = table_path(tables_dir, name) if fmt == "parquet" else f"{tables_dir.rstrip('/')}/{name}"
     df = spark.read.format(fmt).load(path)
-    want = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
-        df = df.repartition(want)
-    return df
+    try:
+        want = min_partitions or spark.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except NotImplementedError:
+        # Sessions without direct access to the cluster (Spark Connect) read the table as it is.
+        return df
+    return df.repartition(want) if splits < want else df
 
 
 def distinct_messages(df: DataFrame) -> DataFrame:
