@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from wardflow.llm import simhash
+from wardflow.llm.components import connected_components
 
 
 def components(prints):
@@ -40,9 +41,7 @@ def test_links_connect_what_all_pairs_connect(spark, monkeypatch, group_rows):
     prints = sorted(set(prints))
     signed = [int(np.uint64(p).view(np.int64)) for p in prints]
     links = simhash.fingerprint_links(spark.createDataFrame([(p,) for p in signed], "fingerprint long").coalesce(1))
-    from wardflow.llm.components import connected_components
-
-    got = {r.node: r.component for r in connected_components(links).collect()}
+    got = {r.node: r.component for r in connected_components(links, task_links=group_rows).collect()}
     want = components(prints)
     for i, a in enumerate(signed):
         for j, b in enumerate(signed):

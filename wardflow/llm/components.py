@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.llm.common import stored
 
+#: Links that one task joins at the end.
+TASK_LINKS = 1 << 20
+
 
 def spanning_links(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Links (node, root) that connect the same nodes as the links (a, b), at most one per node."""
@@ -30,7 +34,7 @@ def spanning_links(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 def connect(pairs: Iterable[tuple[np.ndarray, np.ndarray]], at_once: int = 1 << 20) -> tuple[np.ndarray, np.ndarray]:
     """``spanning_links`` of all ``pairs``, reduced on the way so that memory follows the nodes, not the pairs."""
-    a, b, held = [np.empty(0, np.uint64)], [np.empty(0, np.uint64)], 0
+    a, b, held = [], [], 0
     for left, right in pairs:
         a.append(left)
         b.append(right)
@@ -38,20 +42,25 @@ def connect(pairs: Iterable[tuple[np.ndarray, np.ndarray]], at_once: int = 1 <<
         if held > at_once:
             left, right = spanning_links(np.concatenate(a), np.concatenate(b))
             a, b, held = [left], [right], 0
-    return spanning_links(np.concatenate(a), np.concatenate(b))
+    return spanning_links(np.concatenate(a), np.concatenate(b)) if a else (np.empty(0, np.int64),) * 2
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
     """Class of each linked node. ``links``: ``a, b`` of type long. Returns ``node, component``.
 
     Every round draws a random order of the nodes and merges each node into the first of its
-    neighbours and itself, so the graph shrinks by a constant factor whatever its shape; chains
-    need few rounds, and a node with very many links is only ever aggregated or joined, where
-    partial aggregation and skew splitting apply. ``component`` is one node of the class.
+    neighbours and itself, so the graph shrinks by a constant factor whatever its shape; a node with very
+    many links is only ever aggregated or joined, where partial aggregation and skew splitting apply.
+    Once ``task_links`` links or fewer are left, a few megabytes whatever the input, one task joins them.
+    ``component`` is one node of the class.
     """
-    edges = stored(links.where("a <> b").select("a", "b").distinct(), "links")
-    merges: list[DataFrame] = []
-    while not edges.isEmpty():
+
+    def connected(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        node, root = connect((x["a"].to_numpy(), x["b"].to_numpy()) for x in batches)
+        yield pd.DataFrame({"node": node, "component": root})
+
+    edges, merges = links.where("a <> b").select("a", "b"), []
+    while edges.count() > task_links:
         order = F.lit(len(merges))
         ranked = lambda c: F.struct(F.xxhash64(F.col(c), order).alias("rank"), F.col(c).alias("node"))
         both = edges.union(edges.select("b", "a"))
@@ -62,9 +71,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         joined = edges.join(left, "a").join(right, "b").where("x <> y")
         edges = stored(joined.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct(), "links")
         merges.append(merge)
-    if not merges:
-        return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
-    classes = merges.pop().select("node", F.col("head").alias("component"))
+    classes = edges.repartition(1).mapInPandas(connected, "node long, component long")
     for merge in reversed(merges):
         later = classes.withColumnRenamed("node", "head")
         classes = merge.join(later, "head", "left").select("node", F.coalesce("component", "head").alias("component"))

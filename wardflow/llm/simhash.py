@@ -181,12 +181,11 @@ def near_duplicates(docs: DataFrame, width: int = 4, most_bits: int = MOST_BITS)
 
     rows = docs.select(F.col("doc_id").cast("long"), text_version(F.col("text")).alias("version"), hashed("text").alias("fingerprint"))
     prints = stored(rows, "fingerprints")
-    classes = connected_components(fingerprint_links(prints, most_bits)).withColumnRenamed("node", "fingerprint")
-    firsts = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")).join(classes, "fingerprint", "left")
-    firsts = stored(firsts.select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")), "classes")
-    smallest = firsts.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = firsts.join(smallest, "component").select("fingerprint", "component_id")
-    return prints.join(named, "fingerprint").select("doc_id", "version", "fingerprint", "component_id")
+    classes = stored(connected_components(fingerprint_links(prints, most_bits)), "classes")
+    named = prints.join(classes.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
+        "doc_id", "version", "fingerprint", F.coalesce("component", "fingerprint").alias("component"))
+    smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    return named.join(smallest, "component").select("doc_id", "version", "fingerprint", "component_id")
 
 
 def keep_one_per_class(docs: DataFrame, width: int = 4, most_bits: int = MOST_BITS) -> DataFrame:
