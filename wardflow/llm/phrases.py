@@ -29,7 +29,7 @@ BLOCK_WORDS = 200_000
 #: Other bytes than digits, letters and those of non-ASCII characters part words.
 _WORD_BYTES = bytes(b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in ASCII_LOWER)
 
-_SEGMENT = "segment long, doc_ids array<long>, versions array<int>, begins array<int>, terms array<long>, lists array<int>, places array<int>"
+_SEGMENT = "segment long, doc_ids array<long>, versions array<int>, begins array<int>, terms binary, lists binary, places binary"
 _SPANS = "array<struct<start:int,end:int>>"
 _MATCH = pa.schema([
     ("segment", pa.int64()), ("doc", pa.int32()), ("doc_id", pa.int64()), ("version", pa.int32()), ("item_id", pa.int64()),
@@ -53,13 +53,11 @@ def _segment(number: int, rows: list[tuple], words: list[bytes]) -> pa.RecordBat
     terms = _terms(words)
     places = np.argsort(terms, kind="stable").astype(np.int32)
     distinct, lists = np.unique(terms[places], return_index=True)
-    columns = [
-        pa.array(ids, pa.int64()), pa.array(versions, pa.int32()), pa.array(np.cumsum([0, *lengths]), pa.int32()),
-        pa.array(distinct), pa.array(np.append(lists, len(words)), pa.int32()), pa.array(places),
-    ]
+    columns = [pa.array(ids, pa.int64()), pa.array(versions, pa.int32()), pa.array(np.cumsum([0, *lengths]), pa.int32())]
+    packed = [pa.array([x.tobytes()], pa.binary()) for x in (distinct, np.append(lists, len(words)).astype(np.int32), places)]
     names = ["segment", "doc_ids", "versions", "begins", "terms", "lists", "places"]
     lines = [pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in columns]
-    return pa.RecordBatch.from_arrays([pa.array([number], pa.int64()), *lines], names)
+    return pa.RecordBatch.from_arrays([pa.array([number], pa.int64()), *lines, *packed], names)
 
 
 def build_index(docs: DataFrame) -> DataFrame:
@@ -138,7 +136,11 @@ def _matches(segment: dict, phrases: tuple, slack: int) -> Iterator[dict]:
     """One record for each document of the segment and each item with phrases in it."""
     ids, owners, table, sizes = phrases
     begins = np.array(segment["begins"])
-    phrase, start = find_phrases(*(np.array(segment[n]) for n in ("terms", "lists", "places")), table, sizes, slack)
+    terms = np.frombuffer(segment["terms"], dtype=np.int64)
+    if not len(terms) or not len(table):
+        return
+    lists, places = (np.frombuffer(segment[n], dtype=np.int32) for n in ("lists", "places"))
+    phrase, start = find_phrases(terms, lists, places, table, sizes, slack)
     doc = np.searchsorted(begins, np.maximum(start, 0), side="right") - 1
     end = start + sizes[phrase]
     whole = (start >= begins[doc]) & (end <= begins[doc + 1])
@@ -182,11 +184,8 @@ def search_index(index: DataFrame, items: DataFrame, length: int = 10, slack: in
 
         def search(batches: Iterator[pa.RecordBatch], phrases: Broadcast = phrases) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for row in range(len(batch)):
-                    segment = {n: c[row].values if n != "segment" else c[row].as_py() for n, c in zip(batch.schema.names, batch.columns)}
-                    segment["doc_ids"], segment["versions"] = segment["doc_ids"].to_pylist(), segment["versions"].to_pylist()
-                    if len(segment["terms"]) and len(phrases.value[1]):
-                        yield pa.RecordBatch.from_pylist(list(_matches(segment, phrases.value, slack)), schema=_MATCH)
+                for segment in batch.to_pylist():
+                    yield pa.RecordBatch.from_pylist(list(_matches(segment, phrases.value, slack)), schema=_MATCH)
 
         found = found.union(index.mapInArrow(search, kind))
     return found
