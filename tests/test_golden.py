@@ -1,9 +1,11 @@
 """Golden cases: change-feed traces, run stamps, sample envelope, fragments and orders."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tables import (FRAGMENT_SCHEMA, FRAME_SCHEMA, MESSAGE_SCHEMA, ORDER_SCHEMA, SAMPLE_DATA, at,
                     envelope, frame, write_tables)
+from wardflow.operators.envelope import parse_envelopes, quarantine_reason
 from wardflow.plans import detail, keyed, landing, streams
 
 
@@ -154,3 +156,26 @@ def test_fragments_assemble(spark, scratch):
     enriched = detail.dws_vitals_with_patient(spark, d, proc_time="t").collect()
     assert [(r.bed_no, r.p_name, r.update_time) for r in enriched] == [
         ("601-01", "tan2", "2023-06-22 11-26-04")]
+
+
+def test_deletes_are_an_error_unless_ignored(spark, sf001):
+    with pytest.raises(Exception, match="delete row met"):
+        keyed.state_ignoring_deletes(spark, sf001, ignore_delete=False).collect()
+
+
+@pytest.mark.parametrize("value, reason, speed", [
+    ('{"data":{"factoryNum":"a","speed":12.50},"ts":1}', None, "12.50"),
+    ('{"data":{"factoryNum":"a","speed":1e3},"ts":1}', None, "1e3"),
+    ('{"data":{"factoryNum":"a","speed":"7 1.50"},"ts":1}', None, "7 1.50"),
+    ('{"data":{"factoryNum":"a"},"ts":1} trailing', "not_object", None),
+    ('{"data":{"factoryNum":"a"},"ts":1}{"ts":1}', "not_object", None),
+    ('{"data":{"factoryNum":"a"},"ts":1}}', "not_object", None),
+    ("{'data':{'factoryNum':'a'},'ts':1}", "not_object", None),
+    ('{"data":{"factoryNum":"a","speed":012},"ts":1}', "not_object", None),
+    ('{"data":"{\\"factoryNum\\":\\"a\\"}","ts":1}', "no_data", None),
+])
+def test_envelope_text_is_read_strictly(spark, value, reason, speed):
+    # Made-up messages, some damaged on purpose.
+    parsed = parse_envelopes(spark.createDataFrame([(value,)], "value string"))
+    row = parsed.select(quarantine_reason().alias("reason"), F.col("data")["speed"].alias("speed")).first()
+    assert (row.reason, row.speed) == (reason, speed)

@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 
 from compare import diff
 from tables import FRAME_SCHEMA, MESSAGE_SCHEMA, SAMPLE_DATA, at, envelope, frame
+from wardflow.operators.merge import latest_row, merge_latest_by_arrival
 from wardflow.plans import keyed, streams
 from wardflow.sources.topics import RAW_TOPIC_SCHEMA, read_topic_stream
 from wardflow.streaming.jobs import (alarm_records_stream, daily_state_stream, daily_state_writer,
                                      follow_feed, frame_state_rows, read_full_then_follow,
                                      word_count_stream, word_counts)
+from wardflow.streaming.keyed import KeyedTableWriter
 from wardflow.streaming.runs import stamp_runs_stream
 
 
@@ -138,3 +140,28 @@ def test_frame_state_rows_skip_missing_keys(spark):
     rows = [frame(1, 0, 1000, factoryNum="P"), frame(2, 1, None, factoryNum="P"), frame(3, 2, 5, factoryNum=None)]
     df = spark.createDataFrame(rows, FRAME_SCHEMA)
     assert frame_state_rows(df).count() == 1
+
+
+def test_commits_over_many_partitions_and_keys(spark, scratch):
+    hours = KeyedTableWriter(f"{scratch}/hours", ["k"], ["k", "hh", "v"],
+                             lambda ch: latest_row(ch, ["k"], F.col("commit_id"), ["k", "hh", "v", "commit_id"]), ["hh"])
+    beds = KeyedTableWriter(f"{scratch}/beds", ["k"], ["k", "v"],
+                            lambda ch: latest_row(ch, ["k"], F.col("commit_id"), ["k", "v", "commit_id"]))
+    for commit in (1, 2):
+        rows = spark.range(400).select(F.col("id").alias("k"), F.col("id").cast("string").alias("hh"), F.lit(commit).alias("v"))
+        hours.commit(rows, commit)
+        beds.commit(spark.range(commit * 10, 5000).select(F.col("id").alias("k"), F.lit(commit).alias("v")), commit)
+    assert hours.state(spark).groupBy("v").count().collect() == [(2, 400)]
+    assert sorted(beds.state(spark).groupBy("v").count().collect()) == [(1, 10), (2, 4980)]
+
+
+def test_retracting_the_last_row_of_a_partition_clears_it(spark, scratch):
+    writer = KeyedTableWriter(
+        f"{scratch}/t", ["k"], ["k", "dt"],
+        lambda ch: merge_latest_by_arrival(ch, ["k"], F.col("commit_id"), ["k", "dt", "commit_id"], kind_col="row_kind"), ["dt"])
+    frame = lambda *rows: spark.createDataFrame(rows, "k int, dt string, row_kind string")
+    writer.commit(frame((1, "a", "+I"), (2, "b", "+I"), (3, None, "+I")), 1)
+    writer.commit(frame((1, "a", "-D"), (3, None, "-D")), 2)
+    assert writer.state(spark).collect() == [(2, "b")]
+    writer.commit(frame((1, "a", "+I")), 3)
+    assert sorted(writer.state(spark).collect()) == [(1, "a"), (2, "b")]

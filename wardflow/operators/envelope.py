@@ -19,19 +19,21 @@ from wardflow.operators.pump import EFFECTIVE_FIELDS, payload_from_map, typed_fi
 
 _S = T.StringType()
 _MAP = T.MapType(T.StringType(), T.StringType())
-_CORRUPT = "_corrupt"
-_OPTS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
-
-# Envelope read with its objects typed as maps (the common case).
-_TYPED = T.StructType([
-    T.StructField("host", _S), T.StructField("ip", _S), T.StructField("port", _S),
-    T.StructField("code", _S), T.StructField("header", _MAP), T.StructField("startWindow", _S),
-    T.StructField("data", _MAP), T.StructField("ts", _S), T.StructField(_CORRUPT, _S)])
-
-# Envelope read with every field as raw text: used only when the typed read
-# fails, to tell a malformed document from an object whose data or header is
-# not an object.
-_LOOSE = T.StructType([T.StructField(f.name, _S) for f in _TYPED.fields])
+_STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+# The envelope stands between a field name and an end marker. Text after its closing brace
+# spoils the document or hides the marker, so it cannot pass as a good message. A field of
+# another kind than its type (data as a quoted string, say) is null.
+_WRAPPED = T.StructType([
+    T.StructField("v", T.StructType([
+        T.StructField("host", _S), T.StructField("ip", _S), T.StructField("port", _S),
+        T.StructField("code", _S), T.StructField("header", _MAP), T.StructField("startWindow", _S),
+        T.StructField("data", _MAP), T.StructField("ts", _S)])),
+    T.StructField("end", _S)])
+
+# A JSON number outside of strings, after everything since the last one.
+_NUMBER = (r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)'
+           r'(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?![\w.+-])')
 
 ENVELOPE_COLUMNS = ["is_object", "host", "ip", "port", "code", "header", "start_window", "data",
                     "ts_text", "ts"]
@@ -44,39 +46,28 @@ def parse_envelopes(messages: DataFrame, value_col: str = "value") -> DataFrame:
     ``port``, ``code``, ``header`` (map, null if absent), ``start_window``,
     ``data`` (map from field name to text, null if absent or not an object),
     ``ts_text`` and ``ts`` (BIGINT, null unless an integer).  The value is
-    parsed once; only documents that fail the typed read are parsed again.
+    ``ts_text`` and ``ts`` (BIGINT, null unless an integer).  Numbers keep
+    their text exactly as sent.
     """
     keep = messages.columns
+    quoted = F.regexp_replace(F.col(value_col), F.lit(_NUMBER), F.lit('$1"$2"'))
+    document = F.concat(F.lit('{"v":'), quoted, F.lit(',"end":"1"}'))
     # The parse sits inside a one-element explode: filters on parsed fields then stay above
     # it instead of being pushed below with the parse copied into them, so each message is
     # parsed once.
-    first = messages.select(*keep, F.explode(F.array(
-        F.from_json(F.col(value_col), _TYPED, _OPTS))).alias("_j"))
-    ok = F.col("_j").isNotNull() & F.col(f"_j.{_CORRUPT}").isNull()
-    second = first.select(*keep, "_j", ok.alias("_ok"),
-                          F.when(~ok & F.col("_j").isNotNull(),
-                                 F.from_json(F.col(value_col), _LOOSE, _OPTS)).alias("_l"))
-
-    def pick(name: str) -> Column:
-        return F.when(F.col("_ok"), F.col(f"_j.{name}")).otherwise(F.col(f"_l.{name}"))
-
-    def pick_map(name: str) -> Column:
-        return F.when(F.col("_ok"), F.col(f"_j.{name}")).otherwise(
-            F.from_json(F.col(f"_l.{name}"), _MAP))
-
-    is_object = F.col("_ok") | (F.col("_l").isNotNull() & F.col(f"_l.{_CORRUPT}").isNull())
-    ts_text = pick("ts")
-    return second.select(
-        *keep,
-        F.coalesce(is_object, F.lit(False)).alias("is_object"),
-        pick("host").alias("host"), pick("ip").alias("ip"),
-        pick("port").try_cast("bigint").alias("port"),
-        pick("code").try_cast("bigint").alias("code"),
-        pick_map("header").alias("header"),
-        pick("startWindow").try_cast("bigint").alias("start_window"),
-        pick_map("data").alias("data"),
-        ts_text.alias("ts_text"),
-        ts_text.try_cast("bigint").alias("ts"))
+    parsed = messages.select(*keep, F.explode(F.array(F.from_json(document, _WRAPPED, _STRICT))).alias("_j"))
+    is_object = F.coalesce(F.col("_j.end").isNotNull() & F.col("_j.v").isNotNull(), F.lit(False))
+    rows = parsed.select(*keep, is_object.alias("is_object"), F.when(is_object, F.col("_j.v")).alias("_v"))
+    field = lambda name: F.col(f"_v.{name}")
+    return rows.select(
+        *keep, "is_object", field("host").alias("host"), field("ip").alias("ip"),
+        field("port").try_cast("bigint").alias("port"),
+        field("code").try_cast("bigint").alias("code"),
+        field("header").alias("header"),
+        field("startWindow").try_cast("bigint").alias("start_window"),
+        field("data").alias("data"),
+        field("ts").alias("ts_text"),
+        field("ts").try_cast("bigint").alias("ts"))
 
 
 def envelope_rows(parsed: DataFrame) -> DataFrame:

@@ -91,13 +91,12 @@ def merge_partial_update_carry(rows: DataFrame, key: Iterable[str], order: Colum
 def merge_ignore_delete(changes: DataFrame, ignore_delete: bool = True,
                         kind_col: str = "row_kind") -> DataFrame:
     """Discard delete and retract rows before a merge; without the option a delete is an error."""
+    kind = F.col(kind_col)
     if ignore_delete:
-        return changes.filter(F.col(kind_col).isin(*UPSERTS) | F.col(kind_col).isNull())
-    return changes.withColumn(
-        kind_col,
-        F.when(F.col(kind_col).isin(*RETRACTIONS),
-               F.raise_error(F.concat(F.lit("delete row met while deletes are not ignored: "),
-                                      F.col(kind_col)))).otherwise(F.col(kind_col)))
+        return changes.filter(kind.isin(*UPSERTS) | kind.isNull())
+    # The check is a filter, which every later fold has to evaluate.
+    met = F.raise_error(F.concat(F.lit("delete row met while deletes are not ignored: "), kind))
+    return changes.filter(F.when(kind.isin(*RETRACTIONS), met.cast("boolean")).otherwise(True))
 
 
 # Per-column fold functions of an aggregating merge.

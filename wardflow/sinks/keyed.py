@@ -8,8 +8,7 @@ A keyed table is kept as two folders:
   (a retried micro-batch) changes nothing.
 * ``state``: the fold of the change table, partitioned like the table.  After
   each commit only the partitions it touched are folded again and replaced
-  (dynamic partition overwrite); the list of touched partitions is the only
-  thing brought to the driver (see ``wardflow.streaming.keyed``).
+  (dynamic partition overwrite; see ``wardflow.streaming.keyed``).
 
 Reads of past versions, change feeds and compaction baselines are queries
 over the change table (see ``wardflow.operators.history`` and ``changes``).
@@ -27,8 +26,8 @@ def write_commit(rows: DataFrame, changes_path: str, commit_id: int,
                  partition_by: Iterable[str]) -> None:
     """Store one commit's rows in the change table, replacing any earlier attempt of that commit."""
     parts = list(partition_by) + ["commit_id"]
-    # Rows of one partition are written by one task: one file per partition per commit.
-    (rows.withColumn("commit_id", F.lit(commit_id).cast("bigint")).repartition(*parts)
+    # Rows of a partition are kept together; adaptive execution splits large partitions.
+    (rows.withColumn("commit_id", F.lit(commit_id).cast("bigint")).hint("rebalance", *parts)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*parts).parquet(changes_path))
 

@@ -488,8 +488,7 @@ def dimension_writer(base_path: str) -> KeyedTableWriter:
     cols = ["location_id", *PATIENT_COLUMNS]
     order = F.struct(F.col("ts"), F.col("advice_num"), F.struct(*PATIENT_COLUMNS))
     return KeyedTableWriter(base_path, ["location_id"], cols,
-                            lambda ch: latest_row(ch, ["location_id"], order, cols + ["ts"]),
-                            ["location_id"])
+                            lambda ch: latest_row(ch, ["location_id"], order, cols + ["ts"]))
 
 
 def orders_and_dimension_stream(orders: DataFrame, orders_base: str, dim_base: str,
@@ -517,8 +516,7 @@ def series_tags_writer(base_path: str) -> KeyedTableWriter:
     first = F.struct(*[(-F.unix_micros("broker_ts")).alias("_t"), (-F.col("partition_id")).alias("_p"),
                        (-F.col("msg_offset")).alias("_o")])
     return KeyedTableWriter(base_path, ["tableName"], cols,
-                            lambda ch: latest_row(ch, ["tableName"], first, cols + ARRIVAL),
-                            ["tableName"])
+                            lambda ch: latest_row(ch, ["tableName"], first, cols + ARRIVAL))
 
 
 def read_until_watermark_stream(frames: DataFrame, bound_ms: int, path: str, checkpoint: str,

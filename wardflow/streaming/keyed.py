@@ -20,6 +20,8 @@ nothing.  Progress is kept by Structured Streaming in the query's checkpoint.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,15 +33,10 @@ from wardflow.operators.scan import materialize
 from wardflow.sinks.keyed import read_changes, write_commit
 
 
-def _partition_filter(parts: list[str], touched: list[dict]) -> Column:
-    cond = None
-    for t in touched:
-        c = None
-        for p in parts:
-            e = F.col(p).cast("string").eqNullSafe(F.lit(t[p]))
-            c = e if c is None else (c & e)
-        cond = c if cond is None else (cond | c)
-    return cond
+# Partition column of a table without partitions of its own, and the column that marks a
+# placeholder row: it keeps a partition whose last row was retracted, so that the overwrite
+# of touched partitions replaces the old rows.
+_WHOLE, _PRESENT = "_whole", "_present"
 
 
 def _as_text(df: DataFrame, parts: list[str]) -> DataFrame:
@@ -57,13 +54,13 @@ class KeyedTableWriter:
     """
 
     def __init__(self, base_path: str, key: Iterable[str], columns: list[str],
-                 fold: Callable[[DataFrame], DataFrame], partition_by: Iterable[str],
+                 fold: Callable[[DataFrame], DataFrame], partition_by: Iterable[str] = (),
                  with_feed: bool = False):
         self.base = base_path.rstrip("/")
         self.key = list(key)
         self.columns = list(columns)
         self.fold = fold
-        self.parts = list(partition_by)
+        self.parts = list(partition_by) or [_WHOLE]
         self.with_feed = with_feed
 
     @property
@@ -84,71 +81,80 @@ class KeyedTableWriter:
 
     def _stored_state(self, spark) -> DataFrame | None:
         try:
-            return _as_text(spark.read.parquet(self.state_path), self.parts)
+            state = _as_text(spark.read.parquet(self.state_path), self.parts)
         except AnalysisException:
             return None
+        return state.filter(_PRESENT).drop(_PRESENT)
 
-    def _done(self, spark, commit_id: int) -> bool:
+    @staticmethod
+    def _holds_data(spark, path: str) -> bool:
+        """Whether a commit's own folder has been written; other commits' folders are not listed."""
         try:
-            marks = spark.read.parquet(self.marks_path)
+            return bool(spark.read.parquet(path).columns)
         except AnalysisException:
             return False
-        return marks.filter(F.col("commit_id") == commit_id).limit(1).count() > 0
-
-    def _feed_written(self, spark, commit_id: int) -> bool:
-        try:
-            feed = spark.read.parquet(self.feed_path)
-        except AnalysisException:
-            return False
-        return feed.filter(F.col("commit_id") == commit_id).limit(1).count() > 0
 
     def commit(self, rows: DataFrame, commit_id: int) -> None:
         """Store ``rows`` as commit ``commit_id`` and bring the state and feed up to date."""
         spark = rows.sparkSession
-        if self._done(spark, commit_id):
+        mark = f"{self.marks_path}/{commit_id}"
+        if self._holds_data(spark, mark):
             return
         # The batch is read three times below; it can be recomputed from the source's
         # offsets if an executor is lost, so caching it is enough.
-        rows = rows.withColumn("commit_id", F.lit(commit_id).cast("bigint")).persist()
+        rows = rows.withColumn("commit_id", F.lit(commit_id).cast("bigint"))
+        if self.parts == [_WHOLE]:
+            rows = rows.withColumn(_WHOLE, F.lit("all"))
+        rows = rows.persist()
         try:
             self._apply(spark, rows, commit_id)
         finally:
             rows.unpersist()
         (spark.range(1).select(F.lit(commit_id).cast("bigint").alias("commit_id"))
-         .write.mode("append").parquet(self.marks_path))
+         .write.mode("overwrite").parquet(mark))
 
     def _apply(self, spark, rows: DataFrame, commit_id: int) -> None:
         write_commit(rows.drop("commit_id"), self.changes_path, commit_id, self.parts)
-        touched = [{k: (None if v is None else str(v)) for k, v in r.asDict().items()}
-                   for r in rows.select(*self.parts).distinct().collect()]
-        if touched:
-            new_rows = _as_text(rows, self.parts)
-            old = self._stored_state(spark)
-            old = old.filter(_partition_filter(self.parts, touched)) if old is not None else None
-            merged = new_rows if old is None else old.unionByName(new_rows, allowMissingColumns=True)
-            state = materialize(self.fold(merged))
-            # A retry after the state was written must not recompute the feed from the new
-            # state; a feed already written for this commit is kept.  The fold itself is
-            # idempotent: folding the same rows into the state again changes nothing.
-            if self.with_feed and not self._feed_written(spark, commit_id):
-                keys = new_rows.select(*self.key).distinct()
-                after = state.select(*self.key, F.struct(*self.columns).alias("_a"))
-                pair = keys.join(after, self.key, "left")
-                if old is not None:
-                    pair = pair.join(old.select(*self.key, F.struct(*self.columns).alias("_b")),
-                                     self.key, "left")
-                else:
-                    pair = pair.withColumn("_b", F.lit(None).cast(after.schema["_a"].dataType))
-                feed = explode_changes(pair, "_b", "_a", [], self.columns)
-                (feed.withColumn("commit_id", F.lit(commit_id).cast("bigint")).coalesce(1)
-                 .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                 .partitionBy("commit_id").parquet(self.feed_path))
-            (state.repartition(*self.parts).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic")
-             .partitionBy(*self.parts).parquet(self.state_path))
+        if rows.isEmpty():
+            return
+        new_rows = _as_text(rows, self.parts)
+        touched = new_rows.select(*self.parts).distinct()
+        old = self._stored_state(spark)
+        if old is not None:
+            old = old.join(touched, self._same_partition(old, touched), "left_semi")
+        merged = new_rows if old is None else old.unionByName(new_rows, allowMissingColumns=True)
+        state = self.fold(merged)
+        if self.parts == [_WHOLE]:
+            state = state.withColumn(_WHOLE, F.lit("all"))
+        state = materialize(state)
+        # A retry after the state was written must not recompute the feed from the new
+        # state; a feed already written for this commit is kept.  The fold itself is
+        # idempotent: folding the same rows into the state again changes nothing.
+        feed_path = f"{self.feed_path}/commit_id={commit_id}"
+        if self.with_feed and not self._holds_data(spark, feed_path):
+            keys = new_rows.select(*self.key).distinct()
+            after = state.select(*self.key, F.struct(*self.columns).alias("_a"))
+            pair = keys.join(after, self.key, "left")
+            if old is not None:
+                pair = pair.join(old.select(*self.key, F.struct(*self.columns).alias("_b")),
+                                 self.key, "left")
+            else:
+                pair = pair.withColumn("_b", F.lit(None).cast(after.schema["_a"].dataType))
+            explode_changes(pair, "_b", "_a", [], self.columns).hint("rebalance").write.mode("overwrite").parquet(feed_path)
+        kept = state.select(*self.parts).distinct()
+        emptied = touched.join(kept, self._same_partition(touched, kept), "left_anti")
+        out = state.withColumn(_PRESENT, F.lit(True)).unionByName(
+            emptied.withColumn(_PRESENT, F.lit(False)), allowMissingColumns=True)
+        (out.hint("rebalance", *self.parts).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*self.parts).parquet(self.state_path))
+
+    def _same_partition(self, a: DataFrame, b: DataFrame) -> Column:
+        return reduce(and_, (a[p].eqNullSafe(b[p]) for p in self.parts))
 
     def state(self, spark) -> DataFrame:
-        return _as_text(spark.read.parquet(self.state_path), self.parts).select(*self.columns)
+        """The current rows of the table."""
+        return self._stored_state(spark).select(*self.columns)
 
     def changes(self, spark) -> DataFrame:
         return _as_text(read_changes(spark, self.changes_path), self.parts)
