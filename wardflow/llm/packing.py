@@ -45,44 +45,44 @@ def pack(needs: Iterator[tuple[int, int]], limits: Limits, cut: bool) -> Iterato
     whole, and one that can never fit is an error.
     """
     most = limits.vector()
-    needs = enumerate(needs)
-    pool = np.zeros((POOL, 3), dtype=np.int64)  # tokens, segments, loss-bearing tokens; no tokens: a free line
+    examples = ((number, *need) for number, need in enumerate(needs) if need[0])
+    pool = np.zeros((POOL, 3))  # tokens, segments, loss-bearing tokens; no tokens: a free line
     source = np.zeros((POOL, 2), dtype=np.int64)  # example and first token
-    sequence, open_pieces, left = 0, [], most.copy()
+    sequence, open_pieces, left = 0, [], most.astype(float)
 
-    def refill() -> None:
-        for line in np.flatnonzero(pool[:, 0] == 0):
-            number, (tokens, loss) = next(((n, x) for n, x in needs if x[0]), (-1, (0, 0)))
-            if number < 0:
-                return
-            pool[line], source[line] = (tokens, 1, loss), (number, 0)
-            if not cut and (pool[line] > most).any():
-                raise ValueError(f"an example of {tokens} tokens, {loss} of them loss-bearing, exceeds the limits of a sequence")
+    def load(line: int) -> bool:
+        """Takes the next example into a free line, if there is one."""
+        number, tokens, loss = next(examples, (-1, 0, 0))
+        pool[line], source[line] = (tokens, tokens > 0, loss), (number, 0)
+        if not cut and (pool[line] > most).any():
+            raise ValueError(f"an example of {tokens} tokens, {loss} of them loss-bearing, exceeds the limits of a sequence")
+        return number >= 0
 
     def place(line: int, length: int) -> None:
         number, start = source[line].tolist()
-        before = pool[line, 0] - pool[line, 2]
-        loss = max(0, length - before)
+        tokens, _, loss = pool[line].tolist()
+        used = max(0, length - tokens + loss)
         open_pieces.append((number, start, length, sequence, int(most[0] - left[0])))
-        left[:] -= (length, 1, loss)
+        left[:] -= (length, 1, used)
         source[line, 1] += length
-        pool[line] = (pool[line, 0] - length, 1, pool[line, 2] - loss)
-
-    refill()
-    while (pool[:, 0] > 0).any():
-        waiting = pool[:, 0] > 0
-        fits = waiting & (pool <= left).all(axis=1)
-        value = (pool / most) @ (left / most)
-        if fits.any():
-            line = int(np.argmax(np.where(fits, value, -1)))
+        pool[line] = (tokens - length, tokens > length, loss - used)
+
+    held = sum(load(line) for line in range(POOL))
+    while held:
+        value = pool @ (left / most**2)
+        value[(pool > left).any(axis=1) | (pool[:, 0] == 0)] = -1
+        line = int(value.argmax())
+        fits = value[line] >= 0
+        if fits:
             place(line, int(pool[line, 0]))
-            refill()
+            held -= not load(line)
         elif cut and left.min() > 0:
-            line = int(np.argmax(np.where(waiting, value, -1)))
-            place(line, int(min(left[0], pool[line, 0] - pool[line, 2] + left[2])))
-        if not left.min() or not cut and not fits.any():
+            line = int((pool @ (left / most**2)).argmax())
+            tokens, _, loss = pool[line]
+            place(line, int(min(left[0], tokens - loss + left[2])))
+        if not left.min() or not cut and not fits:
             yield from open_pieces
-            sequence, open_pieces, left = sequence + 1, [], most.copy()
+            sequence, open_pieces, left = sequence + 1, [], most.astype(float)
     yield from _powers_of_two(open_pieces, sequence) if cut else open_pieces
 
 
@@ -118,7 +118,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, limits: Limits = Limits(),
             number = 0
             for batch in batches:
                 for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                    ids = np.array([*token_ids(text.as_py(), vocabulary), separator], dtype="<u4")
+                    ids = np.append(token_ids(text.as_py(), vocabulary), separator).astype("<u4")
                     held[number] = (doc_id, ids, len(ids))
                     number += 1
                     yield len(ids), len(ids)

@@ -6,6 +6,7 @@ import base64
 import os
 from functools import cache
 
+import numpy as np
 import pandas as pd
 import tiktoken
 from pyspark.sql import DataFrame, Window
@@ -28,9 +29,9 @@ def encoder(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_bpe_50k", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
 
 
-def token_ids(text: str | None, path: str) -> list[int]:
+def token_ids(text: str | None, path: str) -> np.ndarray:
     """Ids of a whole text; null has none. A special token's string in a text becomes that token."""
-    return encoder(path).encode(text, allowed_special="all") if text else []
+    return encoder(path).encode_to_numpy(text or "", allowed_special="all")
 
 
 def length_histogram(docs: DataFrame, path: str) -> DataFrame:
