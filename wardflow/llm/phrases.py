@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from wardflow.llm.common import ASCII_LOWER, keyed_rows, same_row, stored, text_version
 
 #: Words of one segment; a longer document has a segment of its own.
-SEGMENT_WORDS = 500_000
+SEGMENT_WORDS = 200_000
 #: Benchmark words that are broadcast at once; a larger benchmark is searched in several passes.
 BLOCK_WORDS = 200_000
 #: Other bytes than digits, letters and those of non-ASCII characters part words.
@@ -69,12 +69,12 @@ def build_index(docs: DataFrame) -> DataFrame:
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, words, number = [], [], TaskContext.get().partitionId() << 32
         for batch in batches:
-            for doc_id, version, text in zip(*(batch.column(i).to_pylist() for i in range(3))):
-                own = phrase_words(text)
+            for doc_id, version, text in zip(*batch.columns):
+                own = phrase_words(text.as_py())
                 if words and len(words) + len(own) > SEGMENT_WORDS:
                     yield _segment(number, rows, words)
                     rows, words, number = [], [], number + 1
-                rows.append((doc_id, version, len(own)))
+                rows.append((doc_id.as_py(), version.as_py(), len(own)))
                 words += own
         if rows:
             yield _segment(number, rows, words)
@@ -184,7 +184,8 @@ def search_index(index: DataFrame, items: DataFrame, length: int = 10, slack: in
 
         def search(batches: Iterator[pa.RecordBatch], phrases: Broadcast = phrases) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for segment in batch.to_pylist():
+                for row in range(len(batch)):
+                    segment = batch.slice(row, 1).to_pylist()[0]
                     yield pa.RecordBatch.from_pylist(list(_matches(segment, phrases.value, slack)), schema=_MATCH)
 
         found = found.union(index.mapInArrow(search, kind))
