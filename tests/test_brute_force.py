@@ -6,6 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from wardflow.functions.location import location_id
+from wardflow.operators import scan
 from wardflow.operators.runs import stamp_runs
 from tables import at
 
@@ -42,7 +43,7 @@ def test_bed_hash_matches_utf16_fold(spark, triples):
     assert got == [bed_hash(*t) for t in triples]
 
 
-def test_run_stamps_match_sequential_scan(spark):
+def test_run_stamps_match_sequential_scan(spark, monkeypatch):
     rnd = random.Random(7)
     rows, off = [], 0
     for pump in ["hot"] * 6 + ["a", "b"]:
@@ -60,6 +61,8 @@ def test_run_stamps_match_sequential_scan(spark):
             start = ts
         state[pump] = (ts, start)
         want[offset] = start
-    for bucket_ms in (5_000, 60_000, 10**9):
-        got = {r.msg_offset: r.run_start for r in stamp_runs(df, bucket_ms=bucket_ms).collect()}
-        assert got == want
+    for slot_ms in (5_000, 60_000, 10**9):
+        for bucket_rows in (1, 200_000):
+            monkeypatch.setattr(scan, "BUCKET_ROWS", bucket_rows)
+            got = {r.msg_offset: r.run_start for r in stamp_runs(df, slot_ms=slot_ms).collect()}
+            assert got == want

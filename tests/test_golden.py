@@ -88,11 +88,11 @@ def _messages(rows):
 
 
 def test_run_stamps_vectors(spark, scratch):
-    def run(ts_list, bucket_ms):
+    def run(ts_list, slot_ms):
         rows = [(0, i, at(i), "P", envelope(dict(SAMPLE_DATA, factoryNum="P"), ts=t))
                 for i, t in enumerate(ts_list)]
         d = write_tables(spark, scratch, pump_messages=_messages(rows))
-        got = streams.run_stamped_messages(spark, d, bucket_ms=bucket_ms).orderBy("msg_offset")
+        got = streams.run_stamped_messages(spark, d, slot_ms=slot_ms).orderBy("msg_offset")
         return [r.run_start for r in got.collect()]
     for bucket in (3_600_000, 1000):     # one bucket, and one bucket per message
         assert run([0, 60000, 120001], bucket) == [0, 0, 120001]

@@ -2,14 +2,16 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import diff
 from wardflow.operators.changes import changes_per_group
 from wardflow.operators.enrich import PATIENT_COLUMNS, as_of_join
 from wardflow.operators.merge import latest_row, merge_partial_update
-from wardflow.operators.scan import fill_forward, previous_row, running_position, time_bucket
-from wardflow.operators.upkeep import compact_small_files
+from wardflow.operators import scan
+from wardflow.operators.scan import fill_forward, previous_row, row_buckets, running_position, time_slot
+from wardflow.operators.upkeep import compact_small_files, compacted_table
 
 
 def _rows(seed, n=300, keys=("hot", "k1", "k2", None)):
@@ -24,12 +26,21 @@ def _rows(seed, n=300, keys=("hot", "k1", "k2", None)):
 SCHEMA = "k string, t bigint, seq int, v int"
 
 
-def test_scans_equal_unsplit_windows(spark):
+def test_buckets_of_a_busy_key_are_bounded(spark):
+    df = spark.range(20_000).select(F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("k"), F.col("id").alias("t"))
+    sizes = row_buckets(df, ["k"], time_slot(F.col("t"), 100), 500, "b").groupBy("k", "b").count()
+    assert sizes.agg(F.max("count")).first()[0] <= 550
+    assert sizes.filter("k = 0").count() == 20
+
+
+@pytest.mark.parametrize("bucket_rows", [1, 20, 200_000])
+def test_scans_equal_unsplit_windows(spark, monkeypatch, bucket_rows):
+    monkeypatch.setattr(scan, "BUCKET_ROWS", bucket_rows)
     rows = [r for r in _rows(1) if r[0] is not None]
     df = spark.createDataFrame(rows, SCHEMA)
     order = ["t", "seq"]
     for width in (1_000, 7_000, 10**9):
-        b = time_bucket(F.col("t"), width)
+        b = time_slot(F.col("t"), width)
         prev = {r.seq: (r.p.seq if r.p else None)
                 for r in previous_row(df, ["k"], order, b, ["seq"], name="p").collect()}
         fill = {r.seq: r.f for r in fill_forward(df, ["k"], order, b, F.col("v"), "f").collect()}
@@ -49,7 +60,7 @@ def test_scans_equal_unsplit_windows(spark):
 def test_global_position_without_key(spark):
     rows = [r for r in _rows(2)]
     df = spark.createDataFrame(rows, SCHEMA)
-    got = {r.seq: r.pos for r in running_position(df, [], ["t", "seq"], time_bucket(F.col("t"), 5000)).collect()}
+    got = {r.seq: r.pos for r in running_position(df, [], ["t", "seq"], time_slot(F.col("t"), 5000)).collect()}
     want = {r[2]: i + 1 for i, r in enumerate(sorted(rows, key=lambda r: (r[1], r[2])))}
     assert got == want
 
@@ -99,7 +110,7 @@ def test_as_of_join_matches_brute_force(spark):
         [(loc, ts, adv, pid) + (None,) * (len(PATIENT_COLUMNS) - 2) for loc, ts, adv, pid in orders],
         "location_id bigint, ts bigint, advice_num string, inpati_id string, "
         + ", ".join(f"{c} string" for c in PATIENT_COLUMNS if c not in ("advice_num", "inpati_id")))
-    got = {r.factory_num: r.inpati_id for r in as_of_join(f, o, ["factory_num"], bucket_ms=86_400_000).collect()}
+    got = {r.factory_num: r.inpati_id for r in as_of_join(f, o, ["factory_num"], slot_ms=86_400_000).collect()}
     for loc, ts, name in facts:
         cands = [(ots, adv, pid) for oloc, ots, adv, pid in orders if loc is not None and oloc == loc and ots <= ts]
         assert got[name] == (max(cands)[2] if cands else None), name
@@ -113,10 +124,26 @@ def test_compaction_keeps_rows(spark, scratch):
             "append").partitionBy("dt").parquet(src)
     schema = spark.read.parquet(src).schema
     before = spark.read.schema(schema).parquet(src).collect()
+    names = lambda table: {(r.dt, r.data_file) for r in table.select("dt", "data_file").distinct().collect()}
+    old = names(compacted_table(spark, src, out, schema))
     after = compact_small_files(spark, src, out, "dt", 5, 50, schema=schema)
-    assert not diff(after.collect(), before)
-    files = after.select(F.col("_metadata.file_path")).distinct().count()
-    assert files == 3
+    assert not diff(after.drop("data_file").collect(), before)
+    assert len(names(after)) == 3
+    # Four more files in a new partition stay as they are; a fifth makes them due, at most three a run.
+    extra = [(i, "e") for i in range(1000, 1005)]
+    add = lambda row: spark.createDataFrame([row], "x int, dt string").write.mode("append").partitionBy("dt").parquet(src)
+    for row in extra[:4]:
+        add(row)
+    before_run = names(compacted_table(spark, src, out, schema))
+    assert names(compact_small_files(spark, src, out, "dt", 5, 50, schema=schema)) == before_run
+    add(extra[4])
+    after = compact_small_files(spark, src, out, "dt", 5, 3, schema=schema)
+    assert len([f for dt, f in names(after) if dt == "e"]) == 3
+    assert not diff(after.drop("data_file").collect(), before + spark.createDataFrame(extra, "x int, dt string").collect())
+    # Merged rows without the list of files that they replace, as an interrupted run leaves them, do not count.
+    spark.createDataFrame([(1, "e")], "x int, dt string").write.partitionBy("dt").parquet(f"{out}/merged/run=broken")
+    assert compacted_table(spark, src, out, schema).count() == 125
+    assert old <= {(r.dt, r.f) for r in spark.read.schema(schema).parquet(src).select("dt", F.col("_metadata.file_path").alias("f")).collect()}
 
 
 def test_commit_feed_rebuilds_daily_state(spark, sf001, odd):

@@ -43,6 +43,8 @@ def test_run_state_survives_restart(spark, scratch):
              .option("checkpointLocation", ck).trigger(availableNow=True).start())
         q.awaitTermination()
 
+    run()
+    _append(spark, msgs[:3], MESSAGE_SCHEMA, src)   # replays start no false run
     run()
     _append(spark, msgs[6:], MESSAGE_SCHEMA, src)
     run()

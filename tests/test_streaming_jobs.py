@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from compare import diff
 from wardflow.operators.alarms import ALARM_RECORD_FIELDS
 from wardflow.operators.envelope import EFFECTIVE_FIELDS
-from wardflow.plans import detail, streams
+from wardflow.plans import detail, landing, streams
 from wardflow.plans.common import ARRIVAL, effective_records
 from wardflow.sources.topics import RAW_TOPIC_SCHEMA, read_topic_stream
 from wardflow.streaming import jobs
@@ -91,29 +91,31 @@ def test_series_export_over_jdbc(spark, sf001, scratch):
     assert g == {r.factory_num for r in want.select("factory_num").collect()}
 
 
-def test_archive_and_append_landing(spark, sf001, scratch):
+def test_landing_counts_a_replay_once(spark, sf001, scratch):
     msgs = spark.read.parquet(f"{sf001}/pump_messages.parquet")
-    msgs.coalesce(1).write.parquet(f"{scratch}/topic")
-    jobs.raw_archive_stream(read_topic_stream(spark, f"{scratch}/topic", RAW_TOPIC_SCHEMA),
-                            f"{scratch}/archive", f"{scratch}/ck_a", available_now=True).awaitTermination()
+    topic = f"{scratch}/topic"
+
+    def land():
+        source = lambda: read_topic_stream(spark, topic, RAW_TOPIC_SCHEMA)
+        for query in (
+            jobs.raw_archive_stream(source(), f"{scratch}/archive", f"{scratch}/ck_a", available_now=True),
+            jobs.ods_pump_append_stream(source(), f"{scratch}/append", f"{scratch}/ck_b", available_now=True,
+                                        replay_horizon="30 days"),
+        ):
+            query.awaitTermination()
+
+    msgs.coalesce(1).write.parquet(topic)
+    land()
+    msgs.filter("msg_offset % 3 = 0").coalesce(1).write.mode("append").parquet(topic)  # replays, after a restart
+    land()
     arch = spark.read.option("lineSep", "\n").text(f"{scratch}/archive")
-    want = streams_archive(spark, sf001)
     got = arch.select(F.col("day").cast("string"), F.lpad(F.col("hour").cast("string"), 2, "0"), "value")
-    assert not diff(got.collect(), want)
-    jobs.ods_pump_append_stream(read_topic_stream(spark, f"{scratch}/topic", RAW_TOPIC_SCHEMA),
-                                f"{scratch}/append", f"{scratch}/ck_b", available_now=True).awaitTermination()
-    from wardflow.operators.envelope import flatten_envelope_windowed, parse_envelopes
-    raw = parse_envelopes(msgs)
-    want = flatten_envelope_windowed(raw.filter(F.col("is_object") & F.col("data").isNotNull()))
+    assert not diff(got.collect(), landing.raw_pump_archive(spark, sf001).collect())
+    want = landing.ods_pump_append(spark, sf001)
     appended = spark.read.schema(want.schema).parquet(f"{scratch}/append").select(*want.columns)
     assert not diff(appended.collect(), want.collect())
 
 
-def streams_archive(spark, tables):
-    from wardflow.plans.landing import archive_lines
-    return archive_lines(spark.read.parquet(f"{tables}/pump_messages.parquet")).collect()
-
-
 def test_envelope_stream_declares_watermark(spark, sf001, scratch):
     msgs = spark.read.parquet(f"{sf001}/pump_messages.parquet")
     msgs.coalesce(1).write.parquet(f"{scratch}/topic")
@@ -130,15 +132,17 @@ def test_envelope_stream_declares_watermark(spark, sf001, scratch):
 def test_frames_quarantine_events_dimension_and_tags(spark, sf001, scratch):
     from wardflow.operators.envelope import parse_envelopes, quarantine_reason
     from wardflow.plans.landing import flat_frames_append
-    frames = spark.read.parquet(f"{sf001}/pump_frames.parquet").distinct()
-    frames.coalesce(1).write.parquet(f"{scratch}/frames")
-    fsrc = spark.readStream.schema(frames.schema).parquet(f"{scratch}/frames")
+    frames = spark.read.parquet(f"{sf001}/pump_frames.parquet")
+    frames.coalesce(1).write.parquet(f"{scratch}/landed")
+    fsrc = spark.readStream.schema(frames.schema).parquet(f"{scratch}/landed")
     jobs.flat_frames_append_stream(fsrc, f"{scratch}/flat", f"{scratch}/ck_f",
                                    available_now=True).awaitTermination()
     want = flat_frames_append(spark, sf001)
     got = spark.read.schema(want.schema).parquet(f"{scratch}/flat").select(*want.columns)
     assert not diff(got.collect(), want.collect())
 
+    frames = frames.distinct()
+    frames.coalesce(1).write.parquet(f"{scratch}/frames")
     fsrc = spark.readStream.schema(frames.schema).parquet(f"{scratch}/frames")
     jobs.external_log_stream(fsrc, f"{scratch}/ck_e", path=f"{scratch}/events",
                              available_now=True).awaitTermination()

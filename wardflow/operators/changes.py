@@ -97,14 +97,14 @@ def changes_snapshot_diff(rows: DataFrame, key: Iterable[str], columns: list[str
     return explode_changes(folded, "_a", "_b", [], columns)
 
 
-def changes_per_record(rows: DataFrame, key: Iterable[str], order: list[str], bucket: Column,
+def changes_per_record(rows: DataFrame, key: Iterable[str], order: list[str], slot: Column,
                        columns: list[str], lead: list[str]) -> DataFrame:
     """Every write in ``order`` gives ``+I`` (first of its key) or ``-U`` previous and ``+U`` this row.
 
     Written rows are compared with nothing: an older or identical write still
     gives a pair, as a reader of the external change log sees it.
     """
-    with_prev = previous_row(rows, key, order, bucket, columns, name="_prev")
+    with_prev = previous_row(rows, key, order, slot, columns, name="_prev")
     d = with_prev.select(*lead, F.struct(*columns).alias("_cur"), "_prev")
     ch = F.when(F.col("_prev").isNull(), F.array(_tag("+I", "_cur"))).otherwise(
         F.array(_tag("-U", "_prev"), _tag("+U", "_cur")))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.location import location_id
 from wardflow.operators.merge import latest_row
-from wardflow.operators.scan import fill_forward, time_bucket
+from wardflow.operators.scan import fill_forward, time_slot
 
 PATIENT_COLUMNS = ["inpati_id", "p_name", "sex_name", "birthday", "advice_num", "reviewer_name",
                    "depart_code", "depart_name", "inpward_room", "inpward_bedno", "create_time",
@@ -62,35 +62,24 @@ def patient_dimension(orders: DataFrame, dept: str = "depart_code") -> DataFrame
     return latest_row(located, ["location_id"], tiebreak, ["location_id"] + PATIENT_COLUMNS)
 
 
-# Largest dimension, in rows, that is broadcast to every task; beyond it the join sort-merges.
-MAX_BROADCAST_ROWS = 2_000_000
+def lookup_join(facts: DataFrame, dim: DataFrame, key: str = "location_id") -> DataFrame:
+    """Inner equi-join of facts to the dimension as it stands now; unmatched facts are dropped.
 
-
-def sized_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """The dimension marked for broadcast when its row count is within ``max_rows``.
-
-    Counting costs one extra pass over the orders behind the dimension; above
-    the bound the dimension is returned unmarked and the join falls back to a
-    sort-merge join, whose hot keys adaptive execution splits.
+    Adaptive execution broadcasts the dimension if its measured bytes are under the session's
+    threshold; otherwise the join sort-merges, with hot keys split.
     """
-    return F.broadcast(dim) if dim.count() <= max_rows else dim
-
-
-def lookup_join(facts: DataFrame, dim: DataFrame, key: str = "location_id",
-                max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Inner equi-join of facts to the dimension as it stands now; unmatched facts are dropped."""
-    return facts.join(sized_broadcast(dim, max_broadcast_rows), key, "inner")
+    return facts.join(dim, key, "inner")
 
 
 def as_of_join(facts: DataFrame, orders: DataFrame, fact_order: list[str],
-               bucket_ms: int = 86_400_000) -> DataFrame:
+               slot_ms: int = 60_000) -> DataFrame:
     """Attach to each fact the patient columns of the latest order at its bed at the fact's time.
 
     ``facts`` carry ``location_id`` and ``ts``; ``orders`` are located orders.
     Facts and orders are merged into one time-ordered scan per bed (orders
     before facts at equal time, orders by order number), and the last order
-    seen is carried forward.  The scan is split into ``bucket_ms`` time
-    buckets, so a busy bed never lands in one task and no pairs of facts and
+    seen is carried forward.  The scan is split into buckets of whole slots of
+    ``slot_ms``, so a busy bed never lands in one task and no pairs of facts and
     orders are ever formed.  Facts without a location scan under salted keys
     no order has, so they keep null patient columns.
     """
@@ -106,7 +95,7 @@ def as_of_join(facts: DataFrame, orders: DataFrame, fact_order: list[str],
                       F.lit(0).alias("_kind"), F.col("advice_num").alias("_adv"), patient.alias("_pat"))
     both = f.unionByName(o)
     order = ["ts", "_kind", "_adv", "_pat"] + [c for c in fact_order if c != "ts"]
-    filled = fill_forward(both, ["_loc"], order, time_bucket(F.col("ts"), bucket_ms),
+    filled = fill_forward(both, ["_loc"], order, time_slot(F.col("ts"), slot_ms),
                           F.col("_pat"), "_fill")
     return filled.filter(F.col("_kind") == 1).select(
         *fact_cols, *[F.col("_fill")[c].alias(c) for c in PATIENT_COLUMNS])

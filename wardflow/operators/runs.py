@@ -17,14 +17,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardflow.operators.scan import arrival_bucket, materialize
+from wardflow.operators.scan import arrival_slot, row_buckets
 from wardflow.sources.topics import ARRIVAL_COLUMNS
 
 DEFAULT_GAP_MS = 60_000
 
 
 def stamp_runs(rows: DataFrame, key: str = "factory_num", ts: str = "ts",
-               gap_ms: int = DEFAULT_GAP_MS, bucket_ms: int = 3_600_000,
+               gap_ms: int = DEFAULT_GAP_MS, slot_ms: int = 60_000,
                order: tuple[str, ...] = ARRIVAL_COLUMNS, name: str = "run_start") -> DataFrame:
     """Add ``name``: the time of the first message of each row's run.
 
@@ -32,7 +32,7 @@ def stamp_runs(rows: DataFrame, key: str = "factory_num", ts: str = "ts",
     """
     order = list(order)
     arr = F.struct(*[F.col(c) for c in order])
-    d = materialize(rows.withColumn("_b", arrival_bucket(bucket_ms, order[0])))
+    d = row_buckets(rows, [key], arrival_slot(slot_ms, order[0]), name="_b")
     w = Window.partitionBy(key, "_b").orderBy(*order)
     d = d.withColumn("_lp", F.lag(ts).over(w))
     d = d.withColumn("_inner", F.col("_lp").isNotNull() & ((F.col(ts) - F.col("_lp")) > gap_ms))

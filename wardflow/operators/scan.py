@@ -3,11 +3,14 @@
 Running values in arrival order (the previous row, a fill-forward, a running
 count) are window functions.  A plain ``Window.partitionBy(key)`` would put a
 hot device into a single task.  These helpers split each key's rows into
-ordered buckets (a bucket is a monotone function of the order, such as the
-hour of arrival), compute the window inside each ``(key, bucket)``, and add a
+ordered buckets, compute the window inside each ``(key, bucket)``, and add a
 carry-in from the earlier buckets of the same key that is computed from one
 summary row per bucket.  The result equals the unsplit window.
 
+Callers give a fine slot (a monotone function of the order, such as the minute
+of arrival).  Rows are counted per slot, and neighbouring slots form a bucket
+of about ``BUCKET_ROWS`` rows, so a busy key gets more buckets, not larger ones.
+
 Key columns must not be null; filter or route null keys before scanning.
 
 The row scan and the per-bucket summary both read the input, so the input is
@@ -25,6 +28,9 @@ from pyspark.sql import functions as F
 
 _B = "_bucket"
 
+#: Rows of a key after which a new bucket begins; a bucket exceeds it by less than one slot.
+BUCKET_ROWS = 200_000
+
 
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and read it from there, if one is set."""
@@ -36,22 +42,33 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True) if has_dir else df
 
 
-def _prep(df: DataFrame, bucket: Column) -> DataFrame:
-    return materialize(df.withColumn(_B, bucket))
+def row_buckets(df: DataFrame, key: Iterable[str], slot: Column, rows: int | None = None,
+                name: str = _B) -> DataFrame:
+    """``df``, stored once, with the number of each row's bucket: whole slots of about ``rows`` rows.
+
+    Rows whose slot is null have a null bucket, which comes first.
+    """
+    key, rows = list(key), rows or BUCKET_ROWS
+    d = materialize(df.withColumn("_slot", slot))
+    earlier = Window.partitionBy(*key).orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = d.groupBy(*key, "_slot").agg(F.count(F.lit(1)).alias("_size"))
+    before = F.coalesce(F.sum("_size").over(earlier), F.lit(0))
+    buckets = sizes.select(*key, "_slot", F.floor(before / F.lit(rows)).alias(name))
+    return d.join(buckets, key + ["_slot"], "left").select(*df.columns, name)
 
 
 def _order_struct(order: list[str]) -> Column:
     return F.struct(*[F.col(c) for c in order])
 
 
-def previous_row(df: DataFrame, key: Iterable[str], order: list[str], bucket: Column,
+def previous_row(df: DataFrame, key: Iterable[str], order: list[str], slot: Column,
                  cols: list[str], name: str = "prev") -> DataFrame:
     """Add struct column ``name``: columns ``cols`` of the previous row of the same key in ``order``.
 
     The struct is null for the first row of a key.
     """
     key = list(key)
-    d = _prep(df, bucket)
+    d = row_buckets(df, key, slot)
     w_local = Window.partitionBy(*key, _B).orderBy(*order)
     d = d.withColumn("_prev", F.lag(F.struct(*cols)).over(w_local))
     last = (d.groupBy(*key, _B)
@@ -62,11 +79,11 @@ def previous_row(df: DataFrame, key: Iterable[str], order: list[str], bucket: Co
     return out.select(*df.columns, F.coalesce(F.col("_prev"), F.col("_carry")).alias(name))
 
 
-def fill_forward(df: DataFrame, key: Iterable[str], order: list[str], bucket: Column,
+def fill_forward(df: DataFrame, key: Iterable[str], order: list[str], slot: Column,
                  value: Column, name: str) -> DataFrame:
     """Add ``name``: the last non-null ``value`` at or before each row of the key in ``order``."""
     key = list(key)
-    d = _prep(df, bucket).withColumn("_v", value)
+    d = row_buckets(df, key, slot).withColumn("_v", value)
     w_local = (Window.partitionBy(*key, _B).orderBy(*order)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     d = d.withColumn("_local", F.last("_v", ignorenulls=True).over(w_local))
@@ -80,11 +97,11 @@ def fill_forward(df: DataFrame, key: Iterable[str], order: list[str], bucket: Co
     return out.select(*df.columns, F.coalesce(F.col("_local"), F.col("_carry")).alias(name))
 
 
-def running_position(df: DataFrame, key: Iterable[str], order: list[str], bucket: Column,
+def running_position(df: DataFrame, key: Iterable[str], order: list[str], slot: Column,
                      name: str = "pos") -> DataFrame:
     """Add ``name``: the 1-based position of each row within its key in ``order``."""
     key = list(key)
-    d = _prep(df, bucket)
+    d = row_buckets(df, key, slot)
     d = d.withColumn("_n", F.row_number().over(Window.partitionBy(*key, _B).orderBy(*order)))
     counts = d.groupBy(*key, _B).agg(F.count(F.lit(1)).alias("_c"))
     before = counts.select(*key, _B, F.coalesce(F.sum("_c").over(
@@ -94,11 +111,11 @@ def running_position(df: DataFrame, key: Iterable[str], order: list[str], bucket
     return out.select(*df.columns, (F.col("_n") + F.col("_before")).cast("bigint").alias(name))
 
 
-def time_bucket(ts_col: Column, width_ms: int) -> Column:
-    """Bucket number of an epoch-millisecond column for buckets ``width_ms`` wide."""
+def time_slot(ts_col: Column, width_ms: int) -> Column:
+    """Slot number of an epoch-millisecond column for slots ``width_ms`` wide."""
     return F.floor(ts_col / F.lit(width_ms)).cast("bigint")
 
 
-def arrival_bucket(width_ms: int = 3_600_000, col: str = "broker_ts") -> Column:
-    """Bucket of the arrival time: a monotone function of the arrival order."""
-    return time_bucket(F.unix_millis(F.col(col)), width_ms)
+def arrival_slot(width_ms: int = 60_000, col: str = "broker_ts") -> Column:
+    """Slot of the arrival time: a monotone function of the arrival order."""
+    return time_slot(F.unix_millis(F.col(col)), width_ms)

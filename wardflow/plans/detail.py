@@ -11,7 +11,7 @@ from wardflow.operators.enrich import (PATIENT_COLUMNS, as_of_join, located_fact
                                        patient_dimension, with_fact_location, with_order_location)
 from wardflow.operators.merge import latest_row
 from wardflow.operators.monitor import VITALS_COLUMNS, assemble_vitals
-from wardflow.operators.scan import fill_forward, previous_row, time_bucket
+from wardflow.operators.scan import fill_forward, previous_row, time_slot
 from wardflow.plans.common import (ARRIVAL, DETAIL_OUT, alarm_flags, effective_records,
                                    pump_detail, table)
 from wardflow.sources.topics import arrival_order
@@ -105,11 +105,11 @@ def running_pumps_by_patient(spark: SparkSession, tables_dir: str, zone: str = D
 
 
 def pump_patient_as_of(spark: SparkSession, tables_dir: str, zone: str = DEFAULT_ZONE,
-                       bucket_ms: int = 86_400_000) -> DataFrame:
+                       slot_ms: int = 60_000) -> DataFrame:
     """Each effective reading with the patient who held its bed at the reading's own time."""
     detail = with_fact_location(pump_detail(spark, tables_dir, zone))
     located = with_order_location(orders(spark, tables_dir))
-    joined = as_of_join(detail, located, fact_order=["factory_num"], bucket_ms=bucket_ms)
+    joined = as_of_join(detail, located, fact_order=["factory_num"], slot_ms=slot_ms)
     return joined.select("location_id", *DETAIL_OUT, *PATIENT_COLUMNS)
 
 
@@ -122,10 +122,10 @@ def _order_scan_order() -> list[str]:
     return ["ts", "advice_num", "_tb"]
 
 
-def dim_patient_changes(spark: SparkSession, tables_dir: str, bucket_ms: int = 86_400_000) -> DataFrame:
+def dim_patient_changes(spark: SparkSession, tables_dir: str, slot_ms: int = 60_000) -> DataFrame:
     """Change feed of the bed dimension as orders arrive in (ts, advice_num) order."""
     o = _located_orders_once(spark, tables_dir).withColumn("_tb", F.struct(*PATIENT_COLUMNS, "dt"))
-    d = previous_row(o, ["location_id"], _order_scan_order(), time_bucket(F.col("ts"), bucket_ms),
+    d = previous_row(o, ["location_id"], _order_scan_order(), time_slot(F.col("ts"), slot_ms),
                      PATIENT_COLUMNS, name="_prev")
     cur = F.struct(*PATIENT_COLUMNS)
     tag = lambda k, r: F.struct(F.lit(k).alias("row_kind"), r.alias("row"))
@@ -137,16 +137,16 @@ def dim_patient_changes(spark: SparkSession, tables_dir: str, bucket_ms: int = 8
 
 
 def bed_occupancy_intervals(spark: SparkSession, tables_dir: str,
-                            bucket_ms: int = 86_400_000) -> DataFrame:
+                            slot_ms: int = 60_000) -> DataFrame:
     """Consecutive patient occupancies per bed location derived from the order history."""
     o = _located_orders_once(spark, tables_dir).withColumn("_tb", F.struct(*PATIENT_COLUMNS, "dt"))
-    d = previous_row(o, ["location_id"], _order_scan_order(), time_bucket(F.col("ts"), bucket_ms),
+    d = previous_row(o, ["location_id"], _order_scan_order(), time_slot(F.col("ts"), slot_ms),
                      ["inpati_id"], name="_prev")
     starts = d.withColumn("_start", F.when(
         F.col("_prev").isNull() | (F.col("_prev.inpati_id") != F.col("inpati_id")),
         F.struct(*[F.col(c) for c in _order_scan_order()])))
     filled = fill_forward(starts, ["location_id"], _order_scan_order(),
-                          time_bucket(F.col("ts"), bucket_ms), F.col("_start"), "_occ")
+                          time_slot(F.col("ts"), slot_ms), F.col("_start"), "_occ")
     occ = filled.groupBy("location_id", "_occ", "inpati_id").agg(
         F.count(F.lit(1)).alias("orders"))
     w = Window.partitionBy("location_id").orderBy("_occ")

@@ -22,7 +22,7 @@ from wardflow.operators.history import (commit_numbers, compaction_groups, order
 from wardflow.operators.merge import merge_aggregate, merge_ignore_delete
 from wardflow.operators.monitor import VITALS_COLUMNS, VITALS_KEY, vitals_rows
 from wardflow.operators.pump import STATE_COLUMNS
-from wardflow.operators.scan import arrival_bucket
+from wardflow.operators.scan import arrival_slot
 from wardflow.plans.common import (ARRIVAL, DAILY_KEY, META, daily_state, frame_rows, state_order,
                                    state_rows, table)
 from wardflow.sources.topics import arrival_order
@@ -82,10 +82,10 @@ def vitals_changes_per_interval(spark: SparkSession, tables_dir: str, interval_s
                              "partial")
 
 
-def record_feed(spark: SparkSession, tables_dir: str, bucket_ms: int = 3_600_000) -> DataFrame:
+def record_feed(spark: SparkSession, tables_dir: str, slot_ms: int = 60_000) -> DataFrame:
     """Every write gives a change: ``+I`` first, then ``-U`` previous and ``+U`` this frame."""
     rows = state_rows(spark, tables_dir, distinct=True)
-    return changes_per_record(rows, DAILY_KEY, ARRIVAL, arrival_bucket(bucket_ms), STATE_COLUMNS,
+    return changes_per_record(rows, DAILY_KEY, ARRIVAL, arrival_slot(slot_ms), STATE_COLUMNS,
                               META)
 
 

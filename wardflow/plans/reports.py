@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from wardflow.functions.text import is_blank
 from wardflow.functions.time import DEFAULT_ZONE, local_day, local_hour
 from wardflow.operators.alarms import FLAG_COLUMNS, raised_flags
-from wardflow.operators.enrich import sized_broadcast, with_fact_location, with_order_location
+from wardflow.operators.enrich import with_fact_location, with_order_location
 from wardflow.operators.merge import latest_row
 from wardflow.operators.monitor import VITALS_COLUMNS, VITAL_SIGNS, assemble_vitals, is_numeric_text
 from wardflow.operators.pump import FIELD_TYPES, WIRE_NAMES
-from wardflow.operators.scan import running_position, time_bucket
+from wardflow.operators.scan import running_position, time_slot
 from wardflow.plans.common import alarm_flags, once, parsed_messages, pump_detail, table
 from wardflow.plans.detail import _enriched_pump, orders
 from wardflow.sources.topics import arrival_order
@@ -95,7 +95,7 @@ def alarm_flag_daily_counts(spark: SparkSession, tables_dir: str, zone: str = DE
 
 
 def alarm_episodes(spark: SparkSession, tables_dir: str, zone: str = DEFAULT_ZONE,
-                   bucket_ms: int = 86_400_000) -> DataFrame:
+                   slot_ms: int = 60_000) -> DataFrame:
     """Stretches of consecutive readings in which a pump held an alarm flag raised.
 
     Gaps and islands: a row's position among all rows of its pump and word,
@@ -104,10 +104,10 @@ def alarm_episodes(spark: SparkSession, tables_dir: str, zone: str = DEFAULT_ZON
     """
     key = ["factory_num", "alarm_type"]
     rows = alarm_flags(spark, tables_dir, zone).select(*key, "ts", *FLAG_COLUMNS)
-    bucket = time_bucket(F.col("ts"), bucket_ms)
-    pos = running_position(rows, key, ["ts"], bucket, "_p")
+    slot = time_slot(F.col("ts"), slot_ms)
+    pos = running_position(rows, key, ["ts"], slot, "_p")
     raised = raised_flags(pos, key + ["ts", "_p"])
-    rpos = running_position(raised, key + ["flag"], ["ts"], time_bucket(F.col("ts"), bucket_ms), "_r")
+    rpos = running_position(raised, key + ["flag"], ["ts"], slot, "_r")
     return (rpos.groupBy(*key, "flag", (F.col("_p") - F.col("_r")).alias("_island"))
             .agg(F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"),
                  F.count(F.lit(1)).alias("rows"))
@@ -126,7 +126,7 @@ def patient_infusion_daily(spark: SparkSession, tables_dir: str, zone: str = DEF
 def unmatched_pump_readings(spark: SparkSession, tables_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Effective readings lost by the inner patient join, per local day and department."""
     detail = with_fact_location(pump_detail(spark, tables_dir, zone))
-    beds = sized_broadcast(with_order_location(orders(spark, tables_dir)).select("location_id").distinct())
+    beds = with_order_location(orders(spark, tables_dir)).select("location_id").distinct()
     lost = detail.join(beds, "location_id", "left_anti")
     return lost.groupBy("dt", "dept_name").agg(F.count(F.lit(1)).alias("unmatched"))
 

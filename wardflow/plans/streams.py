@@ -12,7 +12,7 @@ from wardflow.operators.envelope import EFFECTIVE_FIELDS
 from wardflow.operators.history import watermark_per_commit
 from wardflow.operators.merge import running_count
 from wardflow.operators.runs import stamp_runs
-from wardflow.operators.scan import arrival_bucket, running_position
+from wardflow.operators.scan import arrival_slot, running_position
 from wardflow.plans.common import ARRIVAL, alarm_records, effective_records, once, parsed_messages, table
 
 
@@ -27,7 +27,7 @@ _ALARM_DATA_FIELDS = ["factoryNum", "injectMode", "deptName", "roomNo", "bedNo",
 
 
 def run_stamped_messages(spark: SparkSession, tables_dir: str, gap_ms: int = 60_000,
-                         bucket_ms: int = 3_600_000, with_data: bool = False) -> DataFrame:
+                         slot_ms: int = 60_000, with_data: bool = False) -> DataFrame:
     """Usable pump messages (non-blank, data object, factory number) stamped with their run start.
 
     Only arrival columns, pump number and time are carried through the scan,
@@ -40,7 +40,7 @@ def run_stamped_messages(spark: SparkSession, tables_dir: str, gap_ms: int = 60_
     if with_data:
         rec = rec.select(*ARRIVAL, "factory_num", "ts", F.create_map(
             *[x for f in fields for x in (F.lit(f), F.col(f"_d_{f}"))]).alias("data"))
-    return stamp_runs(rec, key="factory_num", ts="ts", gap_ms=gap_ms, bucket_ms=bucket_ms)
+    return stamp_runs(rec, key="factory_num", ts="ts", gap_ms=gap_ms, slot_ms=slot_ms)
 
 
 def alarm_word_stream(spark: SparkSession, tables_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
@@ -73,10 +73,10 @@ def word_running_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return running_count(words(spark, tables_dir), "word", "cnt")
 
 
-def word_count_updates(spark: SparkSession, tables_dir: str, bucket_ms: int = 3_600_000) -> DataFrame:
+def word_count_updates(spark: SparkSession, tables_dir: str, slot_ms: int = 60_000) -> DataFrame:
     """Each word message with the running count of its word up to and including it, in arrival order."""
     w = words(spark, tables_dir)
-    counted = running_position(w, ["word"], ARRIVAL, arrival_bucket(bucket_ms), "cnt")
+    counted = running_position(w, ["word"], ARRIVAL, arrival_slot(slot_ms), "cnt")
     return counted.select("partition_id", "msg_offset", "word", "cnt")
 
 

@@ -122,6 +122,20 @@ def source_json_topic(messages: DataFrame, schema: T.StructType, value_col: str
     return out
 
 
+def each_message_once(messages: DataFrame, replay_horizon: str | None = None) -> DataFrame:
+    """A message stream without replays: rows sharing partition and offset pass only the first time.
+
+    The offsets seen are kept as streaming state, also across restarts.  With
+    ``replay_horizon`` (such as ``'7 days'``) they are forgotten once the topic's
+    append time has moved on by that much, and older rows are taken for replays
+    and dropped; give it only where no file or partition lags that far behind.
+    """
+    key = ["partition_id", "msg_offset"]
+    if replay_horizon is None:
+        return messages.dropDuplicates(key)
+    return messages.withWatermark("broker_ts", replay_horizon).dropDuplicates([*key, "broker_ts"])
+
+
 def insert_values(spark: SparkSession, rows: list, schema) -> DataFrame:
     """Literal rows as a DataFrame, ready to be written through an upsert sink."""
     return spark.createDataFrame(rows, schema)

@@ -31,7 +31,7 @@ from wardflow.operators.pump import (DETAIL_COLUMNS, FIELD_TYPES, PAYLOAD_COLUMN
                                      payload_from_frame, STATE_COLUMNS)
 from wardflow.plans.landing import archive_lines, ods_pump_rows
 from wardflow.sinks.outputs import change_events, sink_bucketed, sink_jdbc
-from wardflow.sources.topics import ARRIVAL_COLUMNS, arrival_order
+from wardflow.sources.topics import ARRIVAL_COLUMNS, arrival_order, each_message_once
 from wardflow.streaming.keyed import keyed_upsert_stream, KeyedTableWriter
 from wardflow.streaming.runs import stamp_runs_stream
 
@@ -132,13 +132,14 @@ def read_full_then_follow(spark, writer: KeyedTableWriter, checkpoint: str, sink
 
 def raw_archive_stream(messages: DataFrame, path: str, checkpoint: str, zone: str = DEFAULT_ZONE,
                        trigger_seconds: int = 180, available_now: bool = False,
-                       max_records_per_file: int | None = None) -> StreamingQuery:
-    """Archive raw lines unchanged into ``day=yyyyMMdd/hour=HH`` folders of their event time.
+                       max_records_per_file: int | None = None,
+                       replay_horizon: str | None = None) -> StreamingQuery:
+    """Archive each raw line once, unchanged, in the ``day=yyyyMMdd/hour=HH`` folder of its event time.
 
     Files roll with each commit (``trigger_seconds``) and, with
     ``max_records_per_file``, when a file reaches that many lines.
     """
-    lines = archive_lines(messages, zone).select("day", "hour", F.col("line").alias("value"))
+    lines = archive_lines(each_message_once(messages, replay_horizon), zone).select("day", "hour", F.col("line").alias("value"))
     w = (lines.writeStream.format("text").partitionBy("day", "hour")
          .option("checkpointLocation", checkpoint).option("path", path))
     if max_records_per_file:
@@ -152,14 +153,15 @@ def effective_records_stream(messages: DataFrame) -> DataFrame:
     return rec.select(F.to_json(F.struct(*EFFECTIVE_FIELDS)).alias("value"))
 
 
-def alarm_records_stream(messages: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
+def alarm_records_stream(messages: DataFrame, zone: str = DEFAULT_ZONE,
+                         replay_horizon: str | None = None) -> DataFrame:
     """Run-stamped alarm word records of a message stream (state per pump kept across batches)."""
     p = parse_envelopes(messages)
     usable = p.filter(not_blank("value") & F.col("is_object") & F.col("data").isNotNull()
                       & F.col("data").getItem("factoryNum").isNotNull())
     rows = usable.select(*ARRIVAL, "data", F.coalesce(F.col("ts"), F.lit(0).cast("bigint")).alias("ts"),
                          F.col("data").getItem("factoryNum").alias("factory_num"))
-    stamped = stamp_runs_stream(rows).withColumn(
+    stamped = stamp_runs_stream(rows, replay_horizon=replay_horizon).withColumn(
         "startDateTime", time_label("run_start", "yyyyMMddHHmmss", zone))
     return unpivot_alarms(stamped, keep=["startDateTime"]).select(*ALARM_RECORD_FIELDS)
 
@@ -215,11 +217,13 @@ def envelope_stream(messages: DataFrame, delay: str = "0 seconds") -> DataFrame:
 
 def ods_pump_append_stream(messages: DataFrame, path: str, checkpoint: str, buckets: int = 6,
                            zone: str = DEFAULT_ZONE, trigger_seconds: int = 60,
-                           available_now: bool = False) -> StreamingQuery:
+                           available_now: bool = False,
+                           replay_horizon: str | None = None) -> StreamingQuery:
     """Append every envelope with data to the day-partitioned table, bucketed on (factory_num, start_window).
 
     Each micro-batch is written once under its own batch folder name, so a
-    replayed batch overwrites its own files instead of appending twice.
+    repeated batch overwrites its own files instead of appending twice, and a
+    message replayed in a later batch is left out.
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
@@ -229,7 +233,7 @@ def ods_pump_append_stream(messages: DataFrame, path: str, checkpoint: str, buck
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch", "dt").parquet(path))
 
-    w = messages.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
+    w = each_message_once(messages, replay_horizon).writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     return _trigger(w, trigger_seconds, available_now).start()
 
 
@@ -432,12 +436,13 @@ def series_export_stream(messages: DataFrame, url: str, checkpoint: str, propert
 def flat_frames_append_stream(frames: DataFrame, path: str, checkpoint: str, buckets: int = 1,
                               delay: str = "1 second", zone: str = DEFAULT_ZONE,
                               trigger_seconds: int = 60, available_now: bool = False) -> StreamingQuery:
-    """Append every flat frame to the day-partitioned table, bucketed on the pump number.
+    """Append every flat frame once to the day-partitioned table, bucketed on the pump number.
 
     The stream declares a watermark ``delay`` behind the greatest frame time;
     nothing is dropped for being late, since the append has no window.
     """
-    rows = frames.select(*payload_from_frame(), F.col("ts"), local_day("ts", zone).alias("dt"),
+    once = each_message_once(frames)
+    rows = once.select(*payload_from_frame(), F.col("ts"), local_day("ts", zone).alias("dt"),
                          F.timestamp_millis("ts").alias("event_time")).withWatermark("event_time", delay)
 
     def run(batch: DataFrame, batch_id: int) -> None:
@@ -453,7 +458,7 @@ def flat_frames_append_stream(frames: DataFrame, path: str, checkpoint: str, buc
 def quarantine_stream(messages: DataFrame, path: str, checkpoint: str, trigger_seconds: int = 60,
                       available_now: bool = False) -> StreamingQuery:
     """Write messages the landing jobs cannot use, with their first reason, partitioned by reason."""
-    p = parse_envelopes(messages).withColumn("reason", quarantine_reason())
+    p = parse_envelopes(each_message_once(messages)).withColumn("reason", quarantine_reason())
     rejected = p.filter(F.col("reason").isNotNull()).select("partition_id", "msg_offset", "broker_ts",
                                                            "reason", "value")
 

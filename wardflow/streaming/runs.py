@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from wardflow.operators.runs import DEFAULT_GAP_MS
+from wardflow.sources.topics import each_message_once
 
 STATE_SCHEMA = T.StructType([T.StructField("last_ts", T.LongType()),
                              T.StructField("run_start", T.LongType())])
@@ -23,8 +24,12 @@ STATE_SCHEMA = T.StructType([T.StructField("last_ts", T.LongType()),
 
 def stamp_runs_stream(rows: DataFrame, key: str = "factory_num", ts: str = "ts",
                       order: tuple[str, ...] = ("broker_ts", "partition_id", "msg_offset"),
-                      gap_ms: int = DEFAULT_GAP_MS, name: str = "run_start") -> DataFrame:
-    """Add ``name`` to every row of a stream, keeping each device's run state between batches."""
+                      gap_ms: int = DEFAULT_GAP_MS, name: str = "run_start",
+                      replay_horizon: str | None = None) -> DataFrame:
+    """Add ``name`` to every row of a stream, keeping each device's run state between batches.
+
+    A replayed message is left out, since it would look like a late arrival and start a false run.
+    """
     out_schema = T.StructType(rows.schema.fields + [T.StructField(name, T.LongType())])
     cols = [f.name for f in out_schema.fields]
     order = list(order)
@@ -43,5 +48,5 @@ def stamp_runs_stream(rows: DataFrame, key: str = "factory_num", ts: str = "ts",
         pdf[name] = stamps
         yield pdf[cols]
 
-    return rows.groupBy(key).applyInPandasWithState(
+    return each_message_once(rows, replay_horizon).groupBy(key).applyInPandasWithState(
         step, out_schema, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
