@@ -26,7 +26,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Leaves each repeated passage in its first document only; a document that consists of them goes."""
+    """Leaves each repeated passage only where it stands first; a document that consists of them goes."""
     found = repeats.remove_repeats(docs).where("size(removed_passages) = 0 or text rlike '\\\\S'")
     row = F.col("row").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("long"))
     return found.select(row.alias("row")).select("row.*")

@@ -1,4 +1,4 @@
-"""Removal of repeated passages: long ones leave all but their first document, other text stays."""
+"""Removal of repeated passages: long ones leave all but their first place, other text stays."""
 
 import random
 
@@ -45,3 +45,14 @@ def test_passages_stay_in_their_first_document(spark):
         else:
             assert r.new == r.text and not r.removed_passages
     assert remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_passages_repeated_inside_a_document_stay_once(spark):
+    rng = random.Random(3)
+    passage, *own = [words(rng, n) for n in (60, 40, 40, 40)]
+    rows = [(1, f"{own[0]} {passage} {own[1]} {passage} {own[2]} {passage}"), (2, words(rng, 200)), (2, words(rng, 50) + " " + passage)]
+    found = {(r.row.doc_id, r.row.text): r for r in remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    once = found[rows[0]]
+    assert once.text.startswith(f"{own[0]} {passage} {own[1]}") and own[2] in once.text
+    assert len(once.removed_passages) == 2 and len(once.text.split()) < 180 + 2 * 26
+    assert found[rows[1]].text == rows[1][1] and len(found[rows[2]].text.split()) < 50 + 26

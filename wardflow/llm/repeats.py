@@ -1,9 +1,10 @@
-"""Removal of passages that repeat across documents, found by content-defined chunks.
+"""Removal of passages that repeat across documents or inside one, found by content-defined chunks.
 
 A rolling gear hash over the bytes of a text marks chunk borders: a text is cut after the words
 whose hash is the smallest among their neighbours. Borders depend only on nearby text, so a passage
 is cut alike wherever it stands, and an insertion shifts no chunk but those it touches. Chunks are
-matched by digest; a run of chunks that also stand in an earlier document is a repeated passage.
+matched by digest; a run of chunks that also stand earlier, in the same document or another, is a
+repeated passage.
 """
 
 from __future__ import annotations
@@ -86,20 +87,21 @@ def _passages(found: pa.Array, least_words: int) -> pa.Array:
 
 
 def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """Passages of a document that stand in another document with a smaller id.
+    """Passages that also stand earlier: in a document with a smaller id, or further up in the same one.
 
     ``docs`` has ``doc_id, text``. Returns one row per document that has any: ``doc_id, version,
     passages`` (array of ``start, end`` in UTF-8 bytes). A run of repeated chunks counts from
-    ``least_words`` words. The document with the smallest id keeps its copy, so every passage stays
-    somewhere; rows without an id count as one last document, and rows that share an id as one.
-    Repeats inside one document are no matter of this operator.
+    ``least_words`` words. The first copy of every chunk stays. Rows without an id come last; rows that
+    share an id but not a text are ordered by ``version``, and rows that share both count as one.
+    One to three words over and over have no border between them and count as one chunk.
     """
     chunks = F.arrow_udf(_chunk_lists, "array<struct<digest:long,start:int,end:int,words:int>>")
     owner = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("owner")
     rows = docs.select("doc_id", owner, text_version(F.col("text")).alias("version"), F.explode(chunks("text")).alias("chunk"))
     rows = rows.select("doc_id", "owner", "version", "chunk.*")
-    first = rows.groupBy("digest").agg(F.min("owner").alias("first"), F.max("owner").alias("final")).where("first < final")
-    again = rows.join(first.select("digest", "first"), "digest").where("owner > first")
+    place = F.struct("owner", "version", "start")
+    first = rows.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("final")).where("first < final")
+    again = rows.join(first.select("digest", "first"), "digest").where(place > F.col("first"))
     runs = again.groupBy("doc_id", "version").agg(F.array_sort(F.collect_set(F.struct("start", "end", "words"))).alias("chunks"))
     joined = F.arrow_udf(lambda found: _passages(found, least_words), "array<struct<start:int,end:int>>")
     return runs.select("doc_id", "version", joined("chunks").alias("passages"))
@@ -117,7 +119,7 @@ def without(text: str | None, passages: list | None) -> str | None:
 
 
 def remove_repeats(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """Each row of ``docs`` with every repeated passage left only in its first document.
+    """Each row of ``docs`` with every repeated passage left only where it stands first.
 
     Returns ``row`` (the columns of ``docs`` as they were), the new ``text``, and the
     ``removed_passages`` (array of ``start, end`` in UTF-8 bytes of the old text; empty where nothing
