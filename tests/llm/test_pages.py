@@ -23,6 +23,22 @@ def test_pages_without_article_element():
     assert main_text("<p>Only this</p>") == "Only this"
 
 
+def test_names_that_only_hold_a_side_word():
+    page = f'''<div class="layout has-sidebar"><div><p>{LONG}</p><h2 id="related-work">Work</h2><h2 id="comments">Views</h2>
+<section id="share-prices"><p>{LONG}</p></section><div class="overflow-hidden">{LONG}</div>%s</div></div>'''
+    aside = f'<div class="comment-list">{LONG}</div><div id="right-sidebar">{LONG}</div><div class="big adSlot">{LONG}</div>'
+    assert main_text(page % aside) == f"{LONG} Work Views {LONG} {LONG}"
+    assert main_text(f"<article>{page % aside}</article>") == f"{LONG} Work Views {LONG} {LONG}"
+
+
+def test_articles_inside_side_names():
+    teaser = f"<article>Teaser. {LONG}</article>"
+    assert main_text(f'<p>Home</p><div class="sidebar"><main>{LONG}<div class="ad">{LONG}</div></main></div>') == LONG
+    for name in ("sidebar", "comments", "related-posts"):
+        assert main_text(f'<article>{LONG}</article><div class="{name}">{teaser}</div>') == LONG
+        assert main_text(f'<div>{LONG * 3}</div><div class="{name}">{teaser}</div>') == LONG * 3
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (1, ""), (None, "<p"), (2, "plain"), (3, "<article>" + "word " * 100_000 + "</article>"), (4, "<p a='x>y</p>")]
     pages = spark.createDataFrame(rows, "page_id long, html string").selectExpr("*", "'u' as url", "1 as text")

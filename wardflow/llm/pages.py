@@ -28,13 +28,24 @@ el los y del las con por para su lo como más pero sus al este ya entre cuando m
 RAW_ELEMENTS = frozenset("script style noscript template textarea select svg math iframe object canvas audio video title".split())
 #: Elements that hold no part of an article.
 SIDE_ELEMENTS = frozenset("nav footer aside form button dialog menu head".split())
-#: Words in a class, id or role that mark parts beside the article.
+#: Names (class, id or role) that mark parts beside the article, alone or with ``PLAIN_WORDS``: "comment-list"
+#: is such a name; "has-sidebar" and "share-prices" are not.
 SIDE_WORDS = frozenset("""
 ad ads advert adverts advertisement advertising banner sponsor sponsored promo promotion sidebar sidebars nav navbar navigation
 menu menus breadcrumb breadcrumbs footer cookie cookies consent gdpr notice notices alert popup modal overlay newsletter subscribe
 comment comments disqus replies respond share sharing social related recommended login signup search pagination pager widget
 complementary contentinfo masthead toolbar copyright disclaimer hidden
 """.split())
+#: Those whose parts hold articles of their own, as each comment or each linked story may be one.
+OTHER_ARTICLES = frozenset("""
+ad ads advert adverts advertisement advertising sponsor sponsored promo promotion comment comments disqus replies respond related recommended
+""".split())
+#: Words in a name that only say what shape or place an element has.
+PLAIN_WORDS = frozenset("""
+area article articles bar block bottom box btn button buttons col column container div footer form global google gpt group header icon icons
+inner item items left link links list main mobile news outer page panel post posts primary right row secondary section site slot sticky
+stories story thread tools top unit user visually wrap wrapper x
+""".split())
 INLINE_ELEMENTS = frozenset("""
 a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr
 """.split())
@@ -42,6 +53,7 @@ VOID_ELEMENTS = frozenset("area base br col embed hr img input link meta param s
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>|<[!?][^>]*>""", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
+_HEADING = re.compile("h[1-6]")
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN = re.compile(r"""\shidden(?=[\s=/]|$)|display\s*:\s*none""", re.I)
 _LETTERS = re.compile(r"[^\W\d_]+")
@@ -49,14 +61,20 @@ _LETTERS = re.compile(r"[^\W\d_]+")
 LONG_BLOCK = 70
 LEAST_STOP_WORDS = 0.15
 MOST_LINKED = 0.5
+#: How an element stands to the article: part of it, beside it by its name unless it holds the article, or beside it.
+TEXT, NAMED_SIDE, SIDE = range(3)
 
 
 @dataclass
 class Block:
-    """Text between two block borders, where it stands, and how much of it is linked."""
+    """Text between two block borders, where it stands, and how much of it is linked.
+
+    ``wrapped`` is text of an article inside an element whose name marks it as beside the article.
+    """
 
     side: bool
     main: bool
+    wrapped: bool = False
     parts: list[str] = field(default_factory=list)
     linked: int = 0
 
@@ -68,13 +86,13 @@ class Block:
 def page_blocks(page: str) -> list[Block]:
     """The text blocks of a page in order, without empty ones."""
     blocks: list[Block] = []
-    open_: list[tuple[str, bool, bool]] = [("", False, False)]  # element, beside the article, inside it
+    open_: list[tuple[str, int, bool, bool]] = [("", TEXT, False, False)]  # element, beside the article, inside it, wrapped
     links, at, block = 0, 0, Block(False, False)
 
-    def border(side: bool = False) -> Block:
+    def border(side: int = TEXT) -> Block:
         if block.parts and block.text:
             blocks.append(block)
-        return Block(open_[-1][1] or side, open_[-1][2])
+        return Block(bool(open_[-1][1] or side), *open_[-1][2:])
 
     def add(text: str) -> None:
         block.parts.append(text)
@@ -96,13 +114,17 @@ def page_blocks(page: str) -> list[Block]:
         elif name == "br":
             add(" ")
         elif name and name not in INLINE_ELEMENTS:
-            side = not closing and _is_side(name, attributes, open_[-1][2])
+            side = TEXT if closing else _side(name, attributes, open_[-1][2])
             if closing:
                 depth = next((i for i in range(len(open_) - 1, 0, -1) if open_[i][0] == name), 0)
                 if depth:
                     del open_[depth:]
             elif name not in VOID_ELEMENTS and name not in ("p", "li", "html", "body"):
-                open_.append((name, open_[-1][1] or side, open_[-1][2] or name in ("article", "main")))
+                _, around, main, wrapped = open_[-1]
+                if name in ("article", "main"):
+                    main, wrapped = True, wrapped or around == NAMED_SIDE
+                    around = TEXT if around == NAMED_SIDE else around
+                open_.append((name, max(around, side), main, wrapped))
             links = 0 if closing else links
             block = border(side)
     add(page[at:])
@@ -110,11 +132,18 @@ def page_blocks(page: str) -> list[Block]:
     return blocks
 
 
-def _is_side(name: str, attributes: str, inside: bool) -> bool:
+def _side(name: str, attributes: str, inside: bool) -> int:
     if name in SIDE_ELEMENTS or name == "header" and not inside or _HIDDEN.search(attributes):
-        return True
-    words = (w.lower() for value in _NAMES.findall(attributes) for w in _NAME_WORDS.findall(value))
-    return name not in ("article", "main", "body") and any(w in SIDE_WORDS for w in words)
+        return SIDE
+    if name in ("article", "main", "body") or _HEADING.fullmatch(name):
+        return TEXT
+    found = TEXT
+    for value in _NAMES.findall(attributes):
+        for one in value.strip("\"'").split():
+            words = {w.lower() for w in _NAME_WORDS.findall(one)}
+            if words & SIDE_WORDS and words <= SIDE_WORDS | PLAIN_WORDS:
+                found = max(found, SIDE if words & OTHER_ARTICLES else NAMED_SIDE)
+    return found
 
 
 def judge(block: Block, declared: bool) -> bool | None:
@@ -133,6 +162,15 @@ def judge(block: Block, declared: bool) -> bool | None:
     return None if declared else False
 
 
+def _without_lesser(blocks: list[Block]) -> list[Block]:
+    """Leaves out wrapped articles, or all else if they hold the page's running text and no other article does."""
+    wrapped, free = [b for b in blocks if b.wrapped], [b for b in blocks if not b.wrapped]
+    if not wrapped or any(b.main for b in free):
+        return free
+    running = [sum(len(b.text) for b in part if judge(b, True)) for part in (wrapped, free)]
+    return wrapped if running[0] >= running[1] else free
+
+
 def main_text(page: str | None) -> str:
     """The article text of a page: its blocks joined by one space; empty for null or if there is none.
 
@@ -140,7 +178,7 @@ def main_text(page: str | None) -> str:
     ``main`` element with text, only blocks inside count, and a list of links there says nothing about its
     neighbours. Blocks that no decided neighbour helps are kept.
     """
-    blocks = [b for b in page_blocks(page or "") if not b.side]
+    blocks = _without_lesser([b for b in page_blocks(page or "") if not b.side])
     declared = any(b.main for b in blocks)
     blocks = [b for b in blocks if b.main or not declared]
     labels = [judge(b, declared) for b in blocks]
