@@ -56,3 +56,23 @@ def test_passages_repeated_inside_a_document_stay_once(spark):
     assert once.text.startswith(f"{own[0]} {passage} {own[1]}") and own[2] in once.text
     assert len(once.removed_passages) == 2 and len(once.text.split()) < 180 + 2 * 26
     assert found[rows[1]].text == rows[1][1] and len(found[rows[2]].text.split()) < 50 + 26
+
+
+def test_common_phrases_of_several_documents_are_no_passage(spark):
+    rng = random.Random(4)
+    starts = [words(rng, 7) for _ in range(40)]
+
+    def phrases(last):
+        return [f"{s} {last}" for s in starts]
+
+    def cut_after_each(last):
+        text = " ".join(phrases(last))
+        return {len(" ".join(phrases(last)[: i + 1])) for i in range(40)} <= set(chunk_ends(text.encode())[0].tolist())
+
+    last = next(w for w in ("".join(rng.choice("abcdefghijklmnop") for _ in range(20)) for _ in range(20_000)) if cut_after_each(w))
+    common, own = phrases(last)[:10], phrases(last)[10:]
+    rows = [(i, " ".join([own[3 * i], own[3 * i + 1], common[i], own[3 * i + 2]])) for i in range(10)]
+    rows += [(10, " ".join(common)), (11, "é中 " * 30_000), (12, "é中 " * 30_000)]
+    found = {r.row.doc_id: r for r in remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(found[i].text == text and not found[i].removed_passages for i, text in rows[:12])
+    assert not found[12].text.strip()

@@ -48,7 +48,7 @@ def similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document without the passages that an earlier document has, and what was removed."""
+    """Every document without the passages that stand earlier, there or in another document, and what was removed."""
     found = repeats.remove_repeats(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     return found.select("row.doc_id", "text", "removed_passages")
 

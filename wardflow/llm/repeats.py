@@ -2,9 +2,10 @@
 
 A rolling gear hash over the bytes of a text marks chunk borders: a text is cut after the words
 whose hash is the smallest among their neighbours. Borders depend only on nearby text, so a passage
-is cut alike wherever it stands, and an insertion shifts no chunk but those it touches. Chunks are
-matched by digest; a run of chunks that also stand earlier, in the same document or another, is a
-repeated passage.
+is cut alike wherever it stands, and an insertion shifts no chunk but those it touches. Pairs of
+neighbouring chunks are matched by digest; a run of pairs that also stand earlier, in the same
+document or another, is a repeated passage. Single chunks are not enough: common phrases of several
+documents could line up to a passage that stands nowhere else.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ LEAST_WORDS = 24
 #: A border has the smallest hash among this many words on either side.
 REACH = 3
 _WINDOW_DOUBLINGS = 4  # the rolling hash covers 2 ** 4 bytes
+_PAIRING = np.uint64(0x9E3779B97F4A7C15)  # makes the digest of a pair depend on its order
 _SPACES = np.isin(np.arange(256), list(b" \t\n\r\x0b\x0c"))
 
 
@@ -57,31 +59,37 @@ def chunk_ends(data: bytes, reach: int = REACH) -> tuple[np.ndarray, np.ndarray]
     return ends, np.diff(words, prepend=-1)
 
 
-def _chunk_lists(texts: pa.Array) -> pa.Array:
-    """Chunks of each text: ``digest`` of the chunk's bytes, ``start`` and ``end`` in UTF-8 bytes, and ``words``."""
-    offsets, digests, parts = [0], [], []
+def _pair_lists(texts: pa.Array, least_words: int) -> pa.Array:
+    """Pairs of neighbouring chunks of each text, and by itself each chunk with at least ``least_words`` words.
+
+    ``digest`` is that of the chunks' bytes, ``start`` and ``end`` are in UTF-8 bytes, ``words`` and ``more``
+    count the words of the first and the second chunk.
+    """
+    offsets, digests, parts = [0], [np.empty(0, np.uint64)], [np.empty((4, 0), np.int64)]
     for text in texts:
         data = (text.as_py() or "").encode("utf-8", "replace")
         ends, words = chunk_ends(data)
         starts = np.concatenate([[0], ends[:-1]]).astype(np.int64)[: len(ends)]
-        digests += [xxhash.xxh3_64_intdigest(data[i:j].strip()) for i, j in zip(starts.tolist(), ends.tolist())]
-        parts.append(np.stack([starts, ends, words]))
-        offsets.append(len(digests))
-    start, end, words = (pa.array(x, pa.int32()) for x in np.concatenate([np.empty((3, 0), np.int64), *parts], axis=1))
-    values = [pa.array(np.array(digests, dtype=np.uint64).view(np.int64)), start, end, words]
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.StructArray.from_arrays(values, ["digest", "start", "end", "words"]))
+        one = np.array([xxhash.xxh3_64_intdigest(data[i:j].strip()) for i, j in zip(starts.tolist(), ends.tolist())], dtype=np.uint64)
+        long_ = words >= least_words
+        digests += [one[:-1] * _PAIRING + one[1:], one[long_]]
+        parts.append(np.stack([starts[:-1], ends[1:], words[:-1], words[1:]]))
+        parts.append(np.stack([starts[long_], ends[long_], words[long_], np.zeros(long_.sum(), np.int64)]))
+        offsets.append(offsets[-1] + len(digests[-2]) + len(digests[-1]))
+    values = [pa.array(np.concatenate(digests).view(np.int64)), *(pa.array(x, pa.int32()) for x in np.concatenate(parts, axis=1))]
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.StructArray.from_arrays(values, ["digest", "start", "end", "words", "more"]))
 
 
 def _passages(found: pa.Array, least_words: int) -> pa.Array:
-    """Runs of adjacent chunks with at least ``least_words`` words."""
+    """Runs of pairs that share a chunk, with at least ``least_words`` words."""
     out = []
-    for chunks in found.to_pylist():
+    for pairs in found.to_pylist():
         runs: list[dict] = []
-        for c in chunks:
-            if runs and runs[-1]["end"] == c["start"]:
-                runs[-1] |= {"end": c["end"], "words": runs[-1]["words"] + c["words"]}
+        for p in pairs:
+            if runs and p["start"] < runs[-1]["end"]:
+                runs[-1] = {"start": runs[-1]["start"], "end": max(p["end"], runs[-1]["end"]), "words": runs[-1]["words"] + p["more"]}
             else:
-                runs.append(dict(c))
+                runs.append({"start": p["start"], "end": p["end"], "words": p["words"] + p["more"]})
         out.append([{"start": r["start"], "end": r["end"]} for r in runs if r["words"] >= least_words])
     return pa.array(out, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))
 
@@ -90,21 +98,20 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
     """Passages that also stand earlier: in a document with a smaller id, or further up in the same one.
 
     ``docs`` has ``doc_id, text``. Returns one row per document that has any: ``doc_id, version,
-    passages`` (array of ``start, end`` in UTF-8 bytes). A run of repeated chunks counts from
+    passages`` (array of ``start, end`` in UTF-8 bytes). A run of repeated pairs counts from
     ``least_words`` words. The first copy of every chunk stays. Rows without an id come last; rows that
     share an id but not a text are ordered by ``version``, and rows that share both count as one.
     One to three words over and over have no border between them and count as one chunk.
     """
-    chunks = F.arrow_udf(_chunk_lists, "array<struct<digest:long,start:int,end:int,words:int>>")
-    owner = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("owner")
-    rows = docs.select("doc_id", owner, text_version(F.col("text")).alias("version"), F.explode(chunks("text")).alias("chunk"))
-    rows = rows.select("doc_id", "owner", "version", "chunk.*")
-    place = F.struct("owner", "version", "start")
+    pairs = F.arrow_udf(lambda texts: _pair_lists(texts, least_words), "array<struct<digest:long,start:int,end:int,words:int,more:int>>")
+    rows = docs.select("doc_id", text_version(F.col("text")).alias("version"), F.explode(pairs("text")).alias("pair"))
+    rows = rows.select("doc_id", "version", "pair.*")
+    place = F.struct(F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("owner"), "version", "start")
     first = rows.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("final")).where("first < final")
     again = rows.join(first.select("digest", "first"), "digest").where(place > F.col("first"))
-    runs = again.groupBy("doc_id", "version").agg(F.array_sort(F.collect_set(F.struct("start", "end", "words"))).alias("chunks"))
+    runs = again.groupBy("doc_id", "version").agg(F.array_sort(F.collect_set(F.struct("start", "end", "words", "more"))).alias("pairs"))
     joined = F.arrow_udf(lambda found: _passages(found, least_words), "array<struct<start:int,end:int>>")
-    return runs.select("doc_id", "version", joined("chunks").alias("passages"))
+    return runs.select("doc_id", "version", joined("pairs").alias("passages"))
 
 
 def without(text: str | None, passages: list | None) -> str | None:
