@@ -1,10 +1,10 @@
-"""Approximate nearest neighbours by multi-index hashing.
+"""Approximate nearest neighbours by binary codes and their substrings.
 
 Vectors become binary codes: the signs after several learned rotations. A code is split into
-substrings of eight bits, and each substring has a table of its own. If two codes differ in at most
-r bits, the pigeonhole principle gives a substring in which they differ in no more than its share
-of r, so probing all values that near in every table retrieves every code within the radius. The
-vectors found are then ranked by their cosine.
+substrings of eight bits. If two codes differ in at most r bits, the pigeonhole principle gives a
+substring in which they differ in no more than its share of r, so the codes that near in any
+substring include every code within the radius. They are found by a scan that looks up each
+substring's distance; no index is kept. The vectors found are then ranked by their cosine.
 """
 
 from __future__ import annotations
@@ -74,7 +74,7 @@ def learn_codes(vectors: np.ndarray, neighbours: int, bits: int = 256, found: fl
 
 
 def within_radius(queries: np.ndarray, codes: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
-    """All (query, row) pairs whose codes differ in at most ``radius`` bits, by probing every substring's table."""
+    """All (query, row) pairs whose codes differ in at most ``radius`` bits, by a scan of every substring."""
     tables = codes.shape[1]
     share, over = divmod(radius, tables)
     met = np.zeros((len(queries), len(codes)), dtype=bool)
