@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.llm import neighbours, packing, pages, phrases, quality, repeats, sharding, simhash, tokens, warc
+from wardflow.llm import fertility, neighbours, packing, pages, phrases, quality, repeats, sharding, simhash, tokens, warc
 from wardflow.llm.common import read_table
 from wardflow.session import new_work_dir
 
@@ -79,3 +79,8 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact token counts of the corpus for every context limit."""
     return tokens.context_totals(tokens.length_histogram(read_table(spark, tables_dir, "documents"), tokens.vocabulary_path()))
+
+
+def fertility_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of every document and whether the rules on tokeniser fertility keep it."""
+    return fertility.judge_fertility(read_table(spark, tables_dir, "documents")).drop("fertility")
