@@ -7,24 +7,46 @@ them, writing every stage to the shared folder, so a lost executor never costs m
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.llm import packing, phrases, quality, repeats, simhash, tokens
 from wardflow.llm.common import read_table, stored
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+#: Texts are long rows, and executors hold several batches at once.
+MOST_BATCH_ROWS = 1000
+
+
+def _in_small_batches(stage: Stage) -> Stage:
+    """``stage`` with Python workers getting at most ``MOST_BATCH_ROWS`` rows at a time, for the rest of the session."""
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+        rows = int(spark.conf.get(_BATCH_ROWS))
+        if not 0 < rows <= MOST_BATCH_ROWS:
+            spark.conf.set(_BATCH_ROWS, MOST_BATCH_ROWS)
+        return stage(spark, docs, tables_dir)
+    return run_stage
+
 
+@_in_small_batches
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops the documents that the quality classifier rejects."""
     model = quality.fit_quality(docs, read_table(spark, tables_dir, "labels"))
     return docs.where(model.score(F.col("text")) >= quality.KEEP_FROM)
 
 
+@_in_small_batches
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps one document of each class of near copies."""
     return simhash.keep_one_per_class(docs)
 
 
+@_in_small_batches
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Leaves each repeated passage only where it stands first; a document that consists of them goes."""
     found = repeats.remove_repeats(docs).where("size(removed_passages) = 0 or text rlike '\\\\S'")
@@ -32,11 +54,13 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str
     return found.select(row.alias("row")).select("row.*")
 
 
+@_in_small_batches
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops the documents that hold ten words in a row of a benchmark item, or a whole shorter item."""
     return phrases.clean_documents(docs, read_table(spark, tables_dir, "benchmark"))
 
 
+@_in_small_batches
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of the documents in sequences of 1,024 tokens, one row per piece."""
     return packing.pack_documents(docs, tokens.vocabulary_path())
