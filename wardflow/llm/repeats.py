@@ -65,7 +65,7 @@ def _pair_lists(texts: pa.Array, least_words: int) -> pa.Array:
     ``digest`` is that of the chunks' bytes, ``start`` and ``end`` are in UTF-8 bytes, ``words`` and ``more``
     count the words of the first and the second chunk.
     """
-    offsets, digests, parts = [0], [np.empty(0, np.uint64)], [np.empty((4, 0), np.int64)]
+    offsets, digests, parts = [0], [np.empty(0, np.uint64)], [np.empty((4, 0), np.int32)]
     for text in texts:
         data = (text.as_py() or "").encode("utf-8", "replace")
         ends, words = chunk_ends(data)
@@ -73,8 +73,8 @@ def _pair_lists(texts: pa.Array, least_words: int) -> pa.Array:
         one = np.array([xxhash.xxh3_64_intdigest(data[i:j].strip()) for i, j in zip(starts.tolist(), ends.tolist())], dtype=np.uint64)
         long_ = words >= least_words
         digests += [one[:-1] * _PAIRING + one[1:], one[long_]]
-        parts.append(np.stack([starts[:-1], ends[1:], words[:-1], words[1:]]))
-        parts.append(np.stack([starts[long_], ends[long_], words[long_], np.zeros(long_.sum(), np.int64)]))
+        parts.append(np.stack([starts[:-1], ends[1:], words[:-1], words[1:]]).astype(np.int32))
+        parts.append(np.stack([starts[long_], ends[long_], words[long_], np.zeros_like(words[long_])]).astype(np.int32))
         offsets.append(offsets[-1] + len(digests[-2]) + len(digests[-1]))
     values = [pa.array(np.concatenate(digests).view(np.int64)), *(pa.array(x, pa.int32()) for x in np.concatenate(parts, axis=1))]
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.StructArray.from_arrays(values, ["digest", "start", "end", "words", "more"]))
