@@ -164,18 +164,22 @@ def test_deletes_are_an_error_unless_ignored(spark, sf001):
 
 
 @pytest.mark.parametrize("value, reason, speed", [
-    ('{"data":{"factoryNum":"a","speed":12.50},"ts":1}', None, "12.50"),
-    ('{"data":{"factoryNum":"a","speed":1e3},"ts":1}', None, "1e3"),
-    ('{"data":{"factoryNum":"a","speed":"7 1.50"},"ts":1}', None, "7 1.50"),
-    ('{"data":{"factoryNum":"a"},"ts":1} trailing', "not_object", None),
-    ('{"data":{"factoryNum":"a"},"ts":1}{"ts":1}', "not_object", None),
-    ('{"data":{"factoryNum":"a"},"ts":1}}', "not_object", None),
-    ("{'data':{'factoryNum':'a'},'ts':1}", "not_object", None),
-    ('{"data":{"factoryNum":"a","speed":012},"ts":1}', "not_object", None),
-    ('{"data":"{\\"factoryNum\\":\\"a\\"}","ts":1}', "no_data", None),
+    ('{"data":{"factoryNum":"a","speed":12.50},"ts":86400000}', None, "12.50"),
+    ('{"data":{"factoryNum":"a","speed":1e3},"ts":86400000}', None, "1e3"),
+    ('{"data":{"factoryNum":"a","speed":"7 1.50"},"ts":86400000}', None, "7 1.50"),
+    ('{"data":{"factoryNum":"a"},"ts":86400000} trailing', "not_object", None),
+    ('{"data":{"factoryNum":"a"},"ts":1}{"ts":86400000}', "not_object", None),
+    ('{"data":{"factoryNum":"a"},"ts":86400000}}', "not_object", None),
+    ("{'data':{'factoryNum':'a'},'ts':86400000}", "not_object", None),
+    ('{"data":{"factoryNum":"a","speed":012},"ts":86400000}', "not_object", None),
+    ('{"data":"{\\"factoryNum\\":\\"a\\"}","ts":86400000}', "no_data", None),
 ])
 def test_envelope_text_is_read_strictly(spark, value, reason, speed):
     # Made-up messages, some damaged on purpose.
     parsed = parse_envelopes(spark.createDataFrame([(value,)], "value string"))
     row = parsed.select(quarantine_reason().alias("reason"), F.col("data")["speed"].alias("speed")).first()
     assert (row.reason, row.speed) == (reason, speed)
+    # The archive files a message that is no JSON object under time 0, local hour 8 of the first day.
+    archived = landing.archive_lines(parsed.select("value")).first()
+    day = "19700101" if reason == "not_object" else "19700102"
+    assert (archived.day, archived.hour, archived.line) == (day, "08", value)

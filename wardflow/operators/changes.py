@@ -38,6 +38,16 @@ def explode_changes(df: DataFrame, before: str, after: str, lead: list[str],
                       *[F.col(f"_c.row.{c}").alias(c) for c in columns])
 
 
+def changes_between(before: DataFrame, after: DataFrame, key: list[str], columns: list[str]) -> DataFrame:
+    """Tagged change rows that lead from one state to another; both have one row per key, keys may be null."""
+    row, none = F.struct(*columns), F.lit(None).cast(after.select(F.struct(*columns)).schema[0].dataType)
+    old = before.select(*[F.col(c).alias(f"_k{i}") for i, c in enumerate(key)], row.alias("_b"), none.alias("_a"))
+    new = after.select(*[F.col(c).alias(f"_k{i}") for i, c in enumerate(key)], none.alias("_b"), row.alias("_a"))
+    pairs = old.unionByName(new).groupBy(*[f"_k{i}" for i in range(len(key))]).agg(
+        *[F.first(c, ignorenulls=True).alias(c) for c in ("_b", "_a")])
+    return explode_changes(pairs, "_b", "_a", [], columns)
+
+
 def fold_per_group(rows: DataFrame, key: list[str], columns: list[str], order: Column,
                    group_col: str, fold: str = "latest") -> DataFrame:
     """State of each key after each group that touched it (``_after``) and before it (``_before``)."""

@@ -126,6 +126,53 @@ def merge_aggregate(changes: DataFrame, key: Iterable[str], order: Column, colum
     return changes.groupBy(*key).agg(*aggs).select(*columns)
 
 
+def _plus(a: Column, b: Column) -> Column:
+    """Sum in which a null counts as nothing, unless both are null."""
+    return F.coalesce(a + b, a, b)
+
+
+def merge_aggregate_carry(rows: DataFrame, key: Iterable[str], order: Column, columns: Iterable[str],
+                          functions: Mapping[str, str], types: Mapping[str, str]) -> DataFrame:
+    """Aggregating merge whose result can be folded with the rows of later commits, and of the same one again.
+
+    New rows carry ``commit_id``.  For every summed or counted column ``c`` the result keeps the total
+    before the last commit that touched the key (``_b_<c>``) and that commit's own share (``_s_<c>``), so
+    a repeated commit replaces its share instead of adding it twice.  ``_last`` is that commit; rows that
+    have it are a stored state, at most one for each key.  ``types`` gives each column's type.
+    """
+    key, stored = _names(key), "_last" in rows.columns
+    last = F.col("_last") if stored else F.lit(None).cast("bigint")
+    is_new = last.isNull()
+    aggs = [F.max(last).alias("_old"), F.max(F.when(is_new, F.col("commit_id"))).alias("_new")]
+    out: list[Column] = [F.coalesce("_new", "_old").alias("_last")]
+    again, untouched = F.col("_old") == F.col("_new"), F.col("_new").isNull()
+    for c in columns:
+        fn = functions.get(c)
+        if c in key:
+            out.append(F.col(c))
+        elif fn in ("sum", "count"):
+            before, share = ((F.col(f"_b_{c}"), F.col(f"_s_{c}")) if stored else
+                             [F.lit(None).cast("bigint" if fn == "count" else _sum_type(types[c]))] * 2)
+            aggs += [F.max(before).alias(f"_b_{c}"), F.max(share).alias(f"_s_{c}"),
+                     _AGGS[fn](F.when(is_new, F.col(c))).alias(f"_n_{c}")]
+            b, s, n = (F.col(f"_{x}_{c}") for x in "bsn")
+            total = F.when(untouched | again, b).otherwise(_plus(b, s))
+            now = F.when(untouched, s).otherwise(n)
+            out += [_plus(total, now).cast(types[c]).alias(c), total.alias(f"_b_{c}"), now.alias(f"_s_{c}")]
+        elif fn:
+            aggs.append(_AGGS[fn](F.col(c)).alias(c))
+            out.append(F.col(c))
+        else:
+            o = F.when(F.col(c).isNotNull(), F.coalesce(F.col(f"_o_{c}"), order) if stored else order)
+            aggs += [F.max_by(F.col(c), o).alias(c), F.max(o).alias(f"_o_{c}")]
+            out += [F.col(c), F.col(f"_o_{c}")]
+    return rows.groupBy(*key).agg(*aggs).select(*out)
+
+
+def _sum_type(column_type: str) -> str:
+    return "double" if column_type in ("float", "double") else "bigint"
+
+
 def running_count(rows: DataFrame, key: Iterable[str], name: str = "cnt") -> DataFrame:
     """Number of rows per key (the state of a running count table)."""
     return rows.groupBy(*_names(key)).agg(F.count(F.lit(1)).alias(name))

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from wardflow.functions.text import not_blank
-from wardflow.functions.time import DEFAULT_ZONE, local_day, processing_time, time_label
+from wardflow.functions.time import commit_of, DEFAULT_ZONE, local_day, processing_time, time_label
 from wardflow.operators.alarms import (ALARM_RECORD_FIELDS, decode_alarm_bits, FLAG_COLUMNS,
                                        unpivot_alarms)
 from wardflow.operators.enrich import (located_facts, lookup_join, ORDER_COLUMNS, PATIENT_COLUMNS,
@@ -24,11 +24,11 @@ from wardflow.operators.envelope import (EFFECTIVE_FIELDS, envelope_rows, filter
                                          quarantine_reason,
                                          flatten_envelope_windowed, normalize_effective,
                                          parse_envelopes, project_effective_detail)
-from wardflow.operators.merge import (latest_row, merge_ignore_delete, merge_latest_by_arrival,
-                                      merge_partial_update_carry)
+from wardflow.operators.merge import (latest_row, merge_aggregate_carry, merge_ignore_delete,
+                                      merge_latest_by_arrival, merge_partial_update_carry)
 from wardflow.operators.monitor import VITALS_COLUMNS, VITALS_KEY, vitals_rows
 from wardflow.operators.pump import (DETAIL_COLUMNS, FIELD_TYPES, PAYLOAD_COLUMNS,
-                                     payload_from_frame, STATE_COLUMNS)
+                                     payload_from_frame, PUMP_FIELDS, STATE_COLUMNS)
 from wardflow.plans.landing import archive_lines, ods_pump_rows
 from wardflow.sinks.outputs import change_events, sink_bucketed, sink_jdbc
 from wardflow.sources.topics import ARRIVAL_COLUMNS, arrival_order, each_message_once
@@ -65,12 +65,17 @@ def ods_pump_upsert_stream(messages: DataFrame, base_path: str, checkpoint: str,
                                checkpoint, trigger_seconds, available_now)
 
 
-def daily_state_writer(base_path: str, with_feed: bool = True) -> KeyedTableWriter:
-    """Daily pump state: key (dt, factory_num), greatest ts wins (ties to later arrival), with feed."""
+def daily_state_writer(base_path: str, feed: str = "commit", compact_every: int = 5,
+                       commit_seconds: int | None = None) -> KeyedTableWriter:
+    """Daily pump state: key (dt, factory_num), greatest ts wins (ties to later arrival), with a feed.
+
+    With ``commit_seconds``, changes belong to intervals of broker time, however the frames are batched.
+    """
     order = F.struct(F.col("ts").alias("_ts"), arrival_order().alias("_arr"))
     return KeyedTableWriter(base_path, ["dt", "factory_num"], STATE_COLUMNS,
                             lambda ch: latest_row(ch, ["dt", "factory_num"], order, STATE_COLUMNS + ARRIVAL),
-                            ["dt"], with_feed=with_feed)
+                            ["dt"], feed=feed, compact_every=compact_every, order=order,
+                            interval=commit_of("broker_ts", commit_seconds) if commit_seconds else None)
 
 
 def frame_state_rows(frames: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
@@ -80,13 +85,32 @@ def frame_state_rows(frames: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
 
 
 def daily_state_stream(frames: DataFrame, base_path: str, checkpoint: str, zone: str = DEFAULT_ZONE,
-                       trigger_seconds: int = 60, available_now: bool = False) -> StreamingQuery:
-    """Merge pump frames into the daily state per commit and append each commit's change feed."""
+                       trigger_seconds: int = 60, available_now: bool = False,
+                       writer: KeyedTableWriter | None = None) -> StreamingQuery:
+    """Merge pump frames into the daily state per commit; ``writer`` chooses the change feed."""
     return keyed_upsert_stream(frames, lambda b: frame_state_rows(b, zone),
-                               daily_state_writer(base_path), checkpoint, trigger_seconds,
+                               writer or daily_state_writer(base_path), checkpoint, trigger_seconds,
                                available_now)
 
 
+def daily_aggregate_writer(base_path: str, functions: dict[str, str] | None = None) -> KeyedTableWriter:
+    """Daily pump aggregates: each column with its own function, others their latest non-null value."""
+    functions = functions or {"speed": "max", "already_inject_value": "sum"}
+    types = {stored: kind for _, stored, kind in PUMP_FIELDS} | {"ts": "bigint", "dt": "string"}
+    order = F.struct(F.col("ts").alias("_ts"), arrival_order().alias("_arr"))
+    return KeyedTableWriter(
+        base_path, ["dt", "factory_num"], STATE_COLUMNS,
+        lambda ch: merge_aggregate_carry(ch, ["dt", "factory_num"], order, STATE_COLUMNS, functions, types), ["dt"])
+
+
+def daily_aggregate_stream(frames: DataFrame, base_path: str, checkpoint: str, zone: str = DEFAULT_ZONE,
+                           trigger_seconds: int = 60, available_now: bool = False,
+                           replay_horizon: str | None = None) -> StreamingQuery:
+    """Merge pump frames into the daily aggregates per commit; a frame that is read again counts once."""
+    return keyed_upsert_stream(each_message_once(frames, replay_horizon), lambda b: frame_state_rows(b, zone),
+                               daily_aggregate_writer(base_path), checkpoint, trigger_seconds, available_now)
+
+
 def follow_feed(spark, feed_path: str, checkpoint: str, sink_path: str, consumer: str | None = None,
                 available_now: bool = True, after_commit: int | None = None) -> StreamingQuery:
     """Deliver a stored change feed to ``sink_path`` as a stream, resuming from ``checkpoint``.
@@ -97,7 +121,7 @@ def follow_feed(spark, feed_path: str, checkpoint: str, sink_path: str, consumer
     begin from a state at a commit, a time or a compaction then follow only
     later changes.
     """
-    feed = spark.readStream.schema(spark.read.parquet(feed_path).schema).parquet(feed_path)
+    feed = spark.readStream.schema(spark.read.parquet(feed_path).schema).parquet(feed_path).drop("write")
     if after_commit is not None:
         feed = feed.filter(F.col("commit_id") > F.lit(after_commit))
     ck = f"{checkpoint.rstrip('/')}/{consumer}" if consumer else checkpoint
@@ -358,7 +382,7 @@ def vitals_writer(base_path: str) -> KeyedTableWriter:
             ch = merge_ignore_delete(ch, True)
         return merge_partial_update_carry(ch, VITALS_KEY, arrival_order(), VITALS_COLUMNS)
 
-    return KeyedTableWriter(base_path, VITALS_KEY, VITALS_COLUMNS, fold, ["dt"], with_feed=True)
+    return KeyedTableWriter(base_path, VITALS_KEY, VITALS_COLUMNS, fold, ["dt"], feed="commit")
 
 
 def vitals_stream(fragments: DataFrame, base_path: str, checkpoint: str, zone: str = DEFAULT_ZONE,
