@@ -1,5 +1,8 @@
 """Streaming forms of the warehouse jobs give the batch results; enrichment sees the dimension of its batch."""
 
+import glob
+import os
+
 from pyspark.sql import functions as F
 
 from compare import diff
@@ -198,11 +201,13 @@ def test_read_until_watermark_stream(spark, sf001, scratch):
     for c in firsts:
         commits.filter(F.col("c") == c).drop("c").coalesce(1).write.mode("append").parquet(f"{scratch}/frames")
     staged = spark.read.parquet(f"{scratch}/frames")
+    tables = f"{scratch}/tables"
+    staged.write.parquet(f"{tables}/pump_frames.parquet")
     bound = int(staged.agg(F.percentile_approx("ts", 0.3)).first()[0])
+    with open(max(glob.glob(f"{scratch}/frames/*.parquet"), key=os.path.getmtime), "wb") as last:
+        last.write(b"spoiled for this test: a stream that reads on fails here")
     src = spark.readStream.schema(frames.schema).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/frames")
     jobs.read_until_watermark_stream(src, bound, f"{scratch}/out", f"{scratch}/ck").awaitTermination()
     got = spark.read.parquet(f"{scratch}/out/rows").drop("batch")
-    tables = f"{scratch}/tables"
-    staged.write.parquet(f"{tables}/pump_frames.parquet")
     want = keyed.read_until_watermark(spark, tables, bound)
     assert not diff(got.select(*want.columns).collect(), want.collect())

@@ -3,9 +3,9 @@
 Orders name a bed by department code, room and bed; pump and monitor rows by
 department name, room and bed.  Both sides are reduced to the hashed
 ``location_id``.  The dimension holds one row per bed (the latest order), so
-its size is bounded by the number of beds.  It is counted before the join and
-broadcast only within a row bound; beyond it the join sort-merges, and
-adaptive execution splits the partitions of hot beds.
+its size is bounded by the number of beds.  Adaptive execution broadcasts it
+if its measured bytes allow it; otherwise the join sort-merges, and the
+partitions of hot beds are split.
 """
 
 from __future__ import annotations
@@ -101,6 +101,26 @@ def as_of_join(facts: DataFrame, orders: DataFrame, fact_order: list[str],
         *fact_cols, *[F.col("_fill")[c].alias(c) for c in PATIENT_COLUMNS])
 
 
+def latest_before(facts: DataFrame, events: DataFrame, key: str, tie: list[str], value: list[str],
+                  slot_ms: int = 60_000) -> DataFrame:
+    """``facts`` with ``_found``: columns ``value`` of the last event of their key at or before their ``ts``.
+
+    Both sides have ``key`` (a bed's location id) and ``ts``; of events at one time, the greatest by ``tie`` counts,
+    nulls lowest.  ``_found`` is null where there is none, and for facts with a null key.  As in ``as_of_join``,
+    both sides go through one ordered scan in buckets, so no pairs are formed and a busy bed is split.
+    """
+    row, order = F.struct(*facts.columns), F.struct(*tie)
+    kinds = events.select(order.alias("t"), F.struct(*value).alias("v")).schema
+    f = facts.select(row.alias("_fact"), F.coalesce(F.col(key), _no_location_key(facts.columns)).alias("_key"), "ts",
+                     F.lit(1).alias("_kind"), F.lit(None).cast(kinds["t"].dataType).alias("_tie"),
+                     F.lit(None).cast(kinds["v"].dataType).alias("_value"))
+    e = events.select(F.lit(None).cast(f.schema["_fact"].dataType).alias("_fact"), F.col(key).alias("_key"), "ts",
+                      F.lit(0).alias("_kind"), order.alias("_tie"), F.struct(*value).alias("_value"))
+    filled = fill_forward(f.unionByName(e), ["_key"], ["ts", "_kind", "_tie"], time_slot(F.col("ts"), slot_ms),
+                          F.col("_value"), "_found")
+    return filled.filter("_kind = 1").select("_fact.*", "_found")
+
+
 # Facts without a location scan under negative keys, which no order has (hashed ids are
 # never negative).  They are salted over several keys so that they do not form one hot group.
 _NO_LOCATION_SALT = 64

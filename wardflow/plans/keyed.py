@@ -33,6 +33,12 @@ def daily_pump_state(spark: SparkSession, tables_dir: str, zone: str = DEFAULT_Z
     return daily_state(state_rows(spark, tables_dir, zone=zone))
 
 
+def pumps_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pumps of each local day by department and state of their last frame, and the latest time of each group."""
+    return daily_pump_state(spark, tables_dir).groupBy("dt", "dept_name", "state").agg(
+        F.count(F.lit(1)).alias("pumps"), F.max("ts").alias("last_ts"))
+
+
 def _commit_at(rows: DataFrame, fraction: float) -> int:
     """The commit id at a fraction of the way through the commits holding rows (a small lookup)."""
     nums = commit_numbers(rows)
@@ -89,11 +95,6 @@ def record_feed(spark: SparkSession, tables_dir: str, slot_ms: int = 60_000) ->
                               META)
 
 
-def changes_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The per-commit change feed; read as a stream it is delivered commit by commit."""
-    return changes_per_commit(spark, tables_dir)
-
-
 def state_ignoring_deletes(spark: SparkSession, tables_dir: str, ignore_delete: bool = True,
                           delete_every: int = 10) -> DataFrame:
     """Daily state with delete rows discarded before the merge (frames with offset % n = 0 are deletes)."""
@@ -142,11 +143,6 @@ def read_at_time(spark: SparkSession, tables_dir: str, at_ms: int | None = None)
     return state_at_time(rows, DAILY_KEY, STATE_COLUMNS, state_order(), t)
 
 
-def read_as_consumer(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Everything a named consumer of the change feed receives across its sessions: the feed once."""
-    return changes_per_commit(spark, tables_dir)
-
-
 def read_until_watermark(spark: SparkSession, tables_dir: str, bound_ms: int | None = None) -> DataFrame:
     """Frames read before the watermark passes ``bound_ms`` (default: the watermark after the middle commit)."""
     rows = frame_rows(spark, tables_dir, distinct=True)
@@ -186,9 +182,9 @@ def external_log_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.select(*change_event(STATE_COLUMNS, META))
 
 
-__all__ = ["daily_pump_state", "snapshot_diff_feed", "input_feed", "changes_per_commit",
+__all__ = ["daily_pump_state", "pumps_by_state", "snapshot_diff_feed", "input_feed", "changes_per_commit",
            "changes_per_compaction", "vitals_changes_per_interval", "record_feed",
-           "changes_stream", "state_ignoring_deletes", "daily_pump_aggregate_merge",
+           "state_ignoring_deletes", "daily_pump_aggregate_merge",
            "read_latest_full", "read_compacted_full", "read_latest_changes", "read_at_commit",
-           "read_at_time", "read_as_consumer", "read_until_watermark", "read_audit_log",
+           "read_at_time", "read_until_watermark", "read_audit_log",
            "commit_stats", "read_partition_ordered", "external_log_events"]

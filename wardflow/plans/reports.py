@@ -94,25 +94,31 @@ def alarm_flag_daily_counts(spark: SparkSession, tables_dir: str, zone: str = DE
     return flags.groupBy("dt", "alarm_type", "flag").agg(F.count(F.lit(1)).alias("raised"))
 
 
-def alarm_episodes(spark: SparkSession, tables_dir: str, zone: str = DEFAULT_ZONE,
-                   slot_ms: int = 60_000) -> DataFrame:
-    """Stretches of consecutive readings in which a pump held an alarm flag raised.
+def alarm_episodes(spark: SparkSession, tables_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Stretches of consecutive readings in which a pump held an alarm flag raised."""
+    return episodes_of_flags(spark, tables_dir, zone)
+
+
+def episodes_of_flags(spark: SparkSession, tables_dir: str, zone: str = DEFAULT_ZONE,
+                      slot_ms: int = 60_000, with_location: bool = False) -> DataFrame:
+    """Alarm episodes, with the ``location_id`` of their first reading on request.
 
     Gaps and islands: a row's position among all rows of its pump and word,
     minus its position among the rows with that flag raised, is constant
     within an episode.  Both positions are bucketed running counts.
     """
-    key = ["factory_num", "alarm_type"]
-    rows = alarm_flags(spark, tables_dir, zone).select(*key, "ts", *FLAG_COLUMNS)
+    key, place = ["factory_num", "alarm_type"], ["location_id"] if with_location else []
+    flags = alarm_flags(spark, tables_dir, zone)
+    rows = (with_fact_location(flags) if with_location else flags).select(*key, "ts", *place, *FLAG_COLUMNS)
     slot = time_slot(F.col("ts"), slot_ms)
     pos = running_position(rows, key, ["ts"], slot, "_p")
-    raised = raised_flags(pos, key + ["ts", "_p"])
+    raised = raised_flags(pos, key + ["ts", "_p", *place])
     rpos = running_position(raised, key + ["flag"], ["ts"], slot, "_r")
     return (rpos.groupBy(*key, "flag", (F.col("_p") - F.col("_r")).alias("_island"))
             .agg(F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"),
-                 F.count(F.lit(1)).alias("rows"))
+                 F.count(F.lit(1)).alias("rows"), *[F.min_by(c, "ts").alias(c) for c in place])
             .select(*key, F.col("flag").cast("int").alias("flag"), "start_ts", "end_ts",
-                    F.col("rows").cast("bigint").alias("rows")))
+                    F.col("rows").cast("bigint").alias("rows"), *place))
 
 
 def patient_infusion_daily(spark: SparkSession, tables_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:

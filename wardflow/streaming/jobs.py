@@ -8,6 +8,8 @@ nor repeats rows.
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,7 +33,7 @@ from wardflow.operators.pump import (DETAIL_COLUMNS, FIELD_TYPES, PAYLOAD_COLUMN
                                      payload_from_frame, PUMP_FIELDS, STATE_COLUMNS)
 from wardflow.plans.landing import archive_lines, ods_pump_rows
 from wardflow.sinks.outputs import change_events, sink_bucketed, sink_jdbc
-from wardflow.sources.topics import ARRIVAL_COLUMNS, arrival_order, each_message_once
+from wardflow.sources.topics import ARRIVAL_COLUMNS, arrival_order, each_message_once, insert_values
 from wardflow.streaming.keyed import keyed_upsert_stream, KeyedTableWriter
 from wardflow.streaming.runs import stamp_runs_stream
 
@@ -326,11 +328,20 @@ def alarm_flags_stream(alarm_topic: DataFrame, base_path: str, checkpoint: str,
 
 
 def orders_writer(base_path: str) -> KeyedTableWriter:
-    """Keyed orders: key (dt, inpati_id, ts), greatest order number wins; partitioned by dt."""
+    """Keyed orders: key (dt, inpati_id, ts), greatest order number wins; partitioned by dt.
+
+    A row entered by hand carries its number in ``entry`` and replaces every row of its key that was
+    stored before, whatever its order number.
+    """
     key = ["dt", "inpati_id", "ts"]
-    order = F.struct(F.col("advice_num").alias("_a"), F.struct(*ORDER_COLUMNS).alias("_r"))
-    return KeyedTableWriter(base_path, key, ORDER_COLUMNS,
-                            lambda ch: latest_row(ch, key, order, ORDER_COLUMNS), ["dt"])
+    order = F.struct(F.coalesce("entry", F.lit(0)).alias("_e"), F.col("advice_num").alias("_a"), F.struct(*ORDER_COLUMNS).alias("_r"))
+
+    def fold(rows: DataFrame) -> DataFrame:
+        if "entry" not in rows.columns:
+            rows = rows.withColumn("entry", F.lit(None).cast("bigint"))
+        return latest_row(rows, key, order, [*ORDER_COLUMNS, "entry"])
+
+    return KeyedTableWriter(base_path, key, ORDER_COLUMNS, fold, ["dt"])
 
 
 def orders_stream(orders: DataFrame, base_path: str, checkpoint: str, trigger_seconds: int = 60,
@@ -512,12 +523,43 @@ def external_log_stream(frames: DataFrame, checkpoint: str, topic: str | None =
                           available_now)
 
 
-def dimension_writer(base_path: str) -> KeyedTableWriter:
-    """Bed dimension keyed by location_id: the order with the greatest (ts, advice_num) wins."""
+def dimension_writer(base_path: str, correcting: bool = False) -> KeyedTableWriter:
+    """Bed dimension keyed by location_id: the order with the greatest (ts, advice_num) wins.
+
+    A ``correcting`` writer replaces the stored row of a bed by the written one, or removes it (``-D``).
+    """
     cols = ["location_id", *PATIENT_COLUMNS]
     order = F.struct(F.col("ts"), F.col("advice_num"), F.struct(*PATIENT_COLUMNS))
-    return KeyedTableWriter(base_path, ["location_id"], cols,
-                            lambda ch: latest_row(ch, ["location_id"], order, cols + ["ts"]))
+
+    def fold(rows: DataFrame) -> DataFrame:
+        if correcting:
+            return merge_latest_by_arrival(rows, ["location_id"], F.col("commit_id").isNotNull(), cols + ["ts"], "row_kind")
+        return latest_row(rows, ["location_id"], order, cols + ["ts"])
+
+    return KeyedTableWriter(base_path, ["location_id"], cols, fold)
+
+
+def enter_orders(spark, rows: list[dict], orders_base: str, dim_base: str) -> None:
+    """Upsert literal order rows, in the given sequence, into the stored orders and bring their beds up to date.
+
+    Each row names its columns; others are null.  It replaces the stored or entered row of the same (dt,
+    inpati_id, ts).  The beds of new and replaced rows get the patient that the orders now give them.
+    Entries count as commits -1, -2, ..., apart from those of a stream on the same table.
+    """
+    orders, dimension = orders_writer(orders_base), dimension_writer(dim_base, correcting=True)
+    entered = orders.changes(spark).agg(F.min("commit_id")).first()[0] or 0
+    commit_id = min(entered, 0) - 1
+    schema = ", ".join(f"{c} {'bigint' if c == 'ts' else 'string'}" for c in ORDER_COLUMNS) + ", entry bigint"
+    new = insert_values(spark, [(*(r.get(c) for c in ORDER_COLUMNS), (-commit_id << 32) + i) for i, r in enumerate(rows)], schema)
+    days = sorted({r["dt"] for r in rows})
+    replaced = orders.state(spark).filter(F.col("dt").isin(days)).join(new.select("dt", "inpati_id", "ts").distinct(), ["dt", "inpati_id", "ts"], "left_semi")
+    beds = [r[0] for r in with_order_location(replaced.unionByName(new.drop("entry"))).select("location_id").distinct().collect()]
+    orders.commit(new, commit_id)
+    located = with_order_location(orders.state(spark)).filter(F.col("location_id").isin(beds))
+    now = latest_row(located, ["location_id"], F.struct("ts", "advice_num", F.struct(*PATIENT_COLUMNS)), ["location_id", *PATIENT_COLUMNS, "ts"])
+    touched = spark.createDataFrame([(b,) for b in beds], "location_id bigint")
+    kind = F.when(F.col("ts").isNull(), "-D").otherwise("+U")
+    dimension.commit(touched.join(now, "location_id", "left").withColumn("row_kind", kind), commit_id)
 
 
 def orders_and_dimension_stream(orders: DataFrame, orders_base: str, dim_base: str,
@@ -550,15 +592,17 @@ def series_tags_writer(base_path: str) -> KeyedTableWriter:
 
 def read_until_watermark_stream(frames: DataFrame, bound_ms: int, path: str, checkpoint: str,
                                 delay_ms: int = 1000, zone: str = DEFAULT_ZONE) -> StreamingQuery:
-    """Read flat frames commit by commit until the watermark passes ``bound_ms``.
+    """Read flat frames commit by commit, and stop once the watermark passes ``bound_ms``.
 
     The watermark after a commit is the greatest frame time seen so far minus
     ``delay_ms``.  Commits up to the last one whose watermark is within the
-    bound are read, keeping their frames with ``ts <= bound_ms``; every later
-    commit is skipped, and the query ends once the available input is read.
+    bound are read, keeping their frames with ``ts <= bound_ms``.  The first
+    commit beyond it ends the query, and later ones are never opened.  The call
+    returns when the query has ended, there or with the available input.
     The greatest time seen is stored with each commit, so a restarted query
     continues from it.
     """
+    passed = threading.Event()
     marks = f"{path.rstrip('/')}/_watermarks"
     rows = frames.select(*payload_from_frame(), F.col("ts"), local_day("ts", zone).alias("dt"))
 
@@ -573,16 +617,24 @@ def read_until_watermark_stream(frames: DataFrame, bound_ms: int, path: str, che
         spark = batch.sparkSession
         before = seen_max(spark, batch_id)
         if before is not None and before - delay_ms > bound_ms:
+            passed.set()
             return
         known = [v for v in (before, batch.agg(F.max("ts")).first()[0]) if v is not None]
         upto = max(known) if known else None
         (spark.range(1).select(F.lit(batch_id).alias("batch"), F.lit(upto).cast("bigint").alias("max_ts"))
          .write.mode("append").parquet(marks))
         if upto is not None and upto - delay_ms > bound_ms:
+            passed.set()
             return
         (batch.filter(F.col("ts") <= F.lit(bound_ms)).withColumn("batch", F.lit(batch_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch").parquet(f"{path.rstrip('/')}/rows"))
 
-    return (rows.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+    query = (rows.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
+    while query.isActive and not passed.wait(0.2):
+        pass
+    if passed.is_set():
+        query.stop()
+    query.awaitTermination()
+    return query
