@@ -127,7 +127,7 @@ def test_compaction_keeps_rows(spark, scratch):
     names = lambda table: {(r.dt, r.data_file) for r in table.select("dt", "data_file").distinct().collect()}
     old = names(compacted_table(spark, src, out, schema))
     after = compact_small_files(spark, src, out, "dt", 5, 50, schema=schema)
-    assert not diff(after.drop("data_file").collect(), before)
+    assert not diff(after.drop("data_file", "data_bytes").collect(), before)
     assert len(names(after)) == 3
     # Four more files in a new partition stay as they are; a fifth makes them due, at most three a run.
     extra = [(i, "e") for i in range(1000, 1005)]
@@ -139,7 +139,7 @@ def test_compaction_keeps_rows(spark, scratch):
     add(extra[4])
     after = compact_small_files(spark, src, out, "dt", 5, 3, schema=schema)
     assert len([f for dt, f in names(after) if dt == "e"]) == 3
-    assert not diff(after.drop("data_file").collect(), before + spark.createDataFrame(extra, "x int, dt string").collect())
+    assert not diff(after.drop("data_file", "data_bytes").collect(), before + spark.createDataFrame(extra, "x int, dt string").collect())
     # Merged rows without the list of files that they replace, as an interrupted run leaves them, do not count.
     spark.createDataFrame([(1, "e")], "x int, dt string").write.partitionBy("dt").parquet(f"{out}/merged/run=broken")
     assert compacted_table(spark, src, out, schema).count() == 125
@@ -156,3 +156,14 @@ def test_commit_feed_rebuilds_daily_state(spark, sf001, odd):
         last = latest_row(feed, ["dt", "factory_num"], step, STATE_COLUMNS + ["row_kind"])
         rebuilt = last.filter(F.col("row_kind").isin("+I", "+U")).select(*STATE_COLUMNS)
         assert not diff(rebuilt.collect(), keyed.daily_pump_state(spark, tables).collect())
+
+
+def test_large_days_are_merged_by_several_tasks(spark, scratch):
+    src, out = f"{scratch}/t", f"{scratch}/c"
+    for i in range(8):
+        spark.range(i * 2000, (i + 1) * 2000, numPartitions=1).select("id", F.lit("d").alias("dt")).write.mode("append").partitionBy("dt").parquet(src)
+    spark.range(10**6, 10**6 + 50_000, numPartitions=1).select("id", F.lit("d").alias("dt")).write.mode("append").partitionBy("dt").parquet(src)
+    sizes = sorted(r[0] for r in compacted_table(spark, src, out).select("data_bytes", "data_file").distinct().collect())
+    after = compact_small_files(spark, src, out, target_bytes=sizes[-2] * 4)
+    files = after.groupBy("data_file").agg(F.count("*").alias("n"), F.max("id").alias("last")).collect()
+    assert sorted(f.n for f in files) == [8000, 8000, 50_000] and after.select("id").distinct().count() == 66_000

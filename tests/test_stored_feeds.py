@@ -4,14 +4,17 @@ import glob
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from compare import diff
 from wardflow.operators.merge import latest_row
-from wardflow.plans import keyed
+from wardflow.operators.upkeep import compacted_table
+from wardflow.plans import keyed, landing
 from wardflow.plans.common import daily_state, frame_rows, state_rows
+from wardflow.sources.topics import RAW_TOPIC_SCHEMA, read_topic_stream
 from wardflow.streaming.board import board_writer, pump_board, pump_board_stream
 from wardflow.streaming.jobs import (daily_aggregate_stream, daily_aggregate_writer, daily_state_stream,
-                                     daily_state_writer)
+                                     daily_state_writer, ods_pump_append_stream)
 from wardflow.streaming.keyed import KeyedTableWriter
 
 
@@ -88,3 +91,17 @@ def test_stored_aggregates_equal_the_batch_merge(spark, odd, scratch):
     writer._apply(spark, rows, last)
     assert not diff(writer.state(spark).collect(), want)
     assert frame_rows(spark, odd).count()
+
+
+def test_append_landing_merges_its_small_files(spark, odd, scratch):
+    messages = spark.read.parquet(f"{odd}/pump_messages.parquet").withColumn("_p", F.pmod(F.hash("partition_id", "msg_offset"), F.lit(6)))
+    for i in range(6):
+        messages.filter(F.col("_p") == i).drop("_p").coalesce(1).write.mode("append").parquet(f"{scratch}/topic")
+    source = read_topic_stream(spark, f"{scratch}/topic", RAW_TOPIC_SCHEMA, max_files_per_trigger=1)
+    ods_pump_append_stream(source, f"{scratch}/t", f"{scratch}/ck", available_now=True, compact_path=f"{scratch}/merged").awaitTermination()
+    want = landing.ods_pump_append(spark, odd)
+    schema = StructType([*want.schema.fields, StructField("batch", IntegerType())])
+    table = compacted_table(spark, f"{scratch}/t", f"{scratch}/merged", schema)
+    assert not diff(table.select(*want.columns).collect(), want.collect())
+    written = spark.read.schema(schema).parquet(f"{scratch}/t").select("_metadata.file_path").distinct().count()
+    assert table.select("data_file").distinct().count() <= written - 40

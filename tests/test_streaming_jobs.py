@@ -49,12 +49,13 @@ def test_enrichment_uses_dimension_of_its_batch(spark, sf001, scratch):
     orders = spark.read.parquet(f"{sf001}/inpatient_orders.parquet")
     _topic(spark, orders, f"{scratch}/orders_src", 1)
     ostream = spark.readStream.schema(orders.schema).parquet(f"{scratch}/orders_src")
-    jobs.orders_stream(ostream, f"{scratch}/orders", f"{scratch}/ck_o", available_now=True).awaitTermination()
+    jobs.orders_and_dimension_stream(ostream, f"{scratch}/orders", f"{scratch}/beds", f"{scratch}/ck_o",
+                                     available_now=True).awaitTermination()
     det = detail.dwd_pump_detail(spark, sf001)
     schema = _topic(spark, det, f"{scratch}/detail")
     src = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/detail")
     jobs.pump_with_patient_stream(src, f"{scratch}/orders", f"{scratch}/dws", f"{scratch}/ck_d",
-                                  available_now=True).awaitTermination()
+                                  available_now=True, dim_base=f"{scratch}/beds").awaitTermination()
     got = jobs.pump_with_patient_writer(f"{scratch}/dws").state(spark).drop("proc_time")
     want = detail.dws_pump_with_patient(spark, sf001, proc_time="").drop("proc_time")
     assert not diff(got.select(*want.columns).collect(), want.collect())

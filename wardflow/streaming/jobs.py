@@ -31,6 +31,7 @@ from wardflow.operators.merge import (latest_row, merge_aggregate_carry, merge_i
 from wardflow.operators.monitor import VITALS_COLUMNS, VITALS_KEY, vitals_rows
 from wardflow.operators.pump import (DETAIL_COLUMNS, FIELD_TYPES, PAYLOAD_COLUMNS,
                                      payload_from_frame, PUMP_FIELDS, STATE_COLUMNS)
+from wardflow.operators.upkeep import compact_small_files
 from wardflow.plans.landing import archive_lines, ods_pump_rows
 from wardflow.sinks.outputs import change_events, sink_bucketed, sink_jdbc
 from wardflow.sources.topics import ARRIVAL_COLUMNS, arrival_order, each_message_once, insert_values
@@ -243,21 +244,27 @@ def envelope_stream(messages: DataFrame, delay: str = "0 seconds") -> DataFrame:
 
 def ods_pump_append_stream(messages: DataFrame, path: str, checkpoint: str, buckets: int = 6,
                            zone: str = DEFAULT_ZONE, trigger_seconds: int = 60,
-                           available_now: bool = False,
-                           replay_horizon: str | None = None) -> StreamingQuery:
+                           available_now: bool = False, replay_horizon: str | None = None,
+                           compact_path: str | None = None, compact_every: int = 5) -> StreamingQuery:
     """Append every envelope with data to the day-partitioned table, bucketed on (factory_num, start_window).
 
     Each micro-batch is written once under its own batch folder name, so a
     repeated batch overwrites its own files instead of appending twice, and a
-    message replayed in a later batch is left out.
+    message replayed in a later batch is left out.  With ``compact_path``, the
+    small files of days that have 5 or more are merged there every
+    ``compact_every`` commits; ``compacted_table`` then reads the table.  Only
+    earlier batches take part, since the present one may still be repeated.
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
         p = parse_envelopes(batch)
         rows = flatten_envelope_windowed(p.filter(F.col("is_object") & F.col("data").isNotNull()), zone)
-        (sink_bucketed(rows.withColumn("batch", F.lit(batch_id)), buckets, ["factory_num", "start_window"])
+        rows = rows.withColumn("batch", F.lit(batch_id))
+        (sink_bucketed(rows, buckets, ["factory_num", "start_window"])
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch", "dt").parquet(path))
+        if compact_path and (batch_id + 1) % compact_every == 0:
+            compact_small_files(batch.sparkSession, path, compact_path, schema=rows.schema, among=F.col("batch") < batch_id)
 
     w = each_message_once(messages, replay_horizon).writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     return _trigger(w, trigger_seconds, available_now).start()
@@ -351,8 +358,10 @@ def orders_stream(orders: DataFrame, base_path: str, checkpoint: str, trigger_se
                                checkpoint, trigger_seconds, available_now)
 
 
-def current_dimension(spark, orders_base: str) -> DataFrame:
-    """The bed dimension as it stands now, read from the keyed orders table."""
+def current_dimension(spark, orders_base: str, dim_base: str | None = None) -> DataFrame:
+    """The bed dimension as it stands now: the stored one, or without ``dim_base`` a fold of all stored orders."""
+    if dim_base:
+        return dimension_writer(dim_base).state(spark)
     return patient_dimension(orders_writer(orders_base).state(spark))
 
 
@@ -365,18 +374,19 @@ def pump_with_patient_writer(base_path: str) -> KeyedTableWriter:
 
 
 def pump_with_patient_stream(detail_rows: DataFrame, orders_base: str, base_path: str,
-                             checkpoint: str, trigger_seconds: int = 60,
-                             available_now: bool = False) -> StreamingQuery:
+                             checkpoint: str, trigger_seconds: int = 60, available_now: bool = False,
+                             dim_base: str | None = None) -> StreamingQuery:
     """Enrich each micro-batch of detail rows with the bed dimension as it stands when the batch runs.
 
-    The dimension is read again inside every batch, so new orders are seen by
+    With ``dim_base``, that is the stored dimension of ``orders_and_dimension_stream``, one row per bed;
+    otherwise every batch folds all stored orders.  The dimension is read again inside every batch, so new orders are seen by
     later batches while rows already written are not revised.
     """
     writer = pump_with_patient_writer(base_path)
     cols = writer.columns
 
     def transform(batch: DataFrame) -> DataFrame:
-        dim = current_dimension(batch.sparkSession, orders_base)
+        dim = current_dimension(batch.sparkSession, orders_base, dim_base)
         joined = lookup_join(located_facts(batch), dim)
         return joined.select(*[c for c in cols if c != "proc_time"],
                              processing_time().alias("proc_time")).select(*cols)
@@ -414,7 +424,8 @@ def vitals_with_patient_writer(base_path: str) -> KeyedTableWriter:
 
 
 def vitals_with_patient_stream(spark, vitals_feed_path: str, orders_base: str, base_path: str,
-                               checkpoint: str, available_now: bool = False) -> StreamingQuery:
+                               checkpoint: str, available_now: bool = False,
+                               dim_base: str | None = None) -> StreamingQuery:
     """Enrich each +I and +U revision of the vitals feed; a revision replaces the last one written.
 
     A revision that finds no patient (its bed changed, or the bed is empty)
@@ -426,7 +437,7 @@ def vitals_with_patient_stream(spark, vitals_feed_path: str, orders_base: str, b
     feed = spark.readStream.schema(spark.read.parquet(vitals_feed_path).schema).parquet(vitals_feed_path)
 
     def transform(batch: DataFrame) -> DataFrame:
-        dim = current_dimension(batch.sparkSession, orders_base).withColumn("_hit", F.lit(True))
+        dim = current_dimension(batch.sparkSession, orders_base, dim_base).withColumn("_hit", F.lit(True))
         revs = batch.filter(F.col("row_kind").isin("+I", "+U"))
         latest = latest_row(revs, VITALS_KEY, F.col("commit_id"), VITALS_COLUMNS + ["commit_id"])
         joined = with_fact_location(latest).join(dim, "location_id", "left")
