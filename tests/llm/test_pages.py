@@ -39,6 +39,19 @@ def test_articles_inside_side_names():
         assert main_text(f'<div>{LONG * 3}</div><div class="{name}">{teaser}</div>') == LONG * 3
 
 
+def test_comments_and_adverts_marked_on_any_element():
+    comments = f'<article class="comment"><p>{LONG}</p></article><ul><li class="comment"><p>{LONG}</p><ul><li>Reply</li></ul><p>{LONG}<li>Point</ul>'
+    assert main_text(f'<main><h1>Head</h1><p>{LONG} <span class="advert">Buy <span>it</span> now</span>Yes.</p>{comments}<p>End</main>') == (
+        f"Head {LONG} Yes. Point End")
+    assert main_text(f'<article class="post"><ul><li><p>One<li>Two<ul><li>Three</ul></ul>{LONG}</article>') == f"One Two Three {LONG}"
+
+
+def test_pages_in_languages_without_listed_stop_words():
+    menu = "".join(f'<div><a href="/{i}">Entry {i} of the menu</a></div>' for i in range(3))
+    for text in ("这座小城建在山上，许多人世代居住在这里。" * 6, "Этот город был построен на холме, и люди живут в нём уже много лет подряд. " * 2):
+        assert main_text(f"{menu}<div>{text}</div><div>{text}</div>{menu}") == f"{text.strip()} {text.strip()}"
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (1, ""), (None, "<p"), (2, "plain"), (3, "<article>" + "word " * 100_000 + "</article>"), (4, "<p a='x>y</p>")]
     pages = spark.createDataFrame(rows, "page_id long, html string").selectExpr("*", "'u' as url", "1 as text")

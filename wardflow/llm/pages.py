@@ -88,6 +88,7 @@ def page_blocks(page: str) -> list[Block]:
     blocks: list[Block] = []
     open_: list[tuple[str, int, bool, bool]] = [("", TEXT, False, False)]  # element, beside the article, inside it, wrapped
     links, at, block = 0, 0, Block(False, False)
+    muted: list[str] = []  # inline elements of one kind, of which the outermost is beside the article
 
     def border(side: int = TEXT) -> Block:
         if block.parts and block.text:
@@ -95,6 +96,8 @@ def page_blocks(page: str) -> list[Block]:
         return Block(bool(open_[-1][1] or side), *open_[-1][2:])
 
     def add(text: str) -> None:
+        if muted:
+            return
         block.parts.append(text)
         block.linked += len(text) if links else 0
 
@@ -109,17 +112,27 @@ def page_blocks(page: str) -> list[Block]:
             if not attributes.endswith("/"):
                 end = re.compile(rf"</{name}\b[^>]*>", re.I).search(page, at)
                 at = place = end.end() if end else len(page)
-        elif name == "a":
-            links = 0 if closing else 1
+        elif name in INLINE_ELEMENTS and name not in VOID_ELEMENTS:
+            if muted and name == muted[0]:
+                muted.pop() if closing else muted.append(name)
+            elif not muted and not closing and attributes and _side(name, attributes, True) == SIDE:
+                muted.append(name)
+            if name == "a":
+                links = 0 if closing else 1
         elif name == "br":
             add(" ")
         elif name and name not in INLINE_ELEMENTS:
+            muted.clear()
+            if name == "li" and not closing:  # ends the item before it in the same list
+                last = next((i for i in range(len(open_) - 1, 0, -1) if open_[i][0] in ("li", "ul", "ol")), 0)
+                if open_[last][0] == "li":
+                    del open_[last:]
             side = TEXT if closing else _side(name, attributes, open_[-1][2])
             if closing:
                 depth = next((i for i in range(len(open_) - 1, 0, -1) if open_[i][0] == name), 0)
                 if depth:
                     del open_[depth:]
-            elif name not in VOID_ELEMENTS and name not in ("p", "li", "html", "body"):
+            elif name not in VOID_ELEMENTS and name not in ("p", "html", "body"):
                 _, around, main, wrapped = open_[-1]
                 if name in ("article", "main"):
                     main, wrapped = True, wrapped or around == NAMED_SIDE
@@ -135,7 +148,7 @@ def page_blocks(page: str) -> list[Block]:
 def _side(name: str, attributes: str, inside: bool) -> int:
     if name in SIDE_ELEMENTS or name == "header" and not inside or _HIDDEN.search(attributes):
         return SIDE
-    if name in ("article", "main", "body") or _HEADING.fullmatch(name):
+    if name in ("main", "body") or _HEADING.fullmatch(name):
         return TEXT
     found = TEXT
     for value in _NAMES.findall(attributes):
@@ -143,13 +156,14 @@ def _side(name: str, attributes: str, inside: bool) -> int:
             words = {w.lower() for w in _NAME_WORDS.findall(one)}
             if words & SIDE_WORDS and words <= SIDE_WORDS | PLAIN_WORDS:
                 found = max(found, SIDE if words & OTHER_ARTICLES else NAMED_SIDE)
-    return found
+    return TEXT if name == "article" and found == NAMED_SIDE else found
 
 
-def judge(block: Block, declared: bool) -> bool | None:
+def judge(block: Block, declared: bool, known: bool = True) -> bool | None:
     """First pass: whether a block is article text; None if undecided.
 
     Text in an element that the page declares as its article is at worst undecided for want of stop words.
+    On a page in a language whose stop words are not ``known``, length and links decide alone.
     """
     text = block.text
     if block.linked > MOST_LINKED * len(text):
@@ -157,7 +171,7 @@ def judge(block: Block, declared: bool) -> bool | None:
     if len(text) < LONG_BLOCK:
         return None
     words = _LETTERS.findall(text.lower())
-    if sum(w in STOP_WORDS for w in words) >= LEAST_STOP_WORDS * max(1, len(words)):
+    if not known or sum(w in STOP_WORDS for w in words) >= LEAST_STOP_WORDS * max(1, len(words)):
         return True
     return None if declared else False
 
@@ -176,12 +190,15 @@ def main_text(page: str | None) -> str:
 
     Character references are decoded and white space becomes one space. If the page has an ``article`` or
     ``main`` element with text, only blocks inside count, and a list of links there says nothing about its
-    neighbours. Blocks that no decided neighbour helps are kept.
+    neighbours. Blocks that no decided neighbour helps are kept. If no block of the page has enough of the
+    stop words, the page is taken to be in another language. A block as near to a good as to a bad neighbour is kept.
     """
     blocks = _without_lesser([b for b in page_blocks(page or "") if not b.side])
     declared = any(b.main for b in blocks)
     blocks = [b for b in blocks if b.main or not declared]
     labels = [judge(b, declared) for b in blocks]
+    if not declared and True not in labels:
+        labels = [judge(b, declared, known=False) for b in blocks]
     decided = [i for i, label in enumerate(labels) if label or label is False and not declared]
     kept, near = [], 0
     for i, block in enumerate(blocks):
