@@ -30,6 +30,8 @@ _B = "_bucket"
 
 #: Rows of a key after which a new bucket begins; a bucket exceeds it by less than one slot.
 BUCKET_ROWS = 200_000
+#: Up to this many bucket borders, all keys together, are sent to every executor.
+MOST_CUTS = 100_000
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -46,7 +48,9 @@ def row_buckets(df: DataFrame, key: Iterable[str], slot: Column, rows: int | Non
                 name: str = _B) -> DataFrame:
     """``df``, stored once, with the number of each row's bucket: whole slots of about ``rows`` rows.
 
-    Rows whose slot is null have a null bucket, which comes first.
+    Rows whose slot is null have a null bucket, which comes first.  Only keys with more than one bucket
+    need a look-up, and only of the slots at which their buckets begin, so the rows are not moved for it
+    unless there are more than ``MOST_CUTS`` such slots.
     """
     key, rows = list(key), rows or BUCKET_ROWS
     d = materialize(df.withColumn("_slot", slot))
@@ -54,7 +58,15 @@ def row_buckets(df: DataFrame, key: Iterable[str], slot: Column, rows: int | Non
     sizes = d.groupBy(*key, "_slot").agg(F.count(F.lit(1)).alias("_size"))
     before = F.coalesce(F.sum("_size").over(earlier), F.lit(0))
     buckets = sizes.select(*key, "_slot", F.floor(before / F.lit(rows)).alias(name))
-    return d.join(buckets, key + ["_slot"], "left").select(*df.columns, name)
+    cuts = materialize(buckets.filter(F.col(name) > 0).groupBy(*key, name).agg(F.min("_slot").alias("_cut")))
+    n = cuts.limit(MOST_CUTS + 1).count()
+    if n > MOST_CUTS or n and not key:
+        return d.join(buckets, key + ["_slot"], "left").select(*df.columns, name)
+    number = F.lit(0)
+    if n:
+        d = d.join(F.broadcast(cuts.groupBy(*key).agg(F.collect_list("_cut").alias("_cuts"))), key, "left")
+        number = F.when(F.col("_cuts").isNull(), 0).otherwise(F.size(F.filter("_cuts", lambda cut: cut <= F.col("_slot"))))
+    return d.select(*df.columns, F.when(F.col("_slot").isNotNull(), number).cast("bigint").alias(name))
 
 
 def _order_struct(order: list[str]) -> Column:
