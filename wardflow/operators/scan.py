@@ -58,12 +58,13 @@ def row_buckets(df: DataFrame, key: Iterable[str], slot: Column, rows: int | Non
     sizes = d.groupBy(*key, "_slot").agg(F.count(F.lit(1)).alias("_size"))
     before = F.coalesce(F.sum("_size").over(earlier), F.lit(0))
     buckets = sizes.select(*key, "_slot", F.floor(before / F.lit(rows)).alias(name))
-    cuts = materialize(buckets.filter(F.col(name) > 0).groupBy(*key, name).agg(F.min("_slot").alias("_cut")))
-    n = cuts.limit(MOST_CUTS + 1).count()
-    if n > MOST_CUTS or n and not key:
+    cuts = buckets.filter(F.col(name) > 0).groupBy(*key, name).agg(F.min("_slot").alias("_cut"))
+    found = cuts.limit(MOST_CUTS + 1).collect()
+    if len(found) > MOST_CUTS or found and not key:
         return d.join(buckets, key + ["_slot"], "left").select(*df.columns, name)
     number = F.lit(0)
-    if n:
+    if found:
+        cuts = df.sparkSession.createDataFrame(found, cuts.schema)
         d = d.join(F.broadcast(cuts.groupBy(*key).agg(F.collect_list("_cut").alias("_cuts"))), key, "left")
         number = F.when(F.col("_cuts").isNull(), 0).otherwise(F.size(F.filter("_cuts", lambda cut: cut <= F.col("_slot"))))
     return d.select(*df.columns, F.when(F.col("_slot").isNotNull(), number).cast("bigint").alias(name))
