@@ -105,13 +105,14 @@ def latest_before(facts: DataFrame, events: DataFrame, key: str, tie: list[str],
                   slot_ms: int = 60_000) -> DataFrame:
     """``facts`` with ``_found``: columns ``value`` of the last event of their key at or before their ``ts``.
 
-    Both sides have ``key`` (a bed's location id) and ``ts``; of events at one time, the greatest by ``tie`` counts,
+    Both sides have ``key`` (a bed's location id, or a text that is never null) and ``ts``; of events at one time, the greatest by ``tie`` counts,
     nulls lowest.  ``_found`` is null where there is none, and for facts with a null key.  As in ``as_of_join``,
     both sides go through one ordered scan in buckets, so no pairs are formed and a busy bed is split.
     """
     row, order = F.struct(*facts.columns), F.struct(*tie)
     kinds = events.select(order.alias("t"), F.struct(*value).alias("v")).schema
-    f = facts.select(row.alias("_fact"), F.coalesce(F.col(key), _no_location_key(facts.columns)).alias("_key"), "ts",
+    nowhere = _no_location_key(facts.columns).cast(facts.schema[key].dataType)
+    f = facts.select(row.alias("_fact"), F.coalesce(F.col(key), nowhere).alias("_key"), "ts",
                      F.lit(1).alias("_kind"), F.lit(None).cast(kinds["t"].dataType).alias("_tie"),
                      F.lit(None).cast(kinds["v"].dataType).alias("_value"))
     e = events.select(F.lit(None).cast(f.schema["_fact"].dataType).alias("_fact"), F.col(key).alias("_key"), "ts",

@@ -22,7 +22,7 @@ def _patient_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return with_order_location(orders(spark, tables_dir)).select("location_id", "ts", "advice_num", "inpati_id")
 
 
-def _with_patient_at(facts: DataFrame, spark: SparkSession, tables_dir: str) -> DataFrame:
+def with_patient_at(facts: DataFrame, spark: SparkSession, tables_dir: str) -> DataFrame:
     """``facts`` with the patient of their bed at their own ``ts`` as ``inpati_id``; null if there was none."""
     found = latest_before(facts, _patient_events(spark, tables_dir), "location_id", ["advice_num", "inpati_id"], ["inpati_id"])
     return found.select(*facts.columns, F.col("_found.inpati_id").alias("inpati_id"))
@@ -62,7 +62,7 @@ def misattributed_readings(spark: SparkSession, tables_dir: str, zone: str = DEF
     """Readings credited to a bed's present patient although another one, or none, lay there at the time."""
     readings = located_facts(pump_detail(spark, tables_dir, zone)).select("location_id", "ts", "dt")
     present = patient_dimension(orders(spark, tables_dir)).select("location_id", F.col("inpati_id").alias("given_inpati_id"))
-    rows = _with_patient_at(readings.join(present, "location_id"), spark, tables_dir).withColumnRenamed("inpati_id", "true_inpati_id")
+    rows = with_patient_at(readings.join(present, "location_id"), spark, tables_dir).withColumnRenamed("inpati_id", "true_inpati_id")
     wrong = rows.filter(~F.col("given_inpati_id").eqNullSafe(F.col("true_inpati_id")))
     return wrong.groupBy("dt", "given_inpati_id", "true_inpati_id").agg(
         F.count(F.lit(1)).alias("readings"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
@@ -75,14 +75,14 @@ def pump_runs_by_bed(spark: SparkSession, tables_dir: str, zone: str = DEFAULT_Z
     key = ["factory_num", "run_start", "location_id", "dt"]
     runs = stamp_runs(readings, gap_ms=gap_ms, order=("_at",)).groupBy(*key).agg(
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count(F.lit(1)).alias("readings"))
-    rows = _with_patient_at(runs.withColumn("ts", F.col("run_start")), spark, tables_dir)
+    rows = with_patient_at(runs.withColumn("ts", F.col("run_start")), spark, tables_dir)
     return rows.select("location_id", "dt", "factory_num", "run_start", "first_ts", "last_ts", "readings", "inpati_id")
 
 
 def alarm_episodes_with_patient(spark: SparkSession, tables_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Alarm episodes with the bed they began in and the patient who lay there then."""
     episodes = episodes_of_flags(spark, tables_dir, zone, with_location=True)
-    rows = _with_patient_at(episodes.withColumn("ts", F.col("start_ts")), spark, tables_dir)
+    rows = with_patient_at(episodes.withColumn("ts", F.col("start_ts")), spark, tables_dir)
     return rows.select(*episodes.columns, "inpati_id")
 
 

@@ -13,6 +13,7 @@ from wardflow.operators.history import watermark_per_commit
 from wardflow.operators.merge import running_count
 from wardflow.operators.runs import stamp_runs
 from wardflow.operators.scan import arrival_slot, running_position
+from wardflow.operators.silences import arrival_runs, pump_reports, silences
 from wardflow.plans.common import ARRIVAL, alarm_records, effective_records, once, parsed_messages, table
 
 
@@ -87,3 +88,10 @@ def watermark_by_commit(spark: SparkSession, tables_dir: str, delay_ms: int = 10
     rows = once(p, ["partition_id", "msg_offset", commit_of("broker_ts", commit_seconds).alias("commit_id"),
                     F.when(F.col("is_object"), F.col("ts")).alias("ts")])
     return watermark_per_commit(rows, "ts", delay_ms).select("commit_id", "watermark")
+
+
+def silent_pump_alerts(spark: SparkSession, tables_dir: str, gap_ms: int = 60_000) -> DataFrame:
+    """Every silence of an infusing pump so far, as ``silent_pump_stream`` raises them while they last."""
+    messages = table(spark, tables_dir, "pump_messages")
+    now = messages.agg(F.max("broker_ts")).first()[0]
+    return silences(arrival_runs(pump_reports(messages), gap_ms), now, gap_ms)

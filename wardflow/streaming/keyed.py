@@ -226,6 +226,10 @@ class KeyedTableWriter:
         other = partitions.select(*[F.col(p).alias(f"_p_{p}") for p in self.parts])
         return rows.join(other, reduce(and_, (F.col(p).eqNullSafe(F.col(f"_p_{p}")) for p in self.parts)), how)
 
+    def has_state(self, spark) -> bool:
+        """Whether any commit has stored rows yet."""
+        return self._stored_state(spark) is not None
+
     def state(self, spark) -> DataFrame:
         """The current rows of the table."""
         return self._stored_state(spark).select(*self.columns)
