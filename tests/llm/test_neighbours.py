@@ -22,7 +22,7 @@ def test_probing_finds_every_code_in_the_radius():
     codes[1000:] = codes[:2000] ^ (1 << rng.integers(0, 8, (2000, 4))).astype(np.uint8) * (rng.random((2000, 4)) < 0.6)
     apart = np.array([[sum(bin(int(x) ^ int(y)).count("1") for x, y in zip(a, b)) for b in codes] for a in codes[:20]])
     for radius in (0, 3, 4, 9, 32):
-        assert set(zip(*neighbours.within_radius(codes[:20], codes, radius))) == set(zip(*np.nonzero(apart <= radius)))
+        assert set(zip(*neighbours.SubstringIndex(codes).within(codes[:20], radius))) == set(zip(*np.nonzero(apart <= radius)))
 
 
 def test_recall_order_and_odd_rows(spark):

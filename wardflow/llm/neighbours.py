@@ -1,10 +1,10 @@
 """Approximate nearest neighbours by binary codes and their substrings.
 
 Vectors become binary codes: the signs after several learned rotations. A code is split into
-substrings of eight bits. If two codes differ in at most r bits, the pigeonhole principle gives a
-substring in which they differ in no more than its share of r, so the codes that near in any
-substring include every code within the radius. They are found by a scan that looks up each
-substring's distance; no index is kept. The vectors found are then ranked by their cosine.
+substrings of sixteen bits, each with an index of its own from value to rows. If two codes differ
+in at most r bits, the pigeonhole principle gives a substring in which they differ in no more than
+its share of r. Looking up all values that near to the query's therefore finds every code within
+the radius. Those that are within it in full are ranked by the cosine of their vectors.
 """
 
 from __future__ import annotations
@@ -25,8 +25,11 @@ from wardflow.llm.common import stored
 SAMPLE_ROWS = 4000
 #: Query vectors that are broadcast at once; more are searched in several passes.
 BLOCK_QUERIES = 20_000
+#: Rows at least that share an index, unless a task has fewer; a probe costs the same however many there are.
+BLOCK_ROWS = 50_000
 _AT_ONCE = 256
-_BITS_APART = np.bitwise_count(np.arange(256, dtype=np.uint8)[:, None] ^ np.arange(256, dtype=np.uint8))
+_VALUES = np.arange(1 << 16)
+_ONES = np.bitwise_count(_VALUES)
 
 
 @dataclass(frozen=True)
@@ -37,7 +40,7 @@ class Codes:
     radius: int
 
     def encode(self, vectors: np.ndarray) -> np.ndarray:
-        """Codes of unit vectors, one byte for each substring."""
+        """Codes of unit vectors, eight bits in a byte."""
         return np.packbits(vectors @ self.rotations > 0, axis=1)
 
 
@@ -51,9 +54,16 @@ def learn_rotation(vectors: np.ndarray, rng: np.random.Generator, rounds: int =
     return rotation
 
 
+def _words(codes: np.ndarray, kind: type) -> np.ndarray:
+    """Codes as whole words of ``kind``, filled up with zero bytes."""
+    missing = -codes.shape[1] % np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.pad(codes, ((0, 0), (0, missing)))).view(kind)
+
+
 def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Differing bits between every code of ``a`` and every code of ``b``."""
-    return sum(_BITS_APART[a[:, s][:, None], b[:, s][None, :]].astype(np.int16) for s in range(a.shape[1]))
+    a, b = _words(a, np.uint64), _words(b, np.uint64)
+    return sum(np.bitwise_count(a[:, w, None] ^ b[None, :, w]).astype(np.int16) for w in range(a.shape[1]))
 
 
 def learn_codes(vectors: np.ndarray, neighbours: int, bits: int = 256, found: float = 0.99, seed: int = 3) -> Codes:
@@ -73,18 +83,36 @@ def learn_codes(vectors: np.ndarray, neighbours: int, bits: int = 256, found: fl
     return Codes(rotations, int(np.quantile(apart, found)))
 
 
-def within_radius(queries: np.ndarray, codes: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
-    """All (query, row) pairs whose codes differ in at most ``radius`` bits, by a scan of every substring."""
-    tables = codes.shape[1]
-    share, over = divmod(radius, tables)
-    met = np.zeros((len(queries), len(codes)), dtype=bool)
-    for s in range(tables):
-        near = _BITS_APART[queries[:, s]] <= share - (s > over)  # the first tables bear the rest of the division
-        met |= near[:, codes[:, s]]
-    rows = np.flatnonzero(met.any(axis=0))
-    apart = distances(queries, codes[rows])
-    query, place = np.nonzero(met[:, rows] & (apart <= radius))
-    return query, rows[place]
+class SubstringIndex:
+    """Rows by the value of each substring of their codes."""
+
+    def __init__(self, codes: np.ndarray):
+        self.codes = codes
+        values = _words(codes, np.uint16)
+        self.rows = [np.argsort(column, kind="stable") for column in values.T]
+        self.starts = [np.searchsorted(column[rows], np.arange(len(_VALUES) + 1)) for column, rows in zip(values.T, self.rows)]
+
+    def _postings(self, table: int, values: np.ndarray) -> np.ndarray:
+        """Rows whose substring number ``table`` has one of ``values``."""
+        first = self.starts[table][values]
+        sizes = self.starts[table][values + 1] - first
+        held = sizes > 0
+        first, sizes = first[held], sizes[held]
+        before = np.cumsum(sizes) - sizes
+        return self.rows[table][np.repeat(first - before, sizes) + np.arange(sizes.sum())]
+
+    def within(self, queries: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
+        """All (query, row) pairs whose codes differ in at most ``radius`` bits."""
+        apart = distances(queries, self.codes)
+        if radius >= 8 * self.codes.shape[1]:
+            return np.nonzero(apart <= radius)
+        met = np.zeros(apart.shape, dtype=bool)
+        share, over = divmod(radius, len(self.rows))
+        for table, wanted in enumerate(_words(queries, np.uint16).T.astype(np.int64)):
+            near = _VALUES[_ONES <= share - (table > over)]  # the first tables bear the rest of the division
+            for query, value in enumerate(wanted):
+                met[query, self._postings(table, value ^ near)] = True
+        return np.nonzero(met & (apart <= radius))
 
 
 def usable(vector: Column, size: int | None = None) -> Column:
@@ -109,6 +137,20 @@ def _blocks(queries: DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield np.array([r["vec_id"] for r in block]), np.array([r["embedding"] for r in block], dtype=np.float64)
 
 
+def _row_blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Ids and vectors of a task's rows, in blocks of ``BLOCK_ROWS`` and less than one batch more."""
+    ids, rows, held = [], [], 0
+    for batch in batches:
+        ids.append(batch.column(0).to_numpy())
+        rows.append(_matrix(batch.column(1), size))
+        held += len(batch)
+        if held >= BLOCK_ROWS:
+            yield np.concatenate(ids), np.concatenate(rows)
+            ids, rows, held = [], [], 0
+    if held:
+        yield np.concatenate(ids), np.concatenate(rows)
+
+
 def _search(vectors: DataFrame, queries: Broadcast, codes: Codes, radius: int, neighbours: int) -> DataFrame:
     """The best rows of every task for each query: ``query_id, vec_id, score``."""
 
@@ -116,13 +158,10 @@ def _search(vectors: DataFrame, queries: Broadcast, codes: Codes, radius: int, n
         query_ids, wanted = queries.value
         lengths, query_codes = np.linalg.norm(wanted, axis=1), codes.encode(_unit(wanted))
         best = np.empty(0, dtype=[("query", "i8"), ("vec_id", "i8"), ("score", "f8")])
-        for batch in batches:
-            if not len(batch):
-                continue
-            ids, rows = batch.column(0).to_numpy(), _matrix(batch.column(1), wanted.shape[1])
-            row_codes, row_lengths = codes.encode(_unit(rows)), np.linalg.norm(rows, axis=1)
+        for ids, rows in _row_blocks(batches, wanted.shape[1]):
+            index, row_lengths = SubstringIndex(codes.encode(_unit(rows))), np.linalg.norm(rows, axis=1)
             for at in range(0, len(wanted), _AT_ONCE):
-                query, row = within_radius(query_codes[at: at + _AT_ONCE], row_codes, radius)
+                query, row = index.within(query_codes[at: at + _AT_ONCE], radius)
                 query += at
                 other = query_ids[query] != ids[row]
                 query, row = query[other], row[other]
