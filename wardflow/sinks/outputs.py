@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardflow.functions.json import json_build
+from wardflow.operators.scan import BUCKET_ROWS
 
 
 def to_json_records(df: DataFrame, keep_nulls: bool = False) -> DataFrame:
@@ -33,16 +34,19 @@ def sink_json_topic(df: DataFrame, topic: str | None = None, bootstrap_servers:
         raise ValueError("give a broker and topic, or a path")
 
 
-def sink_hourly_archive(lines: DataFrame, path: str, max_records_per_file: int | None = None) -> None:
-    """Write ``line`` text unchanged under ``day=yyyyMMdd/hour=HH`` folders of the event time.
+def sink_hourly_archive(lines: DataFrame, path: str, write_id: int, max_bytes: int) -> None:
+    """Write ``line`` text unchanged below ``day=yyyyMMdd/hour=HH``, in files of ``max_bytes`` and less than one line more.
 
-    ``lines`` carry ``day``, ``hour`` and ``line`` (see ``archive_lines``).  Rows are
-    clustered by folder first so each task writes few files.
+    ``lines`` carry ``partition_id, msg_offset, day, hour, line``. Files are cut by the running size of a topic
+    partition's lines. Each has a folder of its own, named after the write, so repeating a write replaces its files.
     """
-    w = lines.repartition("day", "hour").write.mode("append").partitionBy("day", "hour")
-    if max_records_per_file:
-        w = w.option("maxRecordsPerFile", max_records_per_file)
-    w.format("text").save(path)
+    group = ["day", "hour", "partition_id", "_block"]
+    earlier = Window.partitionBy(*group).orderBy("msg_offset").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum(F.octet_length("line") + 1).over(earlier), F.lit(0))
+    rows = lines.withColumn("_block", F.floor(F.col("msg_offset") / F.lit(BUCKET_ROWS)))
+    part = F.concat_ws("-", F.lit(write_id), "partition_id", "_block", F.floor(before / F.lit(max_bytes)))
+    (rows.select("day", "hour", part.alias("part"), F.col("line").alias("value"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "hour", "part").text(path))
 
 
 def sink_append_table(rows: DataFrame, path: str, partition_by: Iterable[str] = ("dt",),

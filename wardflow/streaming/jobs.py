@@ -33,7 +33,7 @@ from wardflow.operators.pump import (DETAIL_COLUMNS, FIELD_TYPES, PAYLOAD_COLUMN
                                      payload_from_frame, PUMP_FIELDS, STATE_COLUMNS)
 from wardflow.operators.upkeep import compact_small_files
 from wardflow.plans.landing import archive_lines, ods_pump_rows
-from wardflow.sinks.outputs import change_events, sink_bucketed, sink_jdbc
+from wardflow.sinks.outputs import change_events, sink_bucketed, sink_hourly_archive, sink_jdbc
 from wardflow.sources.topics import ARRIVAL_COLUMNS, arrival_order, each_message_once, insert_values
 from wardflow.streaming.keyed import keyed_upsert_stream, KeyedTableWriter
 from wardflow.streaming.runs import stamp_runs_stream
@@ -159,18 +159,16 @@ def read_full_then_follow(spark, writer: KeyedTableWriter, checkpoint: str, sink
 
 def raw_archive_stream(messages: DataFrame, path: str, checkpoint: str, zone: str = DEFAULT_ZONE,
                        trigger_seconds: int = 180, available_now: bool = False,
-                       max_records_per_file: int | None = None,
+                       max_bytes_per_file: int = 100 * 1024 * 1024,
                        replay_horizon: str | None = None) -> StreamingQuery:
     """Archive each raw line once, unchanged, in the ``day=yyyyMMdd/hour=HH`` folder of its event time.
 
-    Files roll with each commit (``trigger_seconds``) and, with
-    ``max_records_per_file``, when a file reaches that many lines.
+    Files roll with each commit (``trigger_seconds``) and when they reach ``max_bytes_per_file``.
     """
-    lines = archive_lines(each_message_once(messages, replay_horizon), zone).select("day", "hour", F.col("line").alias("value"))
-    w = (lines.writeStream.format("text").partitionBy("day", "hour")
-         .option("checkpointLocation", checkpoint).option("path", path))
-    if max_records_per_file:
-        w = w.option("maxRecordsPerFile", max_records_per_file)
+    def run(batch: DataFrame, batch_id: int) -> None:
+        sink_hourly_archive(archive_lines(batch, zone, ("partition_id", "msg_offset")), path, batch_id, max_bytes_per_file)
+
+    w = each_message_once(messages, replay_horizon).writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     return _trigger(w, trigger_seconds, available_now).start()
 
 
