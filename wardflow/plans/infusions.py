@@ -19,7 +19,7 @@ from wardflow.functions.time import DEFAULT_ZONE, local_day, zone_offset_ms
 from wardflow.operators.enrich import latest_before, located_facts, with_fact_location
 from wardflow.operators.merge import latest_row
 from wardflow.operators.monitor import is_numeric_text
-from wardflow.operators.scan import fill_forward, previous_row, row_buckets, time_slot
+from wardflow.operators.scan import fill_forward, materialize, previous_row, row_buckets, time_slot
 from wardflow.plans.bedside import with_patient_at
 from wardflow.plans.common import pump_detail
 from wardflow.plans.detail import dwd_vitals_assembly, orders
@@ -79,7 +79,7 @@ def infusion_research_extract(spark: SparkSession, tables_dir: str, secret: byte
     def pseudonym(ids: pd.Series) -> pd.Series:
         return ids.map(lambda i: hmac.new(key, i.encode(), hashlib.sha256).hexdigest())
 
-    infusions = infusion_records(spark, tables_dir, zone).filter("inpati_id is not null")
+    infusions = materialize(infusion_records(spark, tables_dir, zone).filter("inpati_id is not null"))
     first = infusions.groupBy("inpati_id").agg(F.min("start_ts").alias("_since"))
     order = F.struct("ts", "advice_num", "sex_name", "birthday")
     people = latest_row(orders(spark, tables_dir), ["inpati_id"], order, ["inpati_id", "sex_name", "birthday"])
