@@ -32,6 +32,22 @@ def test_capacity_is_minimal(spark, seed, shards):
     assert max(largest.values()) == capacity and len(largest) <= shards
 
 
+def test_borders_need_few_jobs_however_many_partitions(spark):
+    groups = spark.range(20_000).selectExpr("shiftrightunsigned(xxhash64(id), 4) as digest", "id % 50 + 9 as size")
+    settings = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    spark.sparkContext.setJobGroup("borders", "borders of shards")
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        assert len(sharding.shard_starts(groups, 24)) == 23
+        assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("borders")) <= 12
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def test_odd_rows_copies_and_slots(spark):
     rng = random.Random(4)
     rows = [(i, "w" * rng.randint(0, 50)) for i in range(600)] + [(None, "copy" * 20)] * 300 + [(7, None), (7, None), (8, "é" * 40_000)]

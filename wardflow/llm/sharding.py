@@ -18,8 +18,9 @@ from wardflow.llm.common import stored
 
 #: Digests run from 0 to below 2 ** DIGEST_BITS.
 DIGEST_BITS = 60
-#: The first pass sums 2 ** FIRST_BITS ranges; each later one splits a range into 2 ** NEXT_BITS.
-FIRST_BITS, NEXT_BITS = 12, 4
+#: The first pass sums 2 ** FIRST_BITS ranges; each later one splits a range into 2 ** NEXT_BITS. Only a few
+#: ranges for each border are split, so the driver never gets more than some ten thousand sums for each shard.
+FIRST_BITS, NEXT_BITS = 12, 12
 
 
 def greedy_borders(sums: list[int], divisible: list[bool], capacity: int, most: int) -> list[int]:
@@ -62,7 +63,7 @@ def shard_starts(groups: DataFrame, shards: int) -> list[int]:
     while True:
         inside = groups if split is None else groups.where(F.shiftright("digest", width + NEXT_BITS).isin(split))
         first = F.shiftleft(F.shiftright("digest", width), width).alias("first")
-        for r in inside.groupBy(first).agg(F.sum("size"), F.count("*"), F.max("size")).toLocalIterator():
+        for r in inside.groupBy(first).agg(F.sum("size"), F.count("*"), F.max("size")).collect():
             ranges[r[0]] = (r[1], r[2])
             least = max(least, r[3])
         order = sorted(ranges)
