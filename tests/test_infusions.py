@@ -5,6 +5,7 @@ import json
 
 from pyspark.sql import functions as F
 
+from wardflow.operators import scan
 from wardflow.plans import infusions
 from wardflow.sources.topics import RAW_TOPIC_SCHEMA
 from wardflow.streaming.silences import alert_writer, silent_pump_stream, silent_pumps
@@ -50,3 +51,15 @@ def test_extract_has_stable_pseudonyms_and_no_identities(spark, odd):
     assert sorted(r.duration_ms for r in first) == sorted(r.end_ts - r.start_ts for r in records)
     began = {i: min(r.start_ts for r in records if r.inpati_id == i) for i in ids}
     assert sorted(r.since_first_ms for r in first) == sorted(r.start_ts - began[r.inpati_id] for r in records)
+
+
+def test_stretches_store_their_rows_once_and_cross_buckets(spark, monkeypatch):
+    stored, store = [], scan.materialize
+    monkeypatch.setattr(scan, "materialize", lambda df: stored.append(df) or store(df))
+    monkeypatch.setattr(scan, "BUCKET_ROWS", 3)
+    volumes = [1, 2, 3, 4, 5, 6, 7, 2, 3, 4, 5, 1]
+    readings = spark.createDataFrame([("a", 60_000 * i, ml) for i, ml in enumerate(volumes)], "factory_num string, ts long, ml long")
+    begins = F.col("_prev").isNull() | (F.col("ml") < F.col("_prev.ml"))
+    got = infusions._stretches(readings, ["ml"], begins).orderBy("ts").collect()
+    assert [r.start_ts // 60_000 for r in got] == [0] * 7 + [7] * 4 + [11]
+    assert len(stored) == 1

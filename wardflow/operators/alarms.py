@@ -6,7 +6,9 @@ of 32 characters ``0``/``1``.  Flag 1 is the leftmost character.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.functions.text import digit_at, not_blank
@@ -55,8 +57,18 @@ def decode_alarm_bits(alarms: DataFrame, zone: str = DEFAULT_ZONE,
         local_day("alarmTs", zone).alias("dt"), local_hour("alarmTs", zone).alias("hh"))
 
 
-def raised_flags(flag_rows: DataFrame, keep: list[str]) -> DataFrame:
-    """One row per raised flag (value 1) of each flag row: ``keep`` columns and ``flag`` 1..32."""
-    flags = F.array(*[F.when(F.col(c) == 1, F.lit(i)) for i, c in enumerate(FLAG_COLUMNS, 1)])
+def raised_bits() -> Column:
+    """The raised flags (value 1) of a flag row as one number: flag 1 is its lowest bit."""
+    bits = [F.when(F.col(c) == 1, F.lit(1 << i)).otherwise(F.lit(0)).cast("bigint") for i, c in enumerate(FLAG_COLUMNS)]
+    return reduce(Column.bitwiseOR, bits)
+
+
+def raised_flags(flag_rows: DataFrame, keep: list[str], bits: str | None = None) -> DataFrame:
+    """One row per raised flag (value 1) of each flag row: ``keep`` columns and ``flag`` 1..32.
+
+    ``bits`` names a column with the row's ``raised_bits``, if the rows have that in place of the flags.
+    """
+    raised = [F.col(c) == 1 if bits is None else F.col(bits).bitwiseAND(F.lit(1 << i)) != 0 for i, c in enumerate(FLAG_COLUMNS)]
+    flags = F.array(*[F.when(is_raised, F.lit(i)) for i, is_raised in enumerate(raised, 1)])
     return (flag_rows.select(*keep, F.explode(flags).alias("flag"))
             .filter(F.col("flag").isNotNull()))

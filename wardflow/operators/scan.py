@@ -70,6 +70,11 @@ def row_buckets(df: DataFrame, key: Iterable[str], slot: Column, rows: int | Non
     return d.select(*df.columns, F.when(F.col("_slot").isNotNull(), number).cast("bigint").alias(name))
 
 
+def _in_buckets(df: DataFrame, key: list[str], slot: Column) -> DataFrame:
+    """``df`` with its buckets; those of an earlier scan of the same key and order are used again."""
+    return df if _B in df.columns else row_buckets(df, key, slot)
+
+
 def _order_struct(order: list[str]) -> Column:
     return F.struct(*[F.col(c) for c in order])
 
@@ -81,7 +86,7 @@ def previous_row(df: DataFrame, key: Iterable[str], order: list[str], slot: Colu
     The struct is null for the first row of a key.
     """
     key = list(key)
-    d = row_buckets(df, key, slot)
+    d = _in_buckets(df, key, slot)
     w_local = Window.partitionBy(*key, _B).orderBy(*order)
     d = d.withColumn("_prev", F.lag(F.struct(*cols)).over(w_local))
     last = (d.groupBy(*key, _B)
@@ -96,7 +101,7 @@ def fill_forward(df: DataFrame, key: Iterable[str], order: list[str], slot: Colu
                  value: Column, name: str) -> DataFrame:
     """Add ``name``: the last non-null ``value`` at or before each row of the key in ``order``."""
     key = list(key)
-    d = row_buckets(df, key, slot).withColumn("_v", value)
+    d = _in_buckets(df, key, slot).withColumn("_v", value)
     w_local = (Window.partitionBy(*key, _B).orderBy(*order)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     d = d.withColumn("_local", F.last("_v", ignorenulls=True).over(w_local))

@@ -35,7 +35,9 @@ def _stretches(readings: DataFrame, compared: list[str], begins: Column, slot_ms
     ``compared`` of the pump's previous reading (null at the first).
     """
     slot = time_slot(F.col("ts"), slot_ms)
-    rows = previous_row(readings, ["factory_num"], ["ts"], slot, compared, "_prev")
+    # Both scans go through the same buckets, so the rows are stored and counted only once.
+    rows = row_buckets(readings, ["factory_num"], slot)
+    rows = previous_row(rows, ["factory_num"], ["ts"], slot, compared, "_prev")
     return fill_forward(rows, ["factory_num"], ["ts"], slot, F.when(begins, F.col("ts")), "start_ts")
 
 
@@ -45,15 +47,19 @@ def infusion_records(spark: SparkSession, tables_dir: str, zone: str = DEFAULT_Z
     A pump's running volume that falls marks a new infusion. A pause of more than ``gap_ms`` between two
     readings of one infusion is an interruption. Drug and patient are those of the first reading.
     """
-    readings = with_fact_location(pump_detail(spark, tables_dir, zone)).select(
-        "factory_num", "ts", "location_id", "drug_name", F.col("already_inject_value").alias("ml")).filter("ml is not null")
+    place = ["dept_name", "room_no", "bed_no"]
+    readings = pump_detail(spark, tables_dir, zone, ["factory_num", "ts", "drug_name", "already_inject_value", *place]).select(
+        "factory_num", "ts", "drug_name", *place, F.col("already_inject_value").alias("ml")).filter("ml is not null")
     begins = F.col("_prev").isNull() | (F.col("ml") < F.col("_prev.ml"))
     paused = ~begins & (F.col("ts") - F.col("_prev.ts") > gap_ms)
     infusions = _stretches(readings, ["ts", "ml"], begins).groupBy("factory_num", "start_ts").agg(
         F.max("ts").alias("end_ts"), F.count(F.lit(1)).alias("readings"),
-        F.min_by(F.struct("drug_name", "location_id"), "ts").alias("_first"),
+        F.min_by(F.struct("drug_name", *place), "ts").alias("_first"),
         F.max_by("ml", "ts").alias("volume"), F.count_if(paused).alias("interruptions"))
-    rows = with_patient_at(infusions.select("*", "_first.*", F.col("start_ts").alias("ts")), spark, tables_dir)
+    # Patients and alarms both need the infusions, which are far fewer than the readings.
+    infusions = materialize(infusions)
+    first = with_fact_location(infusions.select("*", "_first.*", F.col("start_ts").alias("ts")))
+    rows = with_patient_at(first.drop("_first", *place), spark, tables_dir)
 
     # The infusion that an alarm belongs to is the last one begun before it, if that was still running.
     episodes = alarm_episodes(spark, tables_dir, zone).select("factory_num", F.col("start_ts").alias("ts"))
