@@ -221,6 +221,7 @@ def contamination(docs: DataFrame, items: DataFrame, length: int = 10, slack: in
 
 def clean_documents(docs: DataFrame, items: DataFrame, length: int = 10, slack: int = 0) -> DataFrame:
     """The rows of ``docs`` in which no phrase of an item occurs."""
-    found = search_index(build_index(docs), items, length, slack).select("doc_id", "version").distinct()
+    # Stored, the keys have a known size: while they are few, they go to the documents instead of all texts to them.
+    found = stored(search_index(build_index(docs), items, length, slack).select("doc_id", "version").distinct(), "found")
     rows = keyed_rows(docs)
     return rows.join(found, same_row(rows, found), "left_anti").select("row.*")
