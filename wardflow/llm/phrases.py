@@ -11,6 +11,7 @@ may stand that many words from its place.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -30,7 +31,7 @@ BLOCK_WORDS = 200_000
 _WORD_BYTES = bytes(b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in ASCII_LOWER)
 
 _SEGMENT = "segment long, doc_ids array<long>, versions array<int>, begins array<int>, terms binary, lists binary, places binary"
-_SPANS = "array<struct<start:int,end:int>>"
+_FOUND = "segment long, doc int, doc_id long, version int, item_id long, spans array<struct<start:int,end:int>>"
 _MATCH = pa.schema([
     ("segment", pa.int64()), ("doc", pa.int32()), ("doc_id", pa.int64()), ("version", pa.int32()), ("item_id", pa.int64()),
     ("spans", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))),
@@ -154,7 +155,7 @@ def _matches(segment: dict, phrases: tuple, slack: int) -> Iterator[dict]:
 
 
 def _blocks(items: DataFrame) -> Iterator[list[Row]]:
-    """The items in lists of at most ``BLOCK_WORDS`` words, or a single longer item."""
+    """The items in lists of at most ``BLOCK_WORDS`` words, or a single longer item; without items, one empty list."""
     block, words = [], 0
     for item in items.toLocalIterator():
         size = len(phrase_words(item["text"]))
@@ -163,8 +164,7 @@ def _blocks(items: DataFrame) -> Iterator[list[Row]]:
             block, words = [], 0
         block.append(item)
         words += size
-    if block:
-        yield block
+    yield block
 
 
 def search_index(index: DataFrame, items: DataFrame, length: int = 10, slack: int = 0) -> DataFrame:
@@ -176,11 +176,9 @@ def search_index(index: DataFrame, items: DataFrame, length: int = 10, slack: in
     item_id`` and ``spans``, the matched words ``[start, end)``, merged where they touch. Matches lie
     inside one document. The items are broadcast in blocks of bounded size, one search for each.
     """
-    spark = index.sparkSession
-    found = spark.createDataFrame([], f"segment long, doc int, doc_id long, version int, item_id long, spans {_SPANS}")
-    kind = found.schema
+    found = []
     for block in _blocks(items.select(F.col("item_id").cast("long"), "text")):
-        phrases = spark.sparkContext.broadcast(_phrases(block, length))
+        phrases = index.sparkSession.sparkContext.broadcast(_phrases(block, length))
 
         def search(batches: Iterator[pa.RecordBatch], phrases: Broadcast = phrases) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -188,8 +186,8 @@ def search_index(index: DataFrame, items: DataFrame, length: int = 10, slack: in
                     segment = batch.slice(row, 1).to_pylist()[0]
                     yield pa.RecordBatch.from_pylist(list(_matches(segment, phrases.value, slack)), schema=_MATCH)
 
-        found = found.union(index.mapInArrow(search, kind))
-    return found
+        found.append(index.mapInArrow(search, _FOUND))
+    return reduce(DataFrame.union, found)
 
 
 def contamination(docs: DataFrame, items: DataFrame, length: int = 10, slack: int = 0) -> DataFrame:

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.llm.common import keyed_rows, same_row, text_version
+from wardflow.llm.common import keyed_rows, same_row, stored, text_version
 
 #: Runs of repeated chunks with fewer words stay. A run lacks about twelve words of its passage, since the
 #: chunks at either end differ; this value finds 99 of 100 passages of 51 words and nearly all longer ones.
@@ -132,8 +132,10 @@ def remove_repeats(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
     ``removed_passages`` (array of ``start, end`` in UTF-8 bytes of the old text; empty where nothing
     changed). A null text stays null. Rows that repeat an id and its text change alike.
     """
-    rows, found = keyed_rows(docs), repeated_passages(docs, least_words)
-    cut = F.pandas_udf(lambda text, passages: pd.Series([without(t, p) for t, p in zip(text, passages)]), "string")
+    # Stored, the passages are done before texts are cut, so a task never needs Python workers for both.
+    rows, found = keyed_rows(docs), stored(repeated_passages(docs, least_words), "passages")
+    # Called non-deterministic, since a filter on the new text would otherwise cut every text a second time.
+    cut = F.pandas_udf(lambda text, passages: pd.Series([without(t, p) for t, p in zip(text, passages)]), "string").asNondeterministic()
     joined = rows.join(found, same_row(rows, found), "left").select("row", "passages")
     changed = F.size("passages") > 0
     text = F.when(changed, cut(F.when(changed, F.col("row.text")), "passages")).otherwise(F.col("row.text"))
